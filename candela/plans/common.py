@@ -45,14 +45,34 @@ def report_round(c, places: int = REPORT_PLACES):
     return F.when(F.abs(col) < _ROUND_LIMIT, F.floor(col * scale + 0.5) / scale).otherwise(col)
 
 
+def _rounded(col, dtype):
+    if isinstance(dtype, T.DoubleType):
+        return report_round(col)
+    if isinstance(dtype, T.ArrayType) and _has_double(dtype.elementType):
+        return F.transform(col, lambda v: _rounded(v, dtype.elementType))
+    if isinstance(dtype, T.MapType) and _has_double(dtype.valueType):
+        return F.transform_values(col, lambda k, v: _rounded(v, dtype.valueType))
+    return col
+
+
+def _has_double(dtype) -> bool:
+    if isinstance(dtype, T.DoubleType):
+        return True
+    if isinstance(dtype, T.ArrayType):
+        return _has_double(dtype.elementType)
+    if isinstance(dtype, T.MapType):
+        return _has_double(dtype.valueType)
+    return False
+
+
 def finish(df: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    """Round every double column (except ``keep``) for reporting; drop helpers."""
+    """Round every double (also inside arrays and maps) except ``keep``; drop helpers."""
     cols = []
     for field in df.schema.fields:
         if field.name.startswith("_"):
             continue
-        if isinstance(field.dataType, T.DoubleType) and field.name not in keep:
-            cols.append(report_round(field.name).alias(field.name))
+        if field.name not in keep and _has_double(field.dataType):
+            cols.append(_rounded(F.col(field.name), field.dataType).alias(field.name))
         else:
             cols.append(F.col(field.name))
     return df.select(*cols)

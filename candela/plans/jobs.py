@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candela.operators import indicators as ind
-from candela.operators import reports, risk, universe
+from candela.operators import blend, features, forecast, reports, risk, universe
 from candela.plans.common import AS_OF, domestic_bars, finish, global_bars, ohlcv
 from candela.sources.feeds import read_table
 from candela.sources.landing import fill_gap_bars
@@ -305,3 +305,127 @@ def combine_watchlists(spark, data_dir):
 def screen_stocks(spark, data_dir):
     """Domestic symbols passing market-cap, P/E and volume bounds."""
     return universe.screen_stocks(ohlcv(spark, data_dir), read_table(spark, data_dir, "companies"))
+
+
+# --- machine-learning datasets -----------------------------------------------
+
+def _features_table(spark, data_dir):
+    return ind.prediction_features(ohlcv(spark, data_dir))
+
+
+def time_split(spark, data_dir):
+    """Train/test flags of the feature rows: the latest fifth is held out."""
+    return features.time_split(_features_table(spark, data_dir))
+
+
+def standard_scale(spark, data_dir):
+    """Feature z-scores per symbol from training rows only, in long form."""
+    return finish(features.standard_scale(_features_table(spark, data_dir)))
+
+
+def minmax_scale(spark, data_dir):
+    """Close scaled to [0, 1] by its training range, with the range reported."""
+    return finish(features.minmax_scale(ohlcv(spark, data_dir)).drop("_rn"))
+
+
+def target_sequences(spark, data_dir):
+    """Windows of the previous 60 scaled closes labelled with the current one."""
+    return finish(features.target_sequences(features.minmax_scale(ohlcv(spark, data_dir))))
+
+
+def feature_sequences(spark, data_dir):
+    """30-bar by 19-feature windows labelled with the return after the window."""
+    return finish(features.feature_sequences(ind.basic_indicators(ohlcv(spark, data_dir))))
+
+
+def select_features(spark, data_dir, horizon: int = 1):
+    """The twelve ensemble features with the close ``horizon`` bars ahead."""
+    return finish(features.select_features(ohlcv(spark, data_dir), horizon))
+
+
+def target_series(spark, data_dir):
+    """Each symbol's close as (ds, y) for forecasting."""
+    return finish(features.target_series(ohlcv(spark, data_dir)))
+
+
+def forecast_regressors(spark, data_dir):
+    """Forecast input with volume and 20-bar volatility, warm-up removed."""
+    return finish(features.forecast_regressors(ohlcv(spark, data_dir)))
+
+
+def target_correlation(spark, data_dir):
+    """|correlation| of each feature with the next-bar return per symbol."""
+    return finish(features.target_correlation(_features_table(spark, data_dir)))
+
+
+def top_features(spark, data_dir):
+    """The nine features most correlated with the next-bar return per symbol."""
+    corr = features.target_correlation(_features_table(spark, data_dir))
+    return finish(features.top_features(corr))
+
+
+# --- ensemble arithmetic over the baseline members ---------------------------
+
+def _baseline(spark, data_dir):
+    return blend.baseline_members(ohlcv(spark, data_dir))
+
+
+def _baseline_weights(members):
+    held_out = blend.regression_metrics(members.where(F.col("is_test")))
+    return blend.ensemble_weights(held_out)
+
+
+def regression_metrics(spark, data_dir):
+    """Held-out error metrics of the baseline members per symbol and model."""
+    members = _baseline(spark, data_dir)
+    out = blend.regression_metrics(members.where(F.col("is_test")))
+    return finish(out.select("symbol", "model", "rows", "mse", "mae", "rmse", "r2", "accuracy"))
+
+
+def ensemble_weights(spark, data_dir):
+    """Member weights from held-out R2, floored at 0.01 and normalised."""
+    return finish(_baseline_weights(_baseline(spark, data_dir)))
+
+
+def ensemble_predict(spark, data_dir):
+    """Weighted blend of the members' predictions on every bar."""
+    members = _baseline(spark, data_dir)
+    out = blend.blend(members, _baseline_weights(members))
+    return finish(out.select("symbol", "date", "prediction", "members"))
+
+
+def ensemble_confidence(spark, data_dir):
+    """Evenness of the member weights per symbol (not a probability)."""
+    return finish(blend.ensemble_confidence(_baseline_weights(_baseline(spark, data_dir))))
+
+
+def next_price(spark, data_dir):
+    """The blended next-bar price per symbol with change, direction and confidence."""
+    bars = ohlcv(spark, data_dir)
+    weights = _baseline_weights(blend.baseline_members(bars))
+    return finish(blend.next_price(bars, weights, blend.ensemble_confidence(weights)))
+
+
+def evaluate_ensemble(spark, data_dir):
+    """Error metrics of the blend on every bar it covers, with its weights."""
+    members = _baseline(spark, data_dir)
+    out = blend.evaluate_blend(members, _baseline_weights(members))
+    return finish(out.select("symbol", "rows", "mse", "mae", "rmse", "r2", "accuracy", "weights"))
+
+
+# --- forecasting scaffolding -------------------------------------------------
+
+def future_dates(spark, data_dir, periods: int = 30, include_history: bool = False):
+    """The next 30 calendar days after each symbol's last bar."""
+    return forecast.future_dates(ohlcv(spark, data_dir), periods, include_history)
+
+
+def recursive_forecast(spark, data_dir, steps: int = 7):
+    """Seven-step recursive forecast of the scaled close with a window-mean model."""
+    return finish(forecast.recursive_forecast(features.minmax_scale(ohlcv(spark, data_dir)), steps))
+
+
+def cv_metrics(spark, data_dir):
+    """Rolling-origin forecast errors of the last-known-value forecast per symbol."""
+    rows = forecast.last_value_forecast(features.forecast_regressors(ohlcv(spark, data_dir)))
+    return finish(forecast.cv_metrics(rows))
