@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candela.operators import indicators as ind
-from candela.operators import blend, features, forecast, reports, risk, universe
+from candela.operators import blend, ensemble, features, forecast, reports, risk, universe
 from candela.plans.common import AS_OF, domestic_bars, finish, global_bars, ohlcv
 from candela.sources.feeds import read_table
 from candela.sources.landing import fill_gap_bars
@@ -429,3 +429,57 @@ def cv_metrics(spark, data_dir):
     """Rolling-origin forecast errors of the last-known-value forecast per symbol."""
     rows = forecast.last_value_forecast(features.forecast_regressors(ohlcv(spark, data_dir)))
     return finish(forecast.cv_metrics(rows))
+
+
+# --- ensemble members --------------------------------------------------------
+
+def _prepared(spark, data_dir):
+    return ensemble.prepare(features.select_features(ohlcv(spark, data_dir)))
+
+
+def fit_linear(spark, data_dir):
+    """Per-symbol OLS predictions on held-out rows."""
+    prepared = _prepared(spark, data_dir)
+    out = ensemble.predict_linear(prepared, ensemble.fit_linear(prepared))
+    return finish(out.where(F.col("is_test")).select("symbol", "date", "prediction", "target"))
+
+
+def fit_kernel(spark, data_dir):
+    """Per-symbol approximate RBF-kernel ridge predictions on held-out rows."""
+    prepared = _prepared(spark, data_dir)
+    out = ensemble.predict_kernel(prepared, ensemble.fit_kernel(prepared))
+    return finish(out.where(F.col("is_test")).select("symbol", "date", "prediction", "target"))
+
+
+def fit_forest(spark, data_dir):
+    """Pooled random-forest predictions on held-out rows, unscaled per symbol."""
+    prepared = _prepared(spark, data_dir)
+    out = ensemble.predict_forest(prepared, ensemble.fit_forest(prepared))
+    return finish(out.where(F.col("is_test")).select("symbol", "date", "prediction", "target"))
+
+
+def feature_importance(spark, data_dir):
+    """Impurity importance of each ensemble feature in the pooled forest."""
+    model = ensemble.fit_forest(_prepared(spark, data_dir))
+    pairs = ensemble.feature_importance(model)
+    return finish(spark.createDataFrame(pairs, "feature string, importance double"))
+
+
+def train_ensemble(spark, data_dir):
+    """Fit the three members and report held-out metrics per symbol and model."""
+    from pyspark import StorageLevel
+
+    prepared = _prepared(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    preds = ensemble.member_predictions(prepared)
+    return finish(ensemble.train_report(prepared, preds, ensemble.MEMBERS))
+
+
+def custom_members(spark, data_dir):
+    """The ensemble with two user-supplied members: a per-symbol NumPy estimator
+    and a pooled MLlib linear regression, reported like the built-in members."""
+    from pyspark.ml.regression import LinearRegression
+
+    prepared = _prepared(spark, data_dir)
+    custom = {"numpy_lstsq": ensemble.LeastSquaresMember(), "mllib_linear": LinearRegression()}
+    preds = ensemble.member_predictions(prepared, members=("linear",), custom=custom)
+    return finish(ensemble.train_report(prepared, preds, ("linear",) + tuple(custom)))

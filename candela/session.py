@@ -23,7 +23,8 @@ BASE_CONF = {
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
-                  app_name: str = "candela", extra: dict | None = None) -> SparkSession:
+                  app_name: str = "candela", extra: dict | None = None,
+                  driver_memory: str = "8g") -> SparkSession:
     """Create (or reuse) a session with the library's defaults.
 
     On a cluster, pass the cluster master and size ``shuffle_partitions`` so one
@@ -32,6 +33,7 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
     builder = SparkSession.builder.master(master).appName(app_name)
     conf = dict(BASE_CONF)
     conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    conf["spark.driver.memory"] = driver_memory
     conf.update(extra or {})
     for key, value in conf.items():
         builder = builder.config(key, value)
@@ -64,3 +66,31 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh sub-folder of the checkpoint folder for tables a job writes."""
     base = checkpoint_dir(spark)
     return os.path.join(base, f"{name}-{uuid.uuid4().hex}")
+
+
+_shipped: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make the ``candela`` package importable in the session's Python workers.
+
+    Pandas UDFs defined here are pickled by reference to this package, so the
+    workers must be able to import it. The package is zipped once per Spark
+    application and shipped with ``addPyFile``, as ``--py-files`` would.
+    """
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _shipped:
+        return
+    import zipfile
+
+    root = os.path.dirname(os.path.abspath(__file__))
+    target = os.path.join(tempfile.mkdtemp(prefix="candela-pkg-"), "candela.zip")
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _dirs, files in os.walk(root):
+            for name in files:
+                if name.endswith((".py", ".sql")):
+                    path = os.path.join(folder, name)
+                    zf.write(path, os.path.relpath(path, os.path.dirname(root)))
+    sc.addPyFile(target)
+    _shipped.add(app)
