@@ -250,3 +250,66 @@ class LeastSquaresMember:
 
     def predict(self, xs: np.ndarray) -> np.ndarray:
         return np.column_stack([np.ones(len(xs)), xs]) @ self.beta
+
+
+def store_members(prepared: DataFrame, linear_coefs: DataFrame, kernel_coefs: DataFrame, forest,
+                  path: str, n_features: int = KERNEL_FEATURES, seed: int = KERNEL_SEED) -> None:
+    """Write fitted members with their per-symbol scalers under ``path``.
+
+    ``path/params`` holds one row per (symbol, model) with intercept,
+    coefficients, feature and target scalers (and the random-feature seed and
+    size for the kernel member); ``path/forest`` holds the MLlib forest.
+    """
+    scalers = prepared.groupBy("symbol").agg(
+        F.first("x_mean").alias("x_mean"), F.first("x_sd").alias("x_sd"),
+        F.first("y_mean").alias("y_mean"), F.first("y_sd").alias("y_sd"))
+    lin = linear_coefs.where(F.col("status") == "ok").select(
+        "symbol", F.lit("linear").alias("model"), "intercept", "coef")
+    ker = kernel_coefs.where(F.col("status") == "ok").select(
+        "symbol", F.lit("kernel").alias("model"), "intercept", "coef")
+    params = lin.unionByName(ker).join(scalers, "symbol").withColumns({
+        "rff_seed": F.lit(seed), "rff_features": F.lit(n_features)})
+    params.write.mode("overwrite").parquet(f"{path}/params")
+    forest.write().overwrite().save(f"{path}/forest")
+
+
+def predict_from_store(spark, selected: DataFrame, path: str, features: list[str] = ENSEMBLE_FEATURES) -> DataFrame:
+    """Held-out predictions of stored members, using only what was stored.
+
+    Raw feature rows are split in time again and standardised with the stored
+    scalers before the stored coefficients (or forest) are applied.
+    """
+    from pyspark.ml.functions import array_to_vector
+    from pyspark.ml.regression import RandomForestRegressionModel
+
+    params = spark.read.parquet(f"{path}/params")
+    rows = with_split(selected).where(F.col("is_test") & F.col("enough"))
+    raw = F.array(*[F.col(c).cast("double") for c in features])
+    rows = rows.select("symbol", "date", raw.alias("_raw"))
+    scaler = params.groupBy("symbol").agg(F.first("x_mean").alias("x_mean"), F.first("x_sd").alias("x_sd"),
+                                          F.first("y_mean").alias("y_mean"), F.first("y_sd").alias("y_sd"))
+    scaled = rows.join(scaler, "symbol").withColumn(
+        "x", F.zip_with(F.zip_with("_raw", "x_mean", lambda a, m: a - m), "x_sd", lambda d, s: d / s))
+    lin = lstsq.linear_predict(scaled, params.where(F.col("model") == "linear").withColumn("status", F.lit("ok")),
+                               ["symbol"], "x").select("symbol", "date", F.lit("linear").alias("model"),
+                                                       "prediction")
+    kpar = params.where(F.col("model") == "kernel")
+    first = kpar.select("rff_seed", "rff_features").first()
+    parts = [lin]
+    if first is not None:
+        rff = RandomFourierFeatures(len(features), int(first["rff_features"]), seed=int(first["rff_seed"]))
+        krows = scaled.select("symbol", "date", "x", "y_mean", "y_sd")
+        schema = T.StructType([krows.schema[c] for c in ("symbol", "date", "y_mean", "y_sd")]
+                              + [T.StructField("prediction", T.DoubleType())])
+        ker = lstsq.expanded_predict(krows, kpar.select("symbol", "intercept", "coef").withColumn(
+            "status", F.lit("ok")), ["symbol"], "x", rff, schema)
+        parts.append(ker.select("symbol", "date", F.lit("kernel").alias("model"),
+                                (F.col("prediction") * F.col("y_sd") + F.col("y_mean")).alias("prediction")))
+    forest = RandomForestRegressionModel.load(f"{path}/forest")
+    fo = forest.transform(scaled.withColumn("features", array_to_vector("x")))
+    parts.append(fo.select("symbol", "date", F.lit("forest").alias("model"),
+                           (F.col("prediction") * F.col("y_sd") + F.col("y_mean")).alias("prediction")))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out

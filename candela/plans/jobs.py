@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candela.operators import indicators as ind
-from candela.operators import blend, ensemble, features, forecast, reports, risk, universe
+from candela.operators import blend, ensemble, features, forecast, reports, risk, seasonal, sequence, universe
 from candela.plans.common import AS_OF, domestic_bars, finish, global_bars, ohlcv
 from candela.sources.feeds import read_table
 from candela.sources.landing import fill_gap_bars
@@ -483,3 +483,73 @@ def custom_members(spark, data_dir):
     custom = {"numpy_lstsq": ensemble.LeastSquaresMember(), "mllib_linear": LinearRegression()}
     preds = ensemble.member_predictions(prepared, members=("linear",), custom=custom)
     return finish(ensemble.train_report(prepared, preds, ("linear",) + tuple(custom)))
+
+
+# --- sequence forecaster -----------------------------------------------------
+
+def _windows(spark, data_dir):
+    scaled = features.minmax_scale(ohlcv(spark, data_dir))
+    return scaled, features.target_sequences(scaled)
+
+
+def fit_sequence_model(spark, data_dir):
+    """Per-symbol autoregressive fit on 60 scaled closes, with train/validation errors."""
+    _, windows = _windows(spark, data_dir)
+    params = sequence.fit_sequence_model(windows)
+    return finish(sequence.sequence_errors(windows, params))
+
+
+def evaluate_sequence_model(spark, data_dir):
+    """Unscaled one-step errors of the sequence model per symbol and split."""
+    scaled, windows = _windows(spark, data_dir)
+    params = sequence.fit_sequence_model(windows)
+    scaler = scaled.groupBy("symbol").agg(F.first("lo").alias("lo"), F.first("hi").alias("hi"))
+    out = sequence.evaluate_sequence_model(windows, params, scaler)
+    return finish(out.select("symbol", "split", "rows", "mse", "mae", "rmse", "r2", "accuracy"))
+
+
+# --- trend and seasonality forecaster ----------------------------------------
+
+def _regressors(spark, data_dir):
+    return features.forecast_regressors(ohlcv(spark, data_dir))
+
+
+def fit_seasonal_trend(spark, data_dir):
+    """Fitted trend-and-seasonality values on each symbol's history."""
+    return finish(seasonal.fitted_history(_regressors(spark, data_dir)))
+
+
+def interval_forecast(spark, data_dir):
+    """30-day forecasts with 80% bounds per symbol."""
+    return finish(seasonal.interval_forecast(_regressors(spark, data_dir)))
+
+
+def rolling_origin_cv(spark, data_dir):
+    """Refits at cutoffs 180 days apart with 30-day forecasts after each."""
+    return finish(seasonal.rolling_origin_cv(_regressors(spark, data_dir)))
+
+
+def trend_analysis(spark, data_dir):
+    """Changepoints, mean slope change and seasonal coefficients per symbol."""
+    return finish(seasonal.trend_analysis(_regressors(spark, data_dir)))
+
+
+def model_store(spark, data_dir):
+    """Fitted members saved with their scalers and reloaded: predictions side by side."""
+    from candela.session import scratch_path
+
+    selected = features.select_features(ohlcv(spark, data_dir))
+    prepared = ensemble.prepare(selected)
+    lin = ensemble.fit_linear(prepared)
+    ker = ensemble.fit_kernel(prepared)
+    forest = ensemble.fit_forest(prepared)
+    saved = (ensemble.predict_linear(prepared, lin).withColumn("model", F.lit("linear"))
+             .unionByName(ensemble.predict_kernel(prepared, ker).withColumn("model", F.lit("kernel")))
+             .unionByName(ensemble.predict_forest(prepared, forest).withColumn("model", F.lit("forest"))))
+    saved = saved.where(F.col("is_test")).select("symbol", "model", "date",
+                                                 F.col("prediction").alias("prediction_saved"))
+    path = scratch_path(spark, "model-store")
+    ensemble.store_members(prepared, lin, ker, forest, path)
+    loaded = ensemble.predict_from_store(spark, selected, path).withColumnRenamed("prediction", "prediction_loaded")
+    out = saved.join(loaded, ["symbol", "model", "date"], "left")
+    return finish(out.select("symbol", "model", "date", "prediction_saved", "prediction_loaded"))
