@@ -8,6 +8,8 @@ collecting it. Reported doubles are rounded by ``finish``.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from candela.operators import indicators as ind
 from candela.operators import blend, ensemble, features, forecast, reports, risk, seasonal, sequence, universe
 from candela.plans.common import AS_OF, domestic_bars, finish, global_bars, ohlcv
 from candela.sources.feeds import read_table
+from candela.sources import cache, export
 from candela.sources.landing import fill_gap_bars
 
 KEY = ["symbol", "date"]
@@ -553,3 +556,21 @@ def model_store(spark, data_dir):
     loaded = ensemble.predict_from_store(spark, selected, path).withColumnRenamed("prediction", "prediction_loaded")
     out = saved.join(loaded, ["symbol", "model", "date"], "left")
     return finish(out.select("symbol", "model", "date", "prediction_saved", "prediction_loaded"))
+
+
+# --- caches and exports ------------------------------------------------------
+
+CACHE_AS_OF = dt.datetime(2025, 12, 31, 10, 0, 0)
+
+
+def refresh_cache(spark, data_dir, as_of=CACHE_AS_OF):
+    """Reuse or recompute decision for every stored result's freshness key."""
+    return cache.cache_decisions(read_table(spark, data_dir, "cache_entries"), as_of)
+
+
+def export_enriched_csv(spark, data_dir, export_date=AS_OF):
+    """Write the enriched series as CSV per export date and symbol; report what was written."""
+    from candela.session import scratch_path
+
+    enriched = ind.full_indicators(ohlcv(spark, data_dir))
+    return export.export_csv(enriched, scratch_path(spark, "export"), export_date)
