@@ -157,17 +157,50 @@ def feature_importance(model, features: list[str] = ENSEMBLE_FEATURES) -> list[t
     return [(f, float(imp[i]) if i < len(imp) else 0.0) for i, f in enumerate(features)]
 
 
-def member_predictions(prepared: DataFrame, members=MEMBERS, custom: dict | None = None) -> DataFrame:
-    """Long table ``symbol, date, model, prediction, actual, is_test`` of every member."""
+def fit_members(prepared: DataFrame, members=MEMBERS, folder: str | None = None) -> dict:
+    """Fit the built-in members; with ``folder``, store them there and keep what was stored.
+
+    Returns ``{"linear": coefficients, "kernel": coefficients, "forest": model}``
+    for the members asked for. Stored coefficient tables are read back, so
+    scoring them does not repeat the fit, and ``folder/params`` plus
+    ``folder/forest`` form a model table that ``predict_from_store`` reloads.
+    """
+    from candela.sources.store import save_table
+
+    fitted = {}
+    if "linear" in members:
+        fitted["linear"] = fit_linear(prepared)
+    if "kernel" in members:
+        fitted["kernel"] = fit_kernel(prepared)
+    if folder is not None:
+        fitted = {name: save_table(coefs, f"{folder}/fits/{name}") for name, coefs in fitted.items()}
+    if "forest" in members:
+        fitted["forest"] = fit_forest(prepared)
+    if folder is not None and set(MEMBERS) <= set(fitted):
+        store_members(prepared, fitted["linear"], fitted["kernel"], fitted["forest"], folder)
+    return fitted
+
+
+def member_predictions(prepared: DataFrame, members=MEMBERS, custom: dict | None = None,
+                       fitted: dict | None = None) -> DataFrame:
+    """Long table ``symbol, date, model, prediction, actual, is_test`` of every member.
+
+    Members already in ``fitted`` (see ``fit_members``) are scored as they are;
+    the others are fitted here.
+    """
+    fitted = dict(fitted or {})
+    for name in members:
+        if name not in fitted:
+            fitted.update(fit_members(prepared, (name,)))
     parts = []
     if "linear" in members:
-        lin = predict_linear(prepared, fit_linear(prepared))
+        lin = predict_linear(prepared, fitted["linear"])
         parts.append(lin.withColumn("model", F.lit("linear")))
     if "kernel" in members:
-        ker = predict_kernel(prepared, fit_kernel(prepared))
+        ker = predict_kernel(prepared, fitted["kernel"])
         parts.append(ker.withColumn("model", F.lit("kernel")))
     if "forest" in members:
-        fo = predict_forest(prepared, fit_forest(prepared))
+        fo = predict_forest(prepared, fitted["forest"])
         parts.append(fo.withColumn("model", F.lit("forest")))
     for name, est in (custom or {}).items():
         parts.append(custom_member_predictions(prepared, name, est))

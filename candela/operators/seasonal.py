@@ -119,6 +119,23 @@ def fit(designed: DataFrame, keys: list[str], train: str = "is_train") -> DataFr
     return lstsq.fit_ridge(parts, keys, penalties=(1.0,), penalty_scale=penalty_scale())
 
 
+def model_table(designed: DataFrame, params: DataFrame, keys: list[str] = ("symbol",)) -> DataFrame:
+    """Parameters with the per-key design constants needed to score new dates.
+
+    Adds the first and last training date, the scale of the target, the
+    changepoint dates and the regressor scalers and last values to each row of
+    ``params``.
+    """
+    keys = list(keys)
+    consts = designed.groupBy(*keys).agg(
+        F.first("_first").alias("first_date"), F.first("_lastd").alias("last_date"),
+        F.first("_scale").alias("y_scale"), F.first("changepoints").alias("changepoints"),
+        F.first("_vm").alias("volume_mean"), F.first("_vs").alias("volume_sd"),
+        F.first("_om").alias("volatility_mean"), F.first("_os").alias("volatility_sd"),
+        F.max_by("_vlast", "ds").alias("volume_last"), F.max_by("_olast", "ds").alias("volatility_last"))
+    return params.join(consts, keys, "left")
+
+
 def predict(designed: DataFrame, params: DataFrame, keys: list[str]) -> DataFrame:
     """``yhat`` on every designed row, back on the scale of ``y``."""
     out = lstsq.linear_predict(designed, params, keys, "x")

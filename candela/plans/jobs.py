@@ -18,21 +18,34 @@ from candela.operators import blend, ensemble, features, forecast, reports, risk
 from candela.plans.common import AS_OF, domestic_bars, finish, global_bars, ohlcv
 from candela.sources.feeds import read_table
 from candela.sources import cache, export
-from candela.sources.landing import fill_gap_bars
+from candela.sources.landing import fill_gap_bars, land_into_table
+from candela.sources.store import save_table, store_folder
 
 KEY = ["symbol", "date"]
 
 
 # --- landing -----------------------------------------------------------------
 
-def land_domestic_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean domestic daily bars, the latest fetch winning per (symbol, date)."""
-    return domestic_bars(spark, data_dir)
+def land_domestic_bars(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
+    """Clean domestic daily bars, the latest fetch winning per (symbol, date).
 
+    The raw feed is landed into the bars table at ``table_dir`` (a fresh folder
+    under the checkpoint folder by default): rejected rows are quarantined with
+    their reason and the bars upserted as a new snapshot, which is returned.
+    """
+    folder = store_folder(spark, "domestic-bars", table_dir)
+    snapshot = land_into_table(spark, read_table(spark, data_dir, "domestic_quotes"), folder, "domestic")
+    return spark.read.parquet(snapshot)
 
-def land_global_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean international daily bars, the latest fetch winning per (symbol, date)."""
-    return global_bars(spark, data_dir)
+
+def land_global_bars(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
+    """Clean international daily bars, the latest fetch winning per (symbol, date).
+
+    Landed into the bars table at ``table_dir`` like ``land_domestic_bars``.
+    """
+    folder = store_folder(spark, "global-bars", table_dir)
+    snapshot = land_into_table(spark, read_table(spark, data_dir, "global_quotes"), folder, "global")
+    return spark.read.parquet(snapshot)
 
 
 def fill_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -468,12 +481,17 @@ def feature_importance(spark, data_dir):
     return finish(spark.createDataFrame(pairs, "feature string, importance double"))
 
 
-def train_ensemble(spark, data_dir):
-    """Fit the three members and report held-out metrics per symbol and model."""
+def train_ensemble(spark, data_dir, store: str | None = None):
+    """Fit the three members and report held-out metrics per symbol and model.
+
+    The shared feature table is persisted once for all members, and the fitted
+    parameters with their scalers are stored per symbol and model in ``store``.
+    """
     from pyspark import StorageLevel
 
     prepared = _prepared(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
-    preds = ensemble.member_predictions(prepared)
+    fitted = ensemble.fit_members(prepared, folder=store_folder(spark, "ensemble", store))
+    preds = ensemble.member_predictions(prepared, fitted=fitted)
     return finish(ensemble.train_report(prepared, preds, ensemble.MEMBERS))
 
 
@@ -495,10 +513,16 @@ def _windows(spark, data_dir):
     return scaled, features.target_sequences(scaled)
 
 
-def fit_sequence_model(spark, data_dir):
-    """Per-symbol autoregressive fit on 60 scaled closes, with train/validation errors."""
-    _, windows = _windows(spark, data_dir)
-    params = sequence.fit_sequence_model(windows)
+def fit_sequence_model(spark, data_dir, store: str | None = None):
+    """Per-symbol autoregressive fit on 60 scaled closes, with train/validation errors.
+
+    Coefficients, chosen penalty and the training-range scaler of each symbol
+    are stored in ``store`` and scored from there.
+    """
+    scaled, windows = _windows(spark, data_dir)
+    scaler = scaled.groupBy("symbol").agg(F.first("lo").alias("lo"), F.first("hi").alias("hi"))
+    params = sequence.fit_sequence_model(windows).join(scaler, "symbol", "left")
+    params = save_table(params, f"{store_folder(spark, 'sequence-model', store)}/params")
     return finish(sequence.sequence_errors(windows, params))
 
 
@@ -517,9 +541,15 @@ def _regressors(spark, data_dir):
     return features.forecast_regressors(ohlcv(spark, data_dir))
 
 
-def fit_seasonal_trend(spark, data_dir):
-    """Fitted trend-and-seasonality values on each symbol's history."""
-    return finish(seasonal.fitted_history(_regressors(spark, data_dir)))
+def fit_seasonal_trend(spark, data_dir, store: str | None = None):
+    """Fitted trend-and-seasonality values on each symbol's history.
+
+    Each symbol's coefficients and design constants are stored in ``store``.
+    """
+    designed, params = seasonal.fit_seasonal_trend(_regressors(spark, data_dir))
+    params = save_table(seasonal.model_table(designed, params),
+                        f"{store_folder(spark, 'seasonal-model', store)}/params")
+    return finish(seasonal.predict(designed, params, ["symbol"]).select("symbol", "ds", "y", "yhat"))
 
 
 def interval_forecast(spark, data_dir):
@@ -537,24 +567,28 @@ def trend_analysis(spark, data_dir):
     return finish(seasonal.trend_analysis(_regressors(spark, data_dir)))
 
 
-def model_store(spark, data_dir):
-    """Fitted members saved with their scalers and reloaded: predictions side by side."""
-    from candela.session import scratch_path
+def model_store(spark, data_dir, store: str | None = None):
+    """Fitted members saved with their scalers and reloaded: predictions side by side.
+
+    The members are fitted and written to ``store`` together with their
+    held-out predictions; a new session then reloads the model table, scores
+    the held-out rows from the raw feed again and lines both up.
+    """
+    from pyspark import StorageLevel
 
-    selected = features.select_features(ohlcv(spark, data_dir))
-    prepared = ensemble.prepare(selected)
-    lin = ensemble.fit_linear(prepared)
-    ker = ensemble.fit_kernel(prepared)
-    forest = ensemble.fit_forest(prepared)
-    saved = (ensemble.predict_linear(prepared, lin).withColumn("model", F.lit("linear"))
-             .unionByName(ensemble.predict_kernel(prepared, ker).withColumn("model", F.lit("kernel")))
-             .unionByName(ensemble.predict_forest(prepared, forest).withColumn("model", F.lit("forest"))))
-    saved = saved.where(F.col("is_test")).select("symbol", "model", "date",
-                                                 F.col("prediction").alias("prediction_saved"))
-    path = scratch_path(spark, "model-store")
-    ensemble.store_members(prepared, lin, ker, forest, path)
-    loaded = ensemble.predict_from_store(spark, selected, path).withColumnRenamed("prediction", "prediction_loaded")
-    out = saved.join(loaded, ["symbol", "model", "date"], "left")
+    folder = store_folder(spark, "model-store", store)
+    prepared = _prepared(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    fitted = ensemble.fit_members(prepared, folder=folder)
+    saved = ensemble.member_predictions(prepared, fitted=fitted).where(F.col("is_test"))
+    saved.select("symbol", "model", "date", F.col("prediction").alias("prediction_saved")).write.mode(
+        "overwrite").parquet(f"{folder}/saved_predictions")
+    prepared.unpersist()
+    other = spark.newSession()
+    for key in ("spark.sql.session.timeZone", "spark.sql.ansi.enabled"):
+        other.conf.set(key, spark.conf.get(key))
+    selected = features.select_features(ohlcv(other, data_dir))
+    loaded = ensemble.predict_from_store(other, selected, folder).withColumnRenamed("prediction", "prediction_loaded")
+    out = other.read.parquet(f"{folder}/saved_predictions").join(loaded, ["symbol", "model", "date"], "left")
     return finish(out.select("symbol", "model", "date", "prediction_saved", "prediction_loaded"))
 
 
@@ -563,9 +597,23 @@ def model_store(spark, data_dir):
 CACHE_AS_OF = dt.datetime(2025, 12, 31, 10, 0, 0)
 
 
-def refresh_cache(spark, data_dir, as_of=CACHE_AS_OF):
-    """Reuse or recompute decision for every stored result's freshness key."""
-    return cache.cache_decisions(read_table(spark, data_dir, "cache_entries"), as_of)
+def refresh_cache(spark, data_dir, as_of=CACHE_AS_OF, store: str | None = None):
+    """Reuse or recompute decision for every stored result's freshness key.
+
+    The stale keys are recomputed from the current tables and a new cache
+    snapshot stamped with ``as_of`` is written to ``store/snapshot``; reused
+    entries are carried over unchanged. Returns the decisions.
+    """
+    folder = store_folder(spark, "cache", store)
+    decisions = save_table(cache.cache_decisions(read_table(spark, data_dir, "cache_entries"), as_of),
+                           f"{folder}/decisions")
+
+    def recompute(stale):
+        return cache.recompute_results(stale, domestic_bars(spark, data_dir), global_bars(spark, data_dir),
+                                       read_table(spark, data_dir, "companies"))
+
+    cache.refresh_snapshot(decisions, recompute, f"{folder}/snapshot", as_of)
+    return decisions
 
 
 def export_enriched_csv(spark, data_dir, export_date=AS_OF):

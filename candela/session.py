@@ -46,8 +46,9 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """Return the shared checkpoint folder named by ``spark.checkpoint.dir``.
 
     A cluster names a shared folder in that setting and it is always used as is.
-    Only when it is unset (local runs and tests) is a fresh folder created and
-    registered, so lineage can still be cut with ``DataFrame.checkpoint()``.
+    Only when it is unset on a local master (local runs and tests) is a fresh
+    folder created and registered; on a cluster an unset folder is an error,
+    since a machine-local folder would not survive the loss of an executor.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -57,6 +58,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
     if not path:
         path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
         path = tempfile.mkdtemp(prefix="candela-ckpt-")
     sc.setCheckpointDir(path)
     return sc.getCheckpointDir() or path

@@ -42,16 +42,53 @@ def cache_decisions(entries: DataFrame, as_of: dt.datetime, limits: dict[str, in
     return out.withColumn("action", action).drop("_limit")
 
 
+RESULT_COLUMNS = ["rows", "first_date", "last_date"]
+
+
+def recompute_results(stale: DataFrame, domestic: DataFrame, international: DataFrame,
+                      companies: DataFrame) -> DataFrame:
+    """Recompute the stored result of each stale key from the current tables.
+
+    A 'bars' result is the symbol's bar count and first and last date inside
+    the key's period, from the domestic bars (sources 'primary' and 'backup')
+    or the international ones ('intl'). A 'company' result counts the symbol's
+    profiles and their first and last update dates. Stale keys are few, so the
+    join is keyed on symbol and feed and the date range is a filter on it.
+    """
+    keys = stale.select(*KEY, "entry_id",
+                        F.when(F.col("source") == "intl", F.lit("global")).otherwise(F.lit("domestic"))
+                        .alias("_feed"))
+    bars = (domestic.select("symbol", "date", F.lit("domestic").alias("_feed"))
+            .unionByName(international.select("symbol", "date", F.lit("global").alias("_feed"))))
+    k = keys.where(F.col("data_type") == "bars").alias("k")
+    b = bars.alias("b")
+    cond = ((F.col("k.symbol") == F.col("b.symbol")) & (F.col("k._feed") == F.col("b._feed"))
+            & F.col("b.date").between(F.col("k.start_date"), F.col("k.end_date")))
+    bar_rows = k.join(b, cond, "left").select("k.*", F.col("b.date").alias("date"))
+    bar_results = bar_rows.groupBy(*KEY, "entry_id").agg(
+        F.count("date").alias("rows"), F.min("date").alias("first_date"), F.max("date").alias("last_date"))
+    profiles = companies.select("symbol", F.to_date("updated_at").alias("_updated"))
+    company_keys = keys.where(F.col("data_type") == "company")
+    company_results = company_keys.join(profiles, "symbol", "left").groupBy(*KEY, "entry_id").agg(
+        F.count("_updated").alias("rows"), F.min("_updated").alias("first_date"),
+        F.max("_updated").alias("last_date"))
+    return bar_results.unionByName(company_results)
+
+
 def refresh_snapshot(decisions: DataFrame, recompute, path: str, now: dt.datetime) -> DataFrame:
     """Write a new cache snapshot: reused entries unchanged, stale ones recomputed.
 
     ``recompute(stale_keys) -> DataFrame`` returns the recomputed results keyed
-    like the cache; they are stamped with ``now``. Returns the snapshot as read
-    back from ``path``.
+    like the cache, with ``entry_id`` and the result columns; they are stamped
+    with ``now``. Reused entries keep their id and compute time and carry no
+    new result. Returns the snapshot as read back from ``path``.
     """
-    reused = decisions.where(F.col("action") == "reuse").select(*KEY, "entry_id", "computed_at")
+    reused = decisions.where(F.col("action") == "reuse").select(
+        *KEY, "entry_id", "computed_at",
+        F.lit(None).cast("bigint").alias("rows"), F.lit(None).cast("date").alias("first_date"),
+        F.lit(None).cast("date").alias("last_date"))
     stale = decisions.where(F.col("action") == "recompute").select(*KEY, "entry_id")
     fresh = recompute(stale).withColumn("computed_at", F.lit(now).cast("timestamp"))
-    snapshot = reused.unionByName(fresh.select(*KEY, "entry_id", "computed_at"))
+    snapshot = reused.unionByName(fresh.select(*KEY, "entry_id", "computed_at", *RESULT_COLUMNS))
     snapshot.write.mode("overwrite").parquet(path)
     return snapshot.sparkSession.read.parquet(path)

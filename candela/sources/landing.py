@@ -123,6 +123,19 @@ def parse_global(raw: DataFrame) -> DataFrame:
     return parsed.withColumn("reject_reason", reason)
 
 
+def quarantine_global(raw: DataFrame) -> DataFrame:
+    """Daily international fetch rows that landing drops: the raw row plus the reason."""
+    daily = raw.where(F.col("bar_interval") == "1d")
+    cols = {"symbol": normalize_symbol("symbol"),
+            **{c: F.when(~F.isnan(c), F.col(c)) for c in PRICE_COLUMNS},
+            "volume": F.col("volume")}
+    return daily.withColumn("reject_reason", _reject_reason(cols)).where(F.col("reject_reason").isNotNull())
+
+
+def _global_rank() -> list[Column]:
+    return [F.col("fetched_at"), F.col("fetch_id")]
+
+
 def land_global_bars(raw: DataFrame) -> DataFrame:
     """Clean international daily bars: the latest complete fetch per (symbol, date).
 
@@ -133,8 +146,7 @@ def land_global_bars(raw: DataFrame) -> DataFrame:
     good = parse_global(raw).where(F.col("reject_reason").isNull())
     payload = ["open", "high", "low", "close", "volume", "dividends", "stock_splits",
                "fetched_at", "fetch_id"]
-    rank = [F.col("fetched_at"), F.col("fetch_id")]
-    return _latest_fetch_wins(good, payload, rank).select(*GLOBAL_BAR_COLUMNS)
+    return _latest_fetch_wins(good, payload, _global_rank()).select(*GLOBAL_BAR_COLUMNS)
 
 
 def fill_gap_bars(raw: DataFrame) -> DataFrame:
@@ -181,17 +193,46 @@ def upsert_bars(spark: SparkSession, incoming: DataFrame, table_dir: str,
     latest = latest_snapshot_path(spark, table_dir)
     if latest is None:
         merged = incoming
-        version = 0
     else:
-        current = spark.read.parquet(latest)
-        merged = merge_bars(current, incoming, rank)
-        version = int(latest.rstrip("/").rsplit("=", 1)[1]) + 1
-    target = f"{table_dir.rstrip('/')}/version={version:08d}"
+        merged = merge_bars(spark.read.parquet(latest), incoming, rank)
+    target = _version_path(table_dir, next_version(spark, table_dir))
     (merged.repartition("symbol").sortWithinPartitions("symbol", "date")
      .write.mode("overwrite").parquet(target))
     return target
 
 
+def _version_path(table_dir: str, version: int) -> str:
+    return f"{table_dir.rstrip('/')}/version={version:08d}"
+
+
+def next_version(spark: SparkSession, table_dir: str) -> int:
+    """The number the next snapshot under ``table_dir`` takes."""
+    latest = latest_snapshot_path(spark, table_dir)
+    return 0 if latest is None else int(latest.rstrip("/").rsplit("=", 1)[1]) + 1
+
+
+FEEDS = {
+    "domestic": (land_domestic_bars, quarantine_domestic, _domestic_rank),
+    "global": (land_global_bars, quarantine_global, _global_rank),
+}
+
+
+def land_into_table(spark: SparkSession, raw: DataFrame, table_dir: str, feed: str = "domestic") -> str:
+    """Land raw fetches of one feed into the bars table at ``table_dir``.
+
+    Rejected rows go to ``table_dir/quarantine/version=N`` with their reason,
+    then the landed bars are upserted as snapshot ``version=N``. Both writes
+    replace whatever a failed earlier attempt left at that version, and a
+    snapshot only counts once complete, so rerunning after a stop neither
+    duplicates nor loses bars. Returns the snapshot path.
+    """
+    land, quarantine, rank = FEEDS[feed]
+    version = next_version(spark, table_dir)
+    (quarantine(raw).write.mode("overwrite")
+     .parquet(_version_path(f"{table_dir.rstrip('/')}/quarantine", version)))
+    return upsert_bars(spark, land(raw), table_dir, rank())
+
+
 def latest_snapshot_path(spark: SparkSession, table_dir: str) -> str | None:
     """Path of the newest complete snapshot under ``table_dir``, or None."""
     jvm = spark.sparkContext._jvm
