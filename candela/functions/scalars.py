@@ -10,7 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Characters treated as padding around tickers and numeric text.
-BLANKS = "[ \\t\\r\\n]"
+BLANKS = " \t\r\n"
 # A plain decimal: optional sign, digits, optional fraction.
 PLAIN_DECIMAL = "^[+-]?[0-9]+(\\.[0-9]+)?$"
 
@@ -21,7 +21,7 @@ def _col(c) -> Column:
 
 def strip_blanks(c) -> Column:
     """Remove spaces, tabs and line breaks at both ends of a string."""
-    return F.regexp_replace(_col(c), f"^{BLANKS}+|{BLANKS}+$", "")
+    return F.btrim(_col(c), F.lit(BLANKS))
 
 
 def normalize_symbol(c) -> Column:

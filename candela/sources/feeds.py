@@ -117,3 +117,17 @@ def read_table(spark: SparkSession, data_dir: str, name: str, fmt: str = "parque
     if fmt == "csv":
         reader = reader.option("header", "true")
     return reader.load(table_path(data_dir, name, fmt))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over every core when it yields fewer tasks than there are cores.
+
+    A feed landed as a few large files with one row group each scans in one
+    task per file, and its parsing would then run on a few cores. A round-robin
+    repartition up to the default parallelism fixes that; a scan that already
+    has enough splits, as a large feed on a cluster does, is left unshuffled.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)

@@ -2,10 +2,10 @@
 
 Vendors are polled repeatedly, so the same bar arrives many times: partial bars
 fetched during trading hours, backfills, exact repeats and backup copies. The
-winner per (symbol, date) is the latest fetch. The choice is an aggregation on
-(symbol, date) with a map-side partial step, so a ticker that is polled far more
-than the rest is combined inside each input task before the shuffle and never
-lands whole in one task.
+winner per (symbol, date) is the latest fetch. The choice is a per-key
+limit on (symbol, date) with a map-side partial step, so a ticker that is polled
+far more than the rest is thinned inside each input task before the shuffle and
+never lands whole in one task.
 
 The rule is deterministic and idempotent: landing the union of old and new rows
 gives the same table as landing them in any order or more than once, which is what
@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from candela.functions.scalars import normalize_symbol, parse_decimal, parse_whole
+from candela.sources.feeds import spread
 
 PRICE_COLUMNS = ("open", "high", "low", "close")
 BAR_COLUMNS = ("symbol", "date", "open", "high", "low", "close", "volume")
@@ -52,7 +53,7 @@ def parse_domestic(raw: DataFrame) -> DataFrame:
     problem: a blank symbol or the first price/volume column that is missing.
     """
     cols = _parsed_domestic_columns()
-    return raw.select(
+    return spread(raw).select(
         *[e.alias(c) for c, e in cols.items()],
         F.col("source"), F.col("fetched_at"), F.col("fetch_id"),
         _reject_reason(cols).alias("reject_reason"),
@@ -62,19 +63,26 @@ def parse_domestic(raw: DataFrame) -> DataFrame:
 def quarantine_domestic(raw: DataFrame) -> DataFrame:
     """Domestic fetch rows that landing drops: the raw row plus the reason."""
     reason = _reject_reason(_parsed_domestic_columns())
-    return raw.withColumn("reject_reason", reason).where(F.col("reject_reason").isNotNull())
+    return spread(raw).withColumn("reject_reason", reason).where(F.col("reject_reason").isNotNull())
 
 
-def _latest_fetch_wins(rows: DataFrame, payload: list[str], rank: list[Column]) -> DataFrame:
-    """Keep, per (symbol, date), the payload of the row with the highest ``rank``.
+def _latest_fetch_wins(rows: DataFrame, payload: list[str], rank: list[Column],
+                       eligible: Column | None = None) -> DataFrame:
+    """Keep, per (symbol, date), the payload of the eligible row with the highest ``rank``.
 
-    ``max_by`` over a struct key is a plain aggregate, so Spark runs it as a
-    partial aggregate per input task followed by one shuffle on (symbol, date).
+    A ``row_number`` over (symbol, date) limited to 1 runs as a partial group
+    limit inside each input task, one shuffle on (symbol, date), and the final
+    limit; a ticker polled far more than the rest is thinned inside every input
+    task before the shuffle and spread over its dates after it. Ineligible rows
+    sort last and are dropped after the pick, so the test runs once, after the
+    input has been spread over the cores, instead of being pushed into the scan.
     """
-    value = F.struct(*[F.col(c) for c in payload])
-    key = F.struct(*rank)
-    picked = rows.groupBy("symbol", "date").agg(F.max_by(value, key).alias("_v"))
-    return picked.select("symbol", "date", *[F.col(f"_v.{c}").alias(c) for c in payload])
+    order = ([eligible.desc()] if eligible is not None else []) + [r.desc() for r in rank]
+    w = Window.partitionBy("symbol", "date").orderBy(*order)
+    picked = rows.withColumn("_pick", F.row_number().over(w)).where(F.col("_pick") == 1)
+    if eligible is not None:
+        picked = picked.where(eligible)
+    return picked.select("symbol", "date", *payload)
 
 
 def _domestic_rank() -> list[Column]:
@@ -88,9 +96,9 @@ def land_domestic_bars(raw: DataFrame) -> DataFrame:
     dropped (see ``quarantine_domestic``). Ties on ``fetched_at`` go to the
     primary vendor, then to the larger ``fetch_id``; exact repeats collapse.
     """
-    good = parse_domestic(raw).where(F.col("reject_reason").isNull())
     payload = ["open", "high", "low", "close", "volume", "source", "fetched_at", "fetch_id"]
-    return _latest_fetch_wins(good, payload, _domestic_rank()).select(*DOMESTIC_BAR_COLUMNS)
+    return _latest_fetch_wins(parse_domestic(raw), payload, _domestic_rank(),
+                              F.col("reject_reason").isNull()).select(*DOMESTIC_BAR_COLUMNS)
 
 
 def _exchange_date(col: str) -> Column:
@@ -108,7 +116,7 @@ def _exchange_date(col: str) -> Column:
 
 def parse_global(raw: DataFrame) -> DataFrame:
     """Typed view of international daily fetch rows with a ``reject_reason``."""
-    daily = raw.where(F.col("bar_interval") == "1d")
+    daily = spread(raw.where(F.col("bar_interval") == "1d"))
     parsed = daily.select(
         normalize_symbol("symbol").alias("symbol"),
         _exchange_date("date"),
@@ -125,7 +133,7 @@ def parse_global(raw: DataFrame) -> DataFrame:
 
 def quarantine_global(raw: DataFrame) -> DataFrame:
     """Daily international fetch rows that landing drops: the raw row plus the reason."""
-    daily = raw.where(F.col("bar_interval") == "1d")
+    daily = spread(raw.where(F.col("bar_interval") == "1d"))
     cols = {"symbol": normalize_symbol("symbol"),
             **{c: F.when(~F.isnan(c), F.col(c)) for c in PRICE_COLUMNS},
             "volume": F.col("volume")}
@@ -143,10 +151,10 @@ def land_global_bars(raw: DataFrame) -> DataFrame:
     Rows with a NULL or NaN price or a NULL volume are dropped; zero volume stays.
     Ties on ``fetched_at`` go to the larger ``fetch_id``.
     """
-    good = parse_global(raw).where(F.col("reject_reason").isNull())
     payload = ["open", "high", "low", "close", "volume", "dividends", "stock_splits",
                "fetched_at", "fetch_id"]
-    return _latest_fetch_wins(good, payload, _global_rank()).select(*GLOBAL_BAR_COLUMNS)
+    return _latest_fetch_wins(parse_global(raw), payload, _global_rank(),
+                              F.col("reject_reason").isNull()).select(*GLOBAL_BAR_COLUMNS)
 
 
 def fill_gap_bars(raw: DataFrame) -> DataFrame:
@@ -159,9 +167,8 @@ def fill_gap_bars(raw: DataFrame) -> DataFrame:
     Both fills are running frames (the backward one over a descending order), so
     each symbol is scanned in linear time.
     """
-    parsed = parse_domestic(raw).where(F.col("symbol").isNotNull())
     payload = ["open", "high", "low", "close", "volume"]
-    bars = _latest_fetch_wins(parsed, payload, _domestic_rank())
+    bars = _latest_fetch_wins(parse_domestic(raw), payload, _domestic_rank(), F.col("symbol").isNotNull())
     forward = Window.partitionBy("symbol").orderBy("date").rowsBetween(Window.unboundedPreceding, 0)
     backward = Window.partitionBy("symbol").orderBy(F.col("date").desc()).rowsBetween(
         Window.unboundedPreceding, 0)
