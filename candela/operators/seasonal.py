@@ -53,63 +53,76 @@ def _fourier(day_number, period: float, order: int):
     return terms
 
 
-def design(rows: DataFrame, keys: list[str], train: str = "is_train") -> DataFrame:
-    """Add the design vector ``x``, scaled target ``y_s`` and per-key constants.
+def _changepoint_row(i, trained):
+    """0-based training-row index of changepoint ``i`` (1..25) among ``trained`` rows."""
+    h = F.floor(trained * CHANGEPOINT_RANGE)
+    return F.round(F.lit(i) * (h - 1) / float(CHANGEPOINTS))
 
-    ``rows`` holds keys, ``ds``, ``y``, ``volume``, ``volatility`` and a boolean
-    ``train`` column. Constants come from training rows only; rows after the
-    training rows carry the last training regressors forward.
+
+def design_constants(rows: DataFrame, keys: list[str], train: str = "is_train") -> DataFrame:
+    """One row per key with the constants of its design, from training rows only.
+
+    First and last training date, training row count, target scale, regressor
+    means, deviations and last values, and the changepoint dates and their
+    positions on the 0..1 time axis. Changepoint rows are found with a running
+    count over the key's rows (one sort) and gathered per key, at most 25 per
+    key, so the lookups that place them run once per key, not once per row.
     """
+    ordered = Window.partitionBy(*keys).orderBy("ds").rowsBetween(Window.unboundedPreceding, 0)
     whole = Window.partitionBy(*keys)
-    ordered = Window.partitionBy(*keys).orderBy("ds")
-    upto = ordered.rowsBetween(Window.unboundedPreceding, 0)
     tr = F.col(train)
-    df = rows.withColumns({
-        "_first": F.min(F.when(tr, F.col("ds"))).over(whole),
-        "_lastd": F.max(F.when(tr, F.col("ds"))).over(whole),
-        "_ntr": F.sum(tr.cast("int")).over(whole),
-        "_i": F.sum(tr.cast("int")).over(upto) - 1,
-        "_ymax": F.max(F.when(tr, F.abs("y"))).over(whole),
-        "_vm": F.avg(F.when(tr, F.col("volume"))).over(whole),
-        "_vs": F.stddev_pop(F.when(tr, F.col("volume"))).over(whole),
-        "_om": F.avg(F.when(tr, F.col("volatility"))).over(whole),
-        "_os": F.stddev_pop(F.when(tr, F.col("volatility"))).over(whole),
-        "_vlast": F.last(F.when(tr, F.col("volume")), ignorenulls=True).over(upto),
-        "_olast": F.last(F.when(tr, F.col("volatility")), ignorenulls=True).over(upto),
-    })
+    df = rows.withColumns({"_i": F.sum(tr.cast("int")).over(ordered) - 1,
+                           "_ntr": F.sum(tr.cast("int")).over(whole)})
+    is_cp = F.lit(False)
+    for i in range(1, CHANGEPOINTS + 1):
+        is_cp = is_cp | (_changepoint_row(i, F.col("_ntr")) == F.col("_i"))
+    consts = df.groupBy(*keys).agg(
+        F.min(F.when(tr, F.col("ds"))).alias("_first"),
+        F.max(F.when(tr, F.col("ds"))).alias("_lastd"),
+        F.sum(tr.cast("int")).alias("_ntr"),
+        F.max(F.when(tr, F.abs("y"))).alias("_ymax"),
+        F.avg(F.when(tr, F.col("volume"))).alias("_vm"),
+        F.stddev_pop(F.when(tr, F.col("volume"))).alias("_vs"),
+        F.avg(F.when(tr, F.col("volatility"))).alias("_om"),
+        F.stddev_pop(F.when(tr, F.col("volatility"))).alias("_os"),
+        F.max_by("volume", F.when(tr & F.col("volume").isNotNull(), F.col("ds"))).alias("_vlast"),
+        F.max_by("volatility", F.when(tr & F.col("volatility").isNotNull(), F.col("ds"))).alias("_olast"),
+        F.collect_list(F.when(tr & is_cp, F.struct(F.col("_i").alias("i"), F.col("ds").alias("ds"))))
+        .alias("_marks"),
+    )
     span = F.greatest(F.datediff("_lastd", "_first"), F.lit(1)).cast("double")
-    df = df.withColumn("_t", F.datediff("ds", "_first") / span)
-    h = F.floor(F.col("_ntr") * CHANGEPOINT_RANGE)
-
-    def cp_row(i):
-        return F.round(i * (h - 1) / float(CHANGEPOINTS))
+    picked = F.transform(
+        F.sequence(F.lit(1), F.lit(CHANGEPOINTS)),
+        lambda i: F.filter(F.col("_marks"), lambda m: m["i"] == _changepoint_row(i, F.col("_ntr")))[0]["ds"])
+    consts = consts.withColumn("changepoints", picked).drop("_marks")
+    return consts.withColumns({
+        "_span": span,
+        "_cp_t": F.transform("changepoints", lambda c: F.datediff(c, F.col("_first")) / span),
+    })
 
-    is_cp = tr & F.exists(F.sequence(F.lit(1), F.lit(CHANGEPOINTS)), lambda i: cp_row(i) == F.col("_i"))
-    marked = F.collect_list(F.when(is_cp, F.struct(F.col("_i").alias("i"), F.col("_t").alias("t"),
-                                                   F.col("ds").alias("ds")))).over(whole)
-    df = df.withColumn("_marks", marked)
 
-    def pick(i, field):
-        return F.filter(F.col("_marks"), lambda m: m["i"] == cp_row(i))[0][field]
+def design(rows: DataFrame, keys: list[str], train: str = "is_train") -> DataFrame:
+    """Add the design vector ``x``, scaled target ``y_s`` and per-key constants.
 
-    df = df.withColumns({
-        "_cp_t": F.transform(F.sequence(F.lit(1), F.lit(CHANGEPOINTS)), lambda i: pick(i, "t")),
-        "changepoints": F.transform(F.sequence(F.lit(1), F.lit(CHANGEPOINTS)), lambda i: pick(i, "ds")),
-    })
+    ``rows`` holds keys, ``ds``, ``y``, ``volume``, ``volatility`` and a boolean
+    ``train`` column. Constants come from training rows only (see
+    ``design_constants``); rows after the training rows carry the last training
+    regressors forward. Every per-row term is a plain expression, so the design
+    stays inside generated code.
+    """
+    df = rows.join(design_constants(rows, keys, train), keys)
+    tr = F.col(train)
+    t = F.datediff("ds", "_first") / F.col("_span")
+    hinges = [F.greatest(t - F.col("_cp_t")[k], F.lit(0.0)) for k in range(CHANGEPOINTS)]
     vol = F.when(tr, F.col("volume")).otherwise(F.col("_vlast"))
     vola = F.when(tr, F.col("volatility")).otherwise(F.col("_olast"))
     vz = (vol - F.col("_vm")) / F.when(F.col("_vs") > 0, F.col("_vs")).otherwise(F.lit(1.0))
     oz = (vola - F.col("_om")) / F.when(F.col("_os") > 0, F.col("_os")).otherwise(F.lit(1.0))
     day = F.datediff("ds", F.lit("1970-01-01")).cast("double")
-    x = F.concat(
-        F.array(F.col("_t")),
-        F.transform(F.col("_cp_t"), lambda c: F.greatest(F.col("_t") - c, F.lit(0.0))),
-        F.array(*_fourier(day, YEARLY_PERIOD, YEARLY_ORDER)),
-        F.array(*_fourier(day, WEEKLY_PERIOD, WEEKLY_ORDER)),
-        F.array(vz, oz),
-    )
+    x = F.array(t, *hinges, *_fourier(day, YEARLY_PERIOD, YEARLY_ORDER),
+                *_fourier(day, WEEKLY_PERIOD, WEEKLY_ORDER), vz, oz)
     ymax = F.when(F.col("_ymax") > 0, F.col("_ymax")).otherwise(F.lit(1.0))
-    return df.withColumns({"x": x, "y_s": F.col("y") / ymax, "_scale": ymax})
+    return df.withColumns({"_t": t, "x": x, "y_s": F.col("y") / ymax, "_scale": ymax})
 
 
 def fit(designed: DataFrame, keys: list[str], train: str = "is_train") -> DataFrame:
@@ -132,7 +145,7 @@ def model_table(designed: DataFrame, params: DataFrame, keys: list[str] = ("symb
         F.first("_scale").alias("y_scale"), F.first("changepoints").alias("changepoints"),
         F.first("_vm").alias("volume_mean"), F.first("_vs").alias("volume_sd"),
         F.first("_om").alias("volatility_mean"), F.first("_os").alias("volatility_sd"),
-        F.max_by("_vlast", "ds").alias("volume_last"), F.max_by("_olast", "ds").alias("volatility_last"))
+        F.first("_vlast").alias("volume_last"), F.first("_olast").alias("volatility_last"))
     return params.join(consts, keys, "left")
 
 
