@@ -7,7 +7,8 @@ regressors. Slope changes are shrunk toward zero with a ridge penalty standing
 in for the Laplace prior (scale 0.05), seasonal and regressor terms get a weak
 penalty, and the fit is grouped least squares, so no symbol's rows are gathered.
 
-The design is built JVM-side with window aggregates and array expressions;
+The design is built JVM-side with window aggregates and array expressions, and
+is persisted once per job because both the fit and the scoring read it;
 per-symbol constants (time span, changepoint times, scales, last regressor
 values) come from windows over the symbol's training rows. Keys are a
 parameter so the same code fits one model per (symbol, cutoff) for
@@ -18,6 +19,7 @@ from __future__ import annotations
 
 import math
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -162,7 +164,7 @@ def history_rows(series: DataFrame) -> DataFrame:
 
 def fit_seasonal_trend(series: DataFrame):
     """Fit per symbol on all rows; returns (designed rows, parameters)."""
-    designed = design(history_rows(series), ["symbol"])
+    designed = design(history_rows(series), ["symbol"]).persist(StorageLevel.MEMORY_AND_DISK)
     return designed, fit(designed, ["symbol"])
 
 
@@ -188,7 +190,7 @@ def interval_forecast(series: DataFrame, periods: int = HORIZON_DAYS, z: float =
                            F.lit(None).cast("double").alias("volume"),
                            F.lit(None).cast("double").alias("volatility"), F.lit(False).alias("is_train"))
     both = hist.unionByName(future)
-    designed = design(both, ["symbol"])
+    designed = design(both, ["symbol"]).persist(StorageLevel.MEMORY_AND_DISK)
     params = fit(designed, ["symbol"])
     w = Window.partitionBy("symbol").orderBy("ds")
     step = hist.select("symbol", ((F.col("y") - F.lag("y").over(w)) ** 2
@@ -220,7 +222,7 @@ def rolling_origin_cv(series: DataFrame, horizon: int = HORIZON_DAYS,
         "is_train", F.col("ds") <= F.col("cutoff"))
     rows = copies.select("symbol", "cutoff", "ds", "y", "volume", "volatility", "is_train")
     keys = ["symbol", "cutoff"]
-    designed = design(rows, keys)
+    designed = design(rows, keys).persist(StorageLevel.MEMORY_AND_DISK)
     params = fit(designed, keys)
     pred = predict(designed.where(~F.col("is_train")), params, keys)
     return pred.select("symbol", "cutoff", "ds", "y", "yhat")

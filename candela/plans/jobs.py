@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -450,7 +451,9 @@ def cv_metrics(spark, data_dir):
 # --- ensemble members --------------------------------------------------------
 
 def _prepared(spark, data_dir):
-    return ensemble.prepare(features.select_features(ohlcv(spark, data_dir)))
+    """The standardised ensemble inputs, persisted: every member fits and scores them."""
+    return ensemble.prepare(features.select_features(ohlcv(spark, data_dir))).persist(
+        StorageLevel.MEMORY_AND_DISK)
 
 
 def fit_linear(spark, data_dir):
@@ -487,9 +490,7 @@ def train_ensemble(spark, data_dir, store: str | None = None):
     The shared feature table is persisted once for all members, and the fitted
     parameters with their scalers are stored per symbol and model in ``store``.
     """
-    from pyspark import StorageLevel
-
-    prepared = _prepared(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    prepared = _prepared(spark, data_dir)
     fitted = ensemble.fit_members(prepared, folder=store_folder(spark, "ensemble", store))
     preds = ensemble.member_predictions(prepared, fitted=fitted)
     return finish(ensemble.train_report(prepared, preds, ensemble.MEMBERS))
@@ -509,8 +510,9 @@ def custom_members(spark, data_dir):
 # --- sequence forecaster -----------------------------------------------------
 
 def _windows(spark, data_dir):
-    scaled = features.minmax_scale(ohlcv(spark, data_dir))
-    return scaled, features.target_sequences(scaled)
+    """Scaled closes and their 60-value windows, persisted for fitting and scoring."""
+    scaled = features.minmax_scale(ohlcv(spark, data_dir)).persist(StorageLevel.MEMORY_AND_DISK)
+    return scaled, features.target_sequences(scaled).persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def fit_sequence_model(spark, data_dir, store: str | None = None):
@@ -574,10 +576,8 @@ def model_store(spark, data_dir, store: str | None = None):
     held-out predictions; a new session then reloads the model table, scores
     the held-out rows from the raw feed again and lines both up.
     """
-    from pyspark import StorageLevel
-
     folder = store_folder(spark, "model-store", store)
-    prepared = _prepared(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    prepared = _prepared(spark, data_dir)
     fitted = ensemble.fit_members(prepared, folder=folder)
     saved = ensemble.member_predictions(prepared, fitted=fitted).where(F.col("is_test"))
     saved.select("symbol", "model", "date", F.col("prediction").alias("prediction_saved")).write.mode(
