@@ -46,3 +46,24 @@ def duck_connection(data_dir: str):
         path = os.path.join(data_dir, f"{name}.parquet")
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
     return con
+
+
+BAR_SCHEMA = ("symbol string, date date, open double, high double, low double, close double, "
+              "volume bigint")
+
+
+def make_bars(spark, closes: dict[str, list[float]], start: str = "2024-01-01", volume: int = 1000):
+    """Bars with the given closes per symbol on consecutive calendar days.
+
+    Open, high and low are set around the close so ratios and true ranges are
+    defined; they are test inputs, not market data.
+    """
+    import datetime as dt
+
+    first = dt.date.fromisoformat(start)
+    rows = []
+    for symbol, series in closes.items():
+        for k, c in enumerate(series):
+            rows.append((symbol, first + dt.timedelta(days=k), float(c), float(c) * 1.01,
+                         float(c) * 0.99, float(c), volume + k))
+    return spark.createDataFrame(rows, BAR_SCHEMA)
