@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from candela.functions.scalars import macd_action, rsi_zone, sector_band
 from candela.operators import indicators as ind
+from candela.operators.joins import join_dimension
 from candela.operators.windows import ROW, series_window, whole, with_row_number
 
 TRAILING_SPANS = (2, 7, 20, 30, 60)
@@ -107,7 +108,7 @@ def sector_performance(bars: DataFrame, sectors: DataFrame, sample: int | None =
     members = sectors if sample is None else first_n_per_group(sectors, "sector", sample)
     last = latest_rows(with_trailing_returns(bars, (span,)))
     contrib = last.where(F.col("_n") > span).select("symbol", F.col(f"pct_{span}").alias("_pct"))
-    joined = members.select("sector", "symbol").join(contrib, "symbol")
+    joined = join_dimension(contrib, members.select("sector", "symbol"), "symbol")
     out = joined.groupBy("sector").agg(
         F.avg("_pct").alias("performance"),
         F.count("_pct").cast("int").alias("members_used"),

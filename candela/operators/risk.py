@@ -16,6 +16,7 @@ from pyspark.sql import Window
 
 from candela.functions.scalars import risk_class
 from candela.operators.indicators import returns
+from candela.operators.joins import join_dimension
 from candela.operators.windows import ROW, running, with_row_number
 
 TRADING_DAYS = 252
@@ -105,11 +106,11 @@ def market_beta(bars: DataFrame, index_quotes: DataFrame, index_symbol: str) ->
     Pairs are the dates where both returns exist; beta = sample covariance over
     the sample variance of the index returns, NULL with fewer than 2 pairs or zero
     index variance. The index series has one row per calendar date, so it is
-    broadcast to the bars instead of shuffling them again.
+    broadcast to the bars (after a size check) instead of shuffling them again.
     """
     r = _returns(bars).select("symbol", "date", "_r")
     ir = index_returns(index_quotes, index_symbol).where(F.col("_ir").isNotNull())
-    joined = r.join(F.broadcast(ir), "date", "left")
+    joined = join_dimension(r, ir, "date", "left")
     both = F.col("_r").isNotNull() & F.col("_ir").isNotNull()
     x, y = F.when(both, F.col("_r")), F.when(both, F.col("_ir"))
     n = F.count(F.when(both, F.lit(1)))

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from candela.functions.scalars import normalize_symbol
+from candela.operators.joins import join_dimension
 
 RECENT_DAYS = 7
 DOMESTIC, INTERNATIONAL = "domestic", "international"
@@ -83,15 +84,17 @@ def suggest_symbols(invalid: DataFrame, watchlist: DataFrame, limit: int = 5) ->
     A ticker matches when it starts with the query's first character or contains
     the whole query. Both tests are equi-joins: on the first character, and on
     the set of a ticker's substrings (tickers are a few characters long), so no
-    lookup is ever paired with every ticker.
+    lookup is ever paired with every ticker. The watchlist side is broadcast
+    after a size check, so lookups sharing a first letter are never gathered
+    into one task.
     """
     queries = invalid.where(~F.col("valid") & F.col("symbol").isNotNull()).select("lookup_id", "symbol")
     tickers = watchlist.where(F.col("market") == DOMESTIC).select(
         F.col("symbol").alias("suggestion"), "position")
-    by_first = queries.withColumn("_k", F.substring("symbol", 1, 1)).join(
-        tickers.withColumn("_k", F.substring("suggestion", 1, 1)), "_k")
-    by_part = queries.withColumn("_k", F.col("symbol")).join(
-        tickers.withColumn("_k", F.explode(F.array_distinct(_substrings("suggestion")))), "_k")
+    by_first = join_dimension(queries.withColumn("_k", F.substring("symbol", 1, 1)),
+                              tickers.withColumn("_k", F.substring("suggestion", 1, 1)), "_k")
+    by_part = join_dimension(queries.withColumn("_k", F.col("symbol")),
+                             tickers.withColumn("_k", F.explode(F.array_distinct(_substrings("suggestion")))), "_k")
     matches = by_first.unionByName(by_part).select("lookup_id", "suggestion", "position").distinct()
     rank = F.row_number().over(Window.partitionBy("lookup_id").orderBy("position", "suggestion"))
     return (matches.withColumn("rank", rank).where(F.col("rank") <= limit)
@@ -107,7 +110,7 @@ def market_info(symbols: DataFrame, domestic_bars: DataFrame, markets: DataFrame
     recent = recent_symbols(domestic_bars, as_of).withColumn("_dom", F.lit(True))
     tagged = symbols.join(recent, "symbol", "left").select(
         "symbol", F.when(F.col("_dom"), F.lit(DOMESTIC)).otherwise(F.lit(INTERNATIONAL)).alias("market"))
-    return tagged.join(F.broadcast(markets), "market", "left").select(
+    return join_dimension(tagged, markets, "market", "left").select(
         "symbol", "market", "currency", "timezone", "trading_hours")
 
 
