@@ -11,15 +11,16 @@ from pyspark.sql import functions as F
 def export_csv(enriched: DataFrame, path: str, export_date: dt.date) -> DataFrame:
     """Write each symbol's rows as CSV with a header under ``export_date=/symbol=``.
 
-    Partitions are overwritten dynamically, so rewriting an export date replaces
-    only that date's folders. Returns one row per symbol written, counted from
-    the files read back: rows, first_date and last_date.
+    The export date's folder is written as a whole, so rewriting an export date
+    replaces everything it held (symbols no longer exported disappear) and
+    other export dates are left alone. Rows are shuffled by symbol so each
+    symbol's folder is written by one task. Returns one row per symbol written,
+    counted from the files read back: rows, first_date and last_date.
     """
-    out = enriched.withColumn("export_date", F.lit(export_date).cast("date"))
-    (out.repartition("symbol").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .option("header", "true").partitionBy("export_date", "symbol").csv(path))
-    back = (enriched.sparkSession.read.option("header", "true").csv(path)
-            .where(F.col("export_date") == F.lit(export_date).cast("date")))
+    target = f"{path.rstrip('/')}/export_date={export_date.isoformat()}"
+    (enriched.repartition("symbol").write.mode("overwrite")
+     .option("header", "true").partitionBy("symbol").csv(target))
+    back = (enriched.sparkSession.read.option("header", "true").option("basePath", path).csv(target))
     return back.groupBy("export_date", "symbol").agg(
         F.count("*").alias("rows"), F.min(F.col("date").cast("date")).alias("first_date"),
         F.max(F.col("date").cast("date")).alias("last_date"))
