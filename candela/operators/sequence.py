@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from candela.operators import blend, lstsq
 from candela.operators.features import TEST_FRACTION
+from candela.operators.forecast import FORECAST_STEPS, recursive_forecast
 from candela.operators.windows import ROW, series_window, whole
 
 PENALTIES = (1e-6, 1e-4, 1e-3, 1e-2, 1e-1, 1.0)
@@ -70,3 +71,21 @@ def evaluate_sequence_model(windows: DataFrame, params: DataFrame, scaler: DataF
                          (F.col("prediction") * span + F.col("lo")).alias("prediction"),
                          (F.col("y") * span + F.col("lo")).alias("actual"))
     return priced.groupBy("symbol", "split").agg(*blend.metric_columns(F.col("prediction"), F.col("actual")))
+
+
+def _fitted_step(window, size: int):
+    """One step of the fitted autoregression: intercept + window . coef (oldest value first)."""
+    return F.col("intercept") + F.aggregate(F.zip_with(window, F.col("coef"), lambda a, b: a * b),
+                                            F.lit(0.0), lambda s, v: s + v)
+
+
+def sequence_forecast(scaled: DataFrame, params: DataFrame, steps: int = FORECAST_STEPS) -> DataFrame:
+    """Recursive multi-step forecast with each symbol's fitted sequence model.
+
+    Starts from the symbol's last 60 scaled closes; every step predicts with the
+    symbol's coefficients, slides the window and appends the prediction, and
+    prices are unscaled with the training-range scaler. Symbols without a
+    fitted model or with fewer than 60 bars give no rows.
+    """
+    coefs = params.where(F.col("status") == "ok").select("symbol", "intercept", "coef")
+    return recursive_forecast(scaled.join(coefs, "symbol"), steps, step_model=_fitted_step)

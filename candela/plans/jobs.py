@@ -537,6 +537,12 @@ def evaluate_sequence_model(spark, data_dir):
     return finish(out.select("symbol", "split", "rows", "mse", "mae", "rmse", "r2", "accuracy"))
 
 
+def sequence_forecast(spark, data_dir, steps: int = 7):
+    """Seven-step recursive forecast of each symbol's close with its fitted sequence model."""
+    scaled, windows = _windows(spark, data_dir)
+    return finish(sequence.sequence_forecast(scaled, sequence.fit_sequence_model(windows), steps))
+
+
 # --- trend and seasonality forecaster ----------------------------------------
 
 def _regressors(spark, data_dir):
@@ -564,6 +570,11 @@ def rolling_origin_cv(spark, data_dir):
     return finish(seasonal.rolling_origin_cv(_regressors(spark, data_dir)))
 
 
+def seasonal_cv_metrics(spark, data_dir):
+    """Cross-validated error of the trend-and-seasonality model's own rolling-origin forecasts."""
+    return finish(forecast.cv_metrics(seasonal.rolling_origin_cv(_regressors(spark, data_dir))))
+
+
 def trend_analysis(spark, data_dir):
     """Changepoints, mean slope change and seasonal coefficients per symbol."""
     return finish(seasonal.trend_analysis(_regressors(spark, data_dir)))

@@ -118,3 +118,15 @@ def test_future_dates_include_weekends(spark):
 def test_forecast_regressors_drop_warm_up(spark):
     bars = make_bars(spark, {"A": [10.0 + (k % 5) for k in range(40)]})
     assert forecast_regressors(bars).count() == 40 - 20
+
+
+def test_sequence_forecast_continues_a_linear_series(spark):
+    from candela.operators import features, sequence
+
+    bars = make_bars(spark, {"L": [100.0 + 0.5 * k for k in range(300)]})
+    scaled = features.minmax_scale(bars)
+    params = sequence.fit_sequence_model(features.target_sequences(scaled), penalties=(1e-9,))
+    out = sequence.sequence_forecast(scaled, params, steps=5).orderBy("step").collect()
+    assert [r["step"] for r in out] == [1, 2, 3, 4, 5]
+    for r in out:
+        assert r["price"] == pytest.approx(100.0 + 0.5 * (299 + r["step"]), abs=0.05)
