@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from candela.operators import indicators as ind
 from candela.operators import blend, ensemble, features, forecast, reports, risk, seasonal, sequence, universe
 from candela.plans.common import AS_OF, domestic_bars, finish, global_bars, ohlcv
-from candela.sources.feeds import read_table
+from candela.sources.feeds import read_table, table_path
 from candela.sources import cache, export
 from candela.sources.landing import fill_gap_bars, land_into_table
 from candela.sources.store import save_table, store_folder
@@ -49,6 +49,22 @@ def land_global_bars(spark: SparkSession, data_dir: str, table_dir: str | None =
     return spark.read.parquet(snapshot)
 
 
+def incremental_landing(spark: SparkSession, data_dir: str, table_dir: str | None = None,
+                        checkpoint: str | None = None) -> DataFrame:
+    """Domestic bars landed by the streaming job: every feed file not yet landed, then stop.
+
+    With the same ``table_dir`` and ``checkpoint`` a later run lands only files
+    that arrived since; the result is the bars table's newest snapshot.
+    """
+    from candela.streaming.landing import catch_up
+
+    folder = store_folder(spark, "streamed-bars", table_dir)
+    progress = checkpoint or f"{folder}/_progress"
+    snapshot = catch_up(spark, table_path(data_dir, "domestic_quotes*"),
+                        folder, progress, "domestic", base_path=data_dir)
+    return spark.read.parquet(snapshot)
+
+
 def fill_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Domestic bars keeping incomplete fetches, gaps filled forward then backward."""
     return fill_gap_bars(read_table(spark, data_dir, "domestic_quotes"))

@@ -1,0 +1 @@
+"""Structured Streaming jobs: incremental landing of newly arrived feed files."""
