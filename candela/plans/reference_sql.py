@@ -62,6 +62,44 @@ SERIES_CTE = """b AS (
 )"""
 
 
+# The fixed stand-in ensemble members on every bar from row 2: the previous close
+# and the previous bar's 5- and 20-bar means, with the held-out flag
+# (latest ceil(0.2 n) bars), their held-out metrics and their weights.
+MEMBERS_CTE = """mp AS (
+  SELECT symbol, date, close AS actual, (n - rn + 1 <= ceil(0.2 * n)) AS is_test, model, prediction
+  FROM (
+    SELECT symbol, date, close, rn, n,
+           lag(close) OVER w AS m_last, lag(ma5) OVER w AS m_ma5, lag(ma20) OVER w AS m_ma20
+    FROM (
+      SELECT *,
+             CASE WHEN rn >= 5 THEN avg(close) OVER (PARTITION BY symbol ORDER BY date
+                  ROWS BETWEEN 4 PRECEDING AND CURRENT ROW) END AS ma5,
+             CASE WHEN rn >= 20 THEN avg(close) OVER (PARTITION BY symbol ORDER BY date
+                  ROWS BETWEEN 19 PRECEDING AND CURRENT ROW) END AS ma20
+      FROM b
+    ) s
+    WINDOW w AS (PARTITION BY symbol ORDER BY date)
+  ) p
+  UNPIVOT (prediction FOR model IN (m_last AS 'last', m_ma5 AS 'ma5', m_ma20 AS 'ma20'))
+  WHERE rn >= 2
+),
+rm AS (
+  SELECT symbol, model, count(*) AS rows,
+         avg((prediction - actual) * (prediction - actual)) AS mse,
+         avg(abs(prediction - actual)) AS mae,
+         sqrt(avg((prediction - actual) * (prediction - actual))) AS rmse,
+         CASE WHEN var_pop(actual) <> 0
+              THEN 1.0 - avg((prediction - actual) * (prediction - actual)) / var_pop(actual) END AS r2
+  FROM mp WHERE is_test GROUP BY symbol, model
+),
+ew AS (
+  SELECT symbol, model, r2,
+         greatest(coalesce(r2, 0.01), 0.01) / sum(greatest(coalesce(r2, 0.01), 0.01)) OVER (PARTITION BY symbol)
+           AS weight
+  FROM rm WHERE rows > 0
+)"""
+
+
 def round_expr(col: str, places: int = 6) -> str:
     """The SQL form of the report rounding: half up on doubles, huge values untouched."""
     scale = f"1e{places}"
@@ -79,7 +117,7 @@ def reference_sql(name: str) -> str:
     head = (
         "WITH RECURSIVE bars AS (\n" + _read("landed_bars") + "\n),\n"
         "gbars AS (\n" + _read("global_bars") + "\n),\n"
-        + SERIES_CTE + ",\n" + _ema_recursion() + "\n"
+        + SERIES_CTE + ",\n" + MEMBERS_CTE + ",\n" + _ema_recursion() + "\n"
     )
     select = "*"
     if round_cols:

@@ -37,8 +37,9 @@ def frames_match(got: pd.DataFrame, want: pd.DataFrame, tol: float = 1e-9) -> li
     cols = list(got.columns)
     g = got.astype(object).map(_norm) if hasattr(got, "map") else got
     w = want.astype(object).map(_norm) if hasattr(want, "map") else want
-    g = g.assign(_k=_row_keys(g[cols[:2]])).sort_values("_k").reset_index(drop=True)
-    w = w.assign(_k=_row_keys(w[cols[:2]])).sort_values("_k").reset_index(drop=True)
+    exact = [c for c in cols if not any(isinstance(v, float) for v in w[c].tolist() + g[c].tolist())] or cols
+    g = g.assign(_k=_row_keys(g[exact])).sort_values("_k").reset_index(drop=True)
+    w = w.assign(_k=_row_keys(w[exact])).sort_values("_k").reset_index(drop=True)
     for i in range(min(len(g), len(w))):
         for c in cols:
             a, b = g.at[i, c], w.at[i, c]
