@@ -100,6 +100,39 @@ ew AS (
 )"""
 
 
+# The 32-column feature table, composed from the statements of the queries
+# that define each column, joined on (symbol, date); complete rows only.
+FEATURE_PARTS = [
+    ("sma", ["ma_5", "ma_10", "ma_20", "ma_50"]),
+    ("ema", ["ema_12", "ema_26"]),
+    ("macd", ["macd"]),
+    ("rsi", ["rsi"]),
+    ("bollinger", ["bb_upper", "bb_lower"]),
+    ("price_vs_ma", ["price_vs_ma20", "price_vs_ma50"]),
+    ("rate_of_change", ["roc_10", "roc_20"]),
+    ("atr", ["atr"]),
+    ("volume_ratio", ["volume_ratio AS volume_trend"]),
+    ("trend_strength", ["trend_strength"]),
+    ("rolling_volatility", ["volatility"]),
+    ("calendar_features", ["day_of_week", "month", "end_of_month"]),
+    ("lag_features", ["close_lag_1", "close_lag_2", "close_lag_3", "close_lag_5",
+                      "volume_lag_1", "volume_lag_2", "volume_lag_3", "volume_lag_5"]),
+    ("next_return", ["price_change_next AS target"]),
+]
+
+
+def _features_cte() -> str:
+    cols = ["b.symbol", "b.date", "b.close", "b.volume"]
+    joins = []
+    for i, (name, wanted) in enumerate(FEATURE_PARTS):
+        cols += [f"q{i}.{c}" for c in wanted]
+        joins.append(f"JOIN (\n{_read(name)}\n) q{i} ON q{i}.symbol = b.symbol AND q{i}.date = b.date")
+    names = [c.split(" AS ")[-1].split(".")[-1] for c in cols]
+    complete = " AND ".join(f"{n} IS NOT NULL" for n in names[2:])
+    return ("pf AS (\n  SELECT * FROM (\n  SELECT " + ", ".join(cols) + "\n  FROM b\n  "
+            + "\n  ".join(joins) + f"\n  ) joined WHERE {complete}\n)")
+
+
 def round_expr(col: str, places: int = 6) -> str:
     """The SQL form of the report rounding: half up on doubles, huge values untouched."""
     scale = f"1e{places}"
@@ -117,7 +150,8 @@ def reference_sql(name: str) -> str:
     head = (
         "WITH RECURSIVE bars AS (\n" + _read("landed_bars") + "\n),\n"
         "gbars AS (\n" + _read("global_bars") + "\n),\n"
-        + SERIES_CTE + ",\n" + MEMBERS_CTE + ",\n" + _ema_recursion() + "\n"
+        + SERIES_CTE + ",\n" + MEMBERS_CTE + ",\n" + _ema_recursion() + ",\n"
+        + _features_cte() + "\n"
     )
     select = "*"
     if round_cols:
