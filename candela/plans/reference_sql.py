@@ -121,6 +121,59 @@ FEATURE_PARTS = [
 ]
 
 
+# Indicator bundles, composed from the statements of their columns' own queries.
+BASIC_PARTS = [
+    ("sma", ["ma_5", "ma_10", "ma_20", "ma_50"]),
+    ("ema", ["ema_12", "ema_26"]),
+    ("macd", ["macd", "macd_signal"]),
+    ("rsi", ["rsi"]),
+    ("bollinger", ["bb_middle", "bb_upper", "bb_lower"]),
+    ("returns", ["price_change"]),
+    ("next_return", ["price_change_next"]),
+    ("rolling_volatility", ["volatility"]),
+]
+FULL_PARTS = [
+    ("price_ratios", ["high_low_ratio", "close_open_ratio"]),
+    ("sma", ["ma_5", "ma_10", "ma_20", "ma_50", "ma_100", "ma_200"]),
+    ("ema", ["ema_5", "ema_10", "ema_12", "ema_20", "ema_26", "ema_50", "ema_100", "ema_200"]),
+    ("macd", ["macd", "macd_signal"]),
+    ("rsi", ["rsi"]),
+    ("bollinger", ["bb_middle", "bb_upper", "bb_lower"]),
+    ("returns", ["price_change"]),
+    ("next_return", ["price_change_next"]),
+    ("rolling_volatility", ["volatility", "volatility AS volatility_20"]),
+    ("rate_of_change", ["roc_10", "roc_20"]),
+    ("atr", ["atr"]),
+    ("obv", ["obv"]),
+    ("volume_ratio", ["volume_ma", "volume_ratio", "volume_ma AS volume_sma", "volume_ratio AS volume_trend"]),
+    ("support_resistance", ["support", "resistance"]),
+    ("price_vs_ma", ["price_vs_ma20", "price_vs_ma50"]),
+    ("trend_regime", ["regime"]),
+    ("trend_strength", ["trend_strength"]),
+    ("relative_strength", ["relative_strength"]),
+    ("market_cap_proxy", ["market_cap_estimate"]),
+    ("calendar_features", ["day_of_week", "month", "end_of_month"]),
+]
+BUNDLES = {"basic_indicators": BASIC_PARTS, "full_indicators": FULL_PARTS}
+_NOT_ROUNDED = {"symbol", "date", "volume", "obv", "regime", "day_of_week", "month", "end_of_month"}
+
+
+def _compose(parts, base: list[str]) -> tuple[str, list[str]]:
+    """SELECT joining each part's statement to ``b`` on (symbol, date); returns it and its column names."""
+    cols = [f"b.{c}" for c in base]
+    joins = []
+    for i, (name, wanted) in enumerate(parts):
+        cols += [f"q{i}.{c}" for c in wanted]
+        joins.append(f"JOIN (\n{_read(name)}\n) q{i} ON q{i}.symbol = b.symbol AND q{i}.date = b.date")
+    names = [c.split(" AS ")[-1].split(".")[-1] for c in cols]
+    return "SELECT " + ", ".join(cols) + "\nFROM b\n" + "\n".join(joins), names
+
+
+def _bundle(name: str) -> str:
+    body, names = _compose(BUNDLES[name], ["symbol", "date", "open", "high", "low", "close", "volume"])
+    return "-- round: " + ", ".join(n for n in names if n not in _NOT_ROUNDED) + "\n" + body
+
+
 def _features_cte() -> str:
     cols = ["b.symbol", "b.date", "b.close", "b.volume"]
     joins = []
@@ -142,11 +195,12 @@ def round_expr(col: str, places: int = 6) -> str:
 @lru_cache(maxsize=None)
 def reference_sql(name: str) -> str:
     """The complete DuckDB statement for the job ``name``."""
-    body = _read(name)
+    body = _bundle(name) if name in BUNDLES else _read(name)
     round_cols: list[str] = []
     for line in body.splitlines():
         if line.startswith("-- round:"):
             round_cols = [c.strip() for c in line.split(":", 1)[1].split(",") if c.strip()]
+            break
     head = (
         "WITH RECURSIVE bars AS (\n" + _read("landed_bars") + "\n),\n"
         "gbars AS (\n" + _read("global_bars") + "\n),\n"
@@ -162,4 +216,5 @@ def reference_sql(name: str) -> str:
 def available() -> list[str]:
     """Names of the jobs that have reference SQL."""
     skip = {"landed_bars", "global_bars"}
-    return sorted(f[:-4] for f in os.listdir(SQL_DIR) if f.endswith(".sql") and f[:-4] not in skip)
+    files = {f[:-4] for f in os.listdir(SQL_DIR) if f.endswith(".sql") and f[:-4] not in skip}
+    return sorted(files | set(BUNDLES))
