@@ -154,7 +154,27 @@ FULL_PARTS = [
     ("market_cap_proxy", ["market_cap_estimate"]),
     ("calendar_features", ["day_of_week", "month", "end_of_month"]),
 ]
+ENSEMBLE_PARTS = [
+    ("sma", ["ma_5", "ma_10", "ma_20", "ma_50"]),
+    ("rsi", ["rsi"]),
+    ("macd", ["macd"]),
+    ("returns", ["price_change"]),
+    ("rolling_volatility", ["volatility"]),
+]
 BUNDLES = {"basic_indicators": BASIC_PARTS, "full_indicators": FULL_PARTS}
+
+
+def _select_features() -> str:
+    """The twelve ensemble features and the next bar's close, complete rows only."""
+    body, names = _compose(ENSEMBLE_PARTS, ["symbol", "date", "open", "high", "low", "volume"])
+    body = body.replace("SELECT ", "SELECT lead(b.close) OVER (PARTITION BY b.symbol ORDER BY b.date) AS target, ", 1)
+    cols = names + ["target"]
+    complete = " AND ".join(f"{c} IS NOT NULL" for c in cols[2:])
+    rounded = [c for c in cols if c not in _NOT_ROUNDED]
+    return (f"-- round: {', '.join(rounded)}\nSELECT {', '.join(cols)} FROM (\n{body}\n) t WHERE {complete}")
+
+
+GENERATED = {"select_features": _select_features}
 _NOT_ROUNDED = {"symbol", "date", "volume", "obv", "regime", "day_of_week", "month", "end_of_month"}
 
 
@@ -195,7 +215,12 @@ def round_expr(col: str, places: int = 6) -> str:
 @lru_cache(maxsize=None)
 def reference_sql(name: str) -> str:
     """The complete DuckDB statement for the job ``name``."""
-    body = _bundle(name) if name in BUNDLES else _read(name)
+    if name in BUNDLES:
+        body = _bundle(name)
+    elif name in GENERATED:
+        body = GENERATED[name]()
+    else:
+        body = _read(name)
     round_cols: list[str] = []
     for line in body.splitlines():
         if line.startswith("-- round:"):
@@ -217,4 +242,4 @@ def available() -> list[str]:
     """Names of the jobs that have reference SQL."""
     skip = {"landed_bars", "global_bars"}
     files = {f[:-4] for f in os.listdir(SQL_DIR) if f.endswith(".sql") and f[:-4] not in skip}
-    return sorted(files | set(BUNDLES))
+    return sorted(files | set(BUNDLES) | set(GENERATED))
