@@ -102,16 +102,12 @@ def land_domestic_bars(raw: DataFrame) -> DataFrame:
 
 
 def _exchange_date(col: str) -> Column:
-    """The exchange-local calendar date a daily bar's timestamp stands for.
+    """The exchange-local calendar date of a bar's UTC timestamp.
 
-    Daily bars are stamped at local midnight, written in UTC. Some feeds apply
-    daylight saving on slightly wrong dates, so the stamp can land an hour before
-    or after local midnight; taking the nearest local midnight (local time plus
-    12 hours, truncated to a date) keeps each bar on its own day instead of
-    colliding with the previous one.
+    Daily bars are stamped at local midnight written in UTC; the date is the
+    calendar date of that instant in the exchange's time zone.
     """
-    local = F.from_utc_timestamp(F.col(col), GLOBAL_FEED_TIMEZONE)
-    return F.to_date(local + F.expr("INTERVAL 12 HOURS")).alias("date")
+    return F.to_date(F.from_utc_timestamp(F.col(col), GLOBAL_FEED_TIMEZONE)).alias("date")
 
 
 def parse_global(raw: DataFrame) -> DataFrame:
@@ -126,6 +122,7 @@ def parse_global(raw: DataFrame) -> DataFrame:
         F.col("stock_splits"),
         F.col("fetched_at"),
         F.col("fetch_id"),
+        F.unix_micros(F.col("date")).alias("_stamp"),
     )
     reason = _reject_reason({c: F.col(c) for c in ("symbol",) + PRICE_COLUMNS + ("volume",)})
     return parsed.withColumn("reject_reason", reason)
@@ -144,16 +141,23 @@ def _global_rank() -> list[Column]:
     return [F.col("fetched_at"), F.col("fetch_id")]
 
 
+def _global_landing_rank() -> list[Column]:
+    """Latest fetch, then larger fetch id; two bars of one fetch that fall on the
+    same local date (a stamp with the wrong daylight-saving offset) resolve to
+    the one stamped earlier, which is that date's own bar."""
+    return _global_rank() + [-F.col("_stamp")]
+
+
 def land_global_bars(raw: DataFrame) -> DataFrame:
     """Clean international daily bars: the latest complete fetch per (symbol, date).
 
     Only ``1d`` bars are landed; the date is the exchange-local calendar date.
     Rows with a NULL or NaN price or a NULL volume are dropped; zero volume stays.
-    Ties on ``fetched_at`` go to the larger ``fetch_id``.
+    Ties on ``fetched_at`` go to the larger ``fetch_id``, then to the earlier stamp.
     """
     payload = ["open", "high", "low", "close", "volume", "dividends", "stock_splits",
                "fetched_at", "fetch_id"]
-    return _latest_fetch_wins(parse_global(raw), payload, _global_rank(),
+    return _latest_fetch_wins(parse_global(raw), payload, _global_landing_rank(),
                               F.col("reject_reason").isNull()).select(*GLOBAL_BAR_COLUMNS)
 
 
