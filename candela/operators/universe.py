@@ -37,19 +37,23 @@ def recent_symbols(bars: DataFrame, as_of, days: int = RECENT_DAYS) -> DataFrame
     return bars.where(F.col("date").between(F.lit(start), F.lit(end))).select("symbol").distinct()
 
 
-def period_filter(bars: DataFrame, period: str, as_of) -> DataFrame:
-    """Bars inside a named look-back period ending at ``as_of``.
+def period_bounds(period: str, as_of) -> tuple[dt.date, dt.date]:
+    """First and last date of a named look-back period ending at ``as_of``.
 
-    '1y', '2y' and '5y' keep ``as_of - 365/730/1825 days <= date <= as_of``;
-    'max' keeps dates from 2015-01-01. Any other code raises ``ValueError``.
+    '1y', '2y' and '5y' start 365, 730 and 1,825 days before ``as_of``; 'max'
+    starts on 2015-01-01. Any other code raises ``ValueError``.
     """
     end = _as_date(as_of)
     if period == "max":
-        start = MAX_PERIOD_START
-    elif period in PERIOD_DAYS:
-        start = end - dt.timedelta(days=PERIOD_DAYS[period])
-    else:
-        raise ValueError(f"unknown period {period!r}; use one of {sorted(PERIOD_DAYS) + ['max']}")
+        return MAX_PERIOD_START, end
+    if period in PERIOD_DAYS:
+        return end - dt.timedelta(days=PERIOD_DAYS[period]), end
+    raise ValueError(f"unknown period {period!r}; use one of {sorted(PERIOD_DAYS) + ['max']}")
+
+
+def period_filter(bars: DataFrame, period: str, as_of) -> DataFrame:
+    """Bars inside a named look-back period ending at ``as_of`` (see ``period_bounds``)."""
+    start, end = period_bounds(period, as_of)
     return bars.where(F.col("date").between(F.lit(start), F.lit(end)))
 
 

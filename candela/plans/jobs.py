@@ -19,7 +19,8 @@ from candela.operators import blend, ensemble, features, forecast, reports, risk
 from candela.plans.common import AS_OF, domestic_bars, finish, global_bars, ohlcv
 from candela.sources.feeds import read_table, table_path
 from candela.sources import cache, export
-from candela.sources.landing import fill_gap_bars, land_into_table
+from candela.sources.landing import fetched_between, fill_gap_bars, land_into_table
+from candela.sources.landing import land_domestic_bars as land_domestic
 from candela.sources.store import save_table, store_folder
 
 KEY = ["symbol", "date"]
@@ -71,8 +72,15 @@ def fill_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def period_filter(spark: SparkSession, data_dir: str, period: str = "2y", as_of=AS_OF) -> DataFrame:
-    """Domestic bars inside a named look-back period ending at ``as_of``."""
-    return universe.period_filter(ohlcv(spark, data_dir), period, as_of)
+    """Domestic bars inside a named look-back period ending at ``as_of``.
+
+    Only raw fetches of the period are read and landed: the period's bounds are
+    pushed into the scan of the feed.
+    """
+    start, end = universe.period_bounds(period, as_of)
+    raw = fetched_between(read_table(spark, data_dir, "domestic_quotes"), start, end)
+    bars = land_domestic(raw).select("symbol", "date", "open", "high", "low", "close", "volume")
+    return universe.period_filter(bars, period, as_of)
 
 
 def route_feeds(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:

@@ -14,6 +14,8 @@ makes ``upsert_bars`` safe to rerun after a failure.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window
@@ -32,13 +34,31 @@ GLOBAL_FEED_TIMEZONE = "America/New_York"
 def _parsed_domestic_columns() -> dict[str, Column]:
     cols = {
         "symbol": normalize_symbol("symbol"),
-        "date": F.to_date("time"),
+        "date": utc_date("time"),
         **{c: parse_decimal(c) for c in PRICE_COLUMNS},
         "volume": parse_whole("volume"),
     }
     return cols
 
 
+def utc_date(col: str) -> Column:
+    """The UTC calendar date of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(F.col(col)) / 86_400_000_000).cast("int"))
+
+
+def fetched_between(raw: DataFrame, start, end, col: str = "time") -> DataFrame:
+    """Raw fetch rows whose bar falls on a UTC date from ``start`` to ``end``.
+
+    The bounds are instants, so the comparison reaches the Parquet scan as a
+    pushed filter and skips row groups outside the period. Landing picks a
+    winner per (symbol, date) independently of other dates, so filtering the
+    raw rows first lands exactly the bars of the period.
+    """
+    lo = dt.datetime(start.year, start.month, start.day, tzinfo=dt.timezone.utc)
+    hi = dt.datetime(end.year, end.month, end.day, tzinfo=dt.timezone.utc) + dt.timedelta(days=1)
+    return raw.where((F.col(col) >= F.lit(lo)) & (F.col(col) < F.lit(hi)))
+
+
 def _reject_reason(cols: dict[str, Column]) -> Column:
     reason = F.when(cols["symbol"].isNull(), F.lit("blank_symbol"))
     for c in PRICE_COLUMNS + ("volume",):

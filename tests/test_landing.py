@@ -127,3 +127,24 @@ def test_fill_gaps_forward_then_backward(spark):
     rows = landing.fill_gap_bars(raw).orderBy("date").collect()
     assert [r["open"] for r in rows] == [2.0, 2.0, 3.0, 3.0]
     assert [r["volume"] for r in rows] == [5, 5, 7, 7]
+
+
+def test_utc_date_ignores_the_session_time_zone(spark):
+    raw = _domestic(spark, [_row(1, "AAA", "10", day=dt.datetime(2025, 3, 3, 0, 0))])
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        dates = [r["date"] for r in landing.land_domestic_bars(raw).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+    assert dates == [dt.date(2025, 3, 3)]
+
+
+def test_period_prefilter_lands_the_same_bars(spark):
+    days = [T0 + dt.timedelta(days=k) for k in range(-3, 4)]
+    raw = _domestic(spark, [_row(k, "AAA", str(10 + k), day=d) for k, d in enumerate(days)])
+    start, end = dt.date(2025, 3, 2), dt.date(2025, 3, 4)
+    window = landing.land_domestic_bars(landing.fetched_between(raw, start, end)).collect()
+    full = [r for r in landing.land_domestic_bars(raw).collect() if start <= r["date"] <= end]
+    assert sorted(map(tuple, window)) == sorted(map(tuple, full))
+    assert len(window) == 3
