@@ -41,9 +41,10 @@ def _parsed_domestic_columns() -> dict[str, Column]:
     return cols
 
 
-def utc_date(col: str) -> Column:
+def utc_date(col) -> Column:
     """The UTC calendar date of a timestamp, whatever the session time zone."""
-    return F.date_from_unix_date(F.floor(F.unix_micros(F.col(col)) / 86_400_000_000).cast("int"))
+    ts = F.col(col) if isinstance(col, str) else col
+    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / 86_400_000_000).cast("int"))
 
 
 def fetched_between(raw: DataFrame, start, end, col: str = "time") -> DataFrame:
@@ -127,7 +128,7 @@ def _exchange_date(col: str) -> Column:
     Daily bars are stamped at local midnight written in UTC; the date is the
     calendar date of that instant in the exchange's time zone.
     """
-    return F.to_date(F.from_utc_timestamp(F.col(col), GLOBAL_FEED_TIMEZONE)).alias("date")
+    return utc_date(F.from_utc_timestamp(F.col(col), GLOBAL_FEED_TIMEZONE)).alias("date")
 
 
 def parse_global(raw: DataFrame) -> DataFrame:

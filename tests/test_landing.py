@@ -148,3 +148,16 @@ def test_period_prefilter_lands_the_same_bars(spark):
     full = [r for r in landing.land_domestic_bars(raw).collect() if start <= r["date"] <= end]
     assert sorted(map(tuple, window)) == sorted(map(tuple, full))
     assert len(window) == 3
+
+
+def test_exchange_date_ignores_the_session_time_zone(spark):
+    stamp = dt.datetime(2025, 7, 7, 4, 0)
+    row = (1, "GL", stamp, 10.0, 11.0, 9.0, 10.5, 100, 0.0, 0.0, "1d", LATE)
+    raw = spark.createDataFrame([row], GLOBAL_QUOTES)
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+        dates = [r["date"] for r in landing.land_global_bars(raw).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+    assert dates == [dt.date(2025, 7, 7)]
