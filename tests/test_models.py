@@ -130,3 +130,34 @@ def test_sequence_forecast_continues_a_linear_series(spark):
     assert [r["step"] for r in out] == [1, 2, 3, 4, 5]
     for r in out:
         assert r["price"] == pytest.approx(100.0 + 0.5 * (299 + r["step"]), abs=0.05)
+
+
+class _FailsOnLevel:
+    """A per-symbol member that cannot fit series above a price level (made up for the test)."""
+
+    def fit(self, xs, ys):
+        if float(np.mean(ys)) > 500.0:
+            raise ValueError("cannot fit")
+        self.mean = float(np.mean(ys))
+        return self
+
+    def predict(self, xs):
+        return np.full(len(xs), self.mean)
+
+
+def test_failing_custom_member_is_isolated(spark):
+    from candela.operators import ensemble, features
+
+    rng = np.random.default_rng(4)
+    low = list(50 + np.cumsum(rng.normal(0, 0.5, 140)))
+    high = list(900 + np.cumsum(rng.normal(0, 0.5, 140)))
+    short = list(30 + np.cumsum(rng.normal(0, 0.5, 60)))
+    bars = make_bars(spark, {"LOW": low, "HIGH": high, "SHORT": short})
+    prepared = ensemble.prepare(features.select_features(bars))
+    preds = ensemble.member_predictions(prepared, members=("linear",), custom={"odd": _FailsOnLevel()})
+    report = {(r["symbol"], r["model"]): r for r in
+              ensemble.train_report(prepared, preds, ("linear", "odd")).collect()}
+    assert report[("LOW", "odd")]["status"] == "ok"
+    assert report[("HIGH", "odd")]["status"] == "failed" and report[("HIGH", "odd")]["mse"] is None
+    assert report[("HIGH", "linear")]["status"] == "ok"
+    assert report[("SHORT", "linear")]["status"] == "too_short"
