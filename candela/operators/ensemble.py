@@ -27,7 +27,7 @@ from pyspark.sql import types as T
 
 from candela.operators import blend, lstsq
 from candela.session import ship_package
-from candela.operators.features import ENSEMBLE_FEATURES, MIN_TRAIN_ROWS, with_split
+from candela.operators.features import ENSEMBLE_FEATURES, with_split
 
 KERNEL_FEATURES = 300
 KERNEL_PENALTY = 1.0
