@@ -119,3 +119,23 @@ def test_prediction_features_are_complete_rows(spark):
     out = ind.prediction_features(make_bars(spark, {"A": xs})).collect()
     assert len(out) == 120 - 50
     assert all(all(v is not None and not (isinstance(v, float) and math.isnan(v)) for v in r) for r in out)
+
+
+def test_market_beta_recovers_planted_beta(spark):
+    import datetime as dt
+
+    rng = np.random.default_rng(11)
+    index_returns = rng.normal(0, 0.01, 150)
+    index_close = list(1000.0 * np.cumprod(1 + np.concatenate([[0.0], index_returns])))
+    stock_close = list(50.0 * np.cumprod(1 + np.concatenate([[0.0], 1.5 * index_returns])))
+    flat_close = [20.0] * 151
+    bars = make_bars(spark, {"S": stock_close, "F": flat_close})
+    start = dt.date(2024, 1, 1)
+    index = spark.createDataFrame(
+        [("IDX", start + dt.timedelta(days=k), float(c), 1) for k, c in enumerate(index_close)]
+        + [("OTHER", start + dt.timedelta(days=k), 1.0 + k, 1) for k in range(151)],
+        "index_symbol string, date date, close double, volume bigint")
+    out = {r["symbol"]: r for r in risk.market_beta(bars, index, "IDX").collect()}
+    assert out["S"]["beta"] == pytest.approx(1.5, rel=1e-9)
+    assert out["S"]["pairs"] == 150
+    assert out["F"]["beta"] == pytest.approx(0.0, abs=1e-15)
