@@ -33,11 +33,10 @@ def land_domestic_bars(spark: SparkSession, data_dir: str, table_dir: str | None
 
     The raw feed is landed into the bars table at ``table_dir`` (a fresh folder
     under the checkpoint folder by default): rejected rows are quarantined with
-    their reason and the bars upserted as a new snapshot, which is returned.
+    their reason and the bars upserted year by year; the table is returned.
     """
     folder = store_folder(spark, "domestic-bars", table_dir)
-    snapshot = land_into_table(spark, read_table(spark, data_dir, "domestic_quotes"), folder, "domestic")
-    return spark.read.parquet(snapshot)
+    return land_into_table(spark, read_table(spark, data_dir, "domestic_quotes"), folder, "domestic")
 
 
 def land_global_bars(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
@@ -46,8 +45,7 @@ def land_global_bars(spark: SparkSession, data_dir: str, table_dir: str | None =
     Landed into the bars table at ``table_dir`` like ``land_domestic_bars``.
     """
     folder = store_folder(spark, "global-bars", table_dir)
-    snapshot = land_into_table(spark, read_table(spark, data_dir, "global_quotes"), folder, "global")
-    return spark.read.parquet(snapshot)
+    return land_into_table(spark, read_table(spark, data_dir, "global_quotes"), folder, "global")
 
 
 def incremental_landing(spark: SparkSession, data_dir: str, table_dir: str | None = None,
@@ -55,15 +53,14 @@ def incremental_landing(spark: SparkSession, data_dir: str, table_dir: str | Non
     """Domestic bars landed by the streaming job: every feed file not yet landed, then stop.
 
     With the same ``table_dir`` and ``checkpoint`` a later run lands only files
-    that arrived since; the result is the bars table's newest snapshot.
+    that arrived since; the result is the bars table.
     """
     from candela.streaming.landing import catch_up
 
     folder = store_folder(spark, "streamed-bars", table_dir)
     progress = checkpoint or f"{folder}/_progress"
-    snapshot = catch_up(spark, table_path(data_dir, "domestic_quotes*"),
-                        folder, progress, "domestic", base_path=data_dir)
-    return spark.read.parquet(snapshot)
+    return catch_up(spark, table_path(data_dir, "domestic_quotes*"), folder, progress, "domestic",
+                    base_path=data_dir)
 
 
 def fill_gaps(spark: SparkSession, data_dir: str) -> DataFrame:

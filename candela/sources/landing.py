@@ -215,21 +215,33 @@ def upsert_bars(spark: SparkSession, incoming: DataFrame, table_dir: str,
                 rank: list[Column] | None = None) -> str:
     """Upsert landed bars into a bars table keyed by (symbol, date).
 
-    The table is a folder of numbered snapshots. Each upsert reads the newest
-    complete snapshot, merges, and writes the next one; a snapshot counts only
-    once its ``_SUCCESS`` marker exists, so a job that dies mid-write leaves the
-    previous snapshot in force and a rerun produces the same result. Returns the
-    path of the snapshot written.
+    The table is a folder of numbered versions, each holding Parquet folders per
+    calendar year (``version=N/year=YYYY``); a year's newest complete version is
+    its current content (see ``read_bars_table``). An upsert rewrites only the
+    years its incoming bars fall in: it merges them with those years' current
+    bars and writes them as the next version. A version counts only once its
+    ``_SUCCESS`` marker exists, so a job that dies mid-write leaves the previous
+    state in force and a rerun produces the same table. Returns the path of the
+    version written.
     """
+    from pyspark import StorageLevel
+
     rank = rank or _domestic_rank()
-    latest = latest_snapshot_path(spark, table_dir)
-    if latest is None:
-        merged = incoming
-    else:
-        merged = merge_bars(spark.read.parquet(latest), incoming, rank)
-    target = _version_path(table_dir, next_version(spark, table_dir))
-    (merged.repartition("symbol").sortWithinPartitions("symbol", "date")
-     .write.mode("overwrite").parquet(target))
+    incoming = incoming.withColumn("year", F.year("date")).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        years = sorted(r[0] for r in incoming.select("year").distinct().collect())
+        existing = year_paths(spark, table_dir)
+        touched = [existing[y] for y in years if y in existing]
+        if touched:
+            current = spark.read.parquet(*touched).withColumn("year", F.year("date"))
+            merged = merge_bars(current, incoming, rank)
+        else:
+            merged = incoming
+        target = _version_path(table_dir, next_version(spark, table_dir))
+        (merged.repartition("year", "symbol").sortWithinPartitions("symbol", "date")
+         .write.mode("overwrite").partitionBy("year").parquet(target))
+    finally:
+        incoming.unpersist()
     return target
 
 
@@ -249,34 +261,63 @@ FEEDS = {
 }
 
 
-def land_into_table(spark: SparkSession, raw: DataFrame, table_dir: str, feed: str = "domestic") -> str:
-    """Land raw fetches of one feed into the bars table at ``table_dir``.
+def land_into_table(spark: SparkSession, raw: DataFrame, table_dir: str, feed: str = "domestic") -> DataFrame:
+    """Land raw fetches of one feed into the bars table at ``table_dir``; return the table.
 
     Rejected rows go to ``table_dir/quarantine/version=N`` with their reason,
-    then the landed bars are upserted as snapshot ``version=N``. Both writes
-    replace whatever a failed earlier attempt left at that version, and a
-    snapshot only counts once complete, so rerunning after a stop neither
-    duplicates nor loses bars. Returns the snapshot path.
+    then the landed bars are upserted as version ``N`` (see ``upsert_bars``).
+    Both writes replace whatever a failed earlier attempt left at that version,
+    and a version only counts once complete, so rerunning after a stop neither
+    duplicates nor loses bars.
     """
     land, quarantine, rank = FEEDS[feed]
     version = next_version(spark, table_dir)
     (quarantine(raw).write.mode("overwrite")
      .parquet(_version_path(f"{table_dir.rstrip('/')}/quarantine", version)))
-    return upsert_bars(spark, land(raw), table_dir, rank())
+    landed = land(raw)
+    upsert_bars(spark, landed, table_dir, rank())
+    table = read_bars_table(spark, table_dir)
+    return table if table is not None else spark.createDataFrame([], landed.schema)
 
 
-def latest_snapshot_path(spark: SparkSession, table_dir: str) -> str | None:
-    """Path of the newest complete snapshot under ``table_dir``, or None."""
+def _complete_versions(spark: SparkSession, table_dir: str) -> list:
+    """Hadoop paths of the complete versions under ``table_dir``, oldest first."""
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     path = jvm.org.apache.hadoop.fs.Path(table_dir)
     fs = path.getFileSystem(conf)
     if not fs.exists(path):
-        return None
+        return []
     versions = []
     for status in fs.listStatus(path):
         name = status.getPath().getName()
-        if name.startswith("version=") and fs.exists(
-                jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            versions.append(status.getPath().toString())
-    return max(versions) if versions else None
+        if name.startswith("version=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            versions.append(status.getPath())
+    return sorted(versions, key=lambda p: p.getName())
+
+
+def latest_snapshot_path(spark: SparkSession, table_dir: str) -> str | None:
+    """Path of the newest complete version under ``table_dir``, or None."""
+    versions = _complete_versions(spark, table_dir)
+    return versions[-1].toString() if versions else None
+
+
+def year_paths(spark: SparkSession, table_dir: str) -> dict[int, str]:
+    """The current folder of every year of a bars table: its newest complete version."""
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    current: dict[int, str] = {}
+    for version in _complete_versions(spark, table_dir):
+        fs = version.getFileSystem(conf)
+        for status in fs.listStatus(version):
+            name = status.getPath().getName()
+            if status.isDirectory() and name.startswith("year="):
+                current[int(name.split("=", 1)[1])] = status.getPath().toString()
+    return current
+
+
+def read_bars_table(spark: SparkSession, table_dir: str) -> DataFrame | None:
+    """The bars table at ``table_dir``: every year's current folder, or None if empty."""
+    paths = year_paths(spark, table_dir)
+    if not paths:
+        return None
+    return spark.read.parquet(*[paths[y] for y in sorted(paths)])

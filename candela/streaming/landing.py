@@ -17,9 +17,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from candela.sources.feeds import SCHEMAS
-from candela.sources.landing import land_into_table, latest_snapshot_path
+from candela.sources.landing import land_domestic_bars, land_global_bars, land_into_table, read_bars_table
 
 FEED_TABLES = {"domestic": "domestic_quotes", "global": "global_quotes"}
+FEED_LANDERS = {"domestic": land_domestic_bars, "global": land_global_bars}
 
 
 def feed_stream(spark: SparkSession, files: str, feed: str = "domestic", base_path: str | None = None,
@@ -52,8 +53,12 @@ def start_landing(spark: SparkSession, files: str, table_dir: str, checkpoint: s
 
 
 def catch_up(spark: SparkSession, files: str, table_dir: str, checkpoint: str, feed: str = "domestic",
-             base_path: str | None = None) -> str | None:
-    """Land every fetch file not landed yet, wait for it, and return the newest snapshot path."""
+             base_path: str | None = None) -> DataFrame:
+    """Land every fetch file not landed yet, wait for it, and return the bars table."""
     query = start_landing(spark, files, table_dir, checkpoint, feed, base_path, available_now=True)
     query.awaitTermination()
-    return latest_snapshot_path(spark, table_dir)
+    table = read_bars_table(spark, table_dir)
+    if table is None:
+        table = spark.createDataFrame([], feed_stream(spark, files, feed, base_path).schema).transform(
+            FEED_LANDERS[feed])
+    return table

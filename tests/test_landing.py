@@ -84,7 +84,7 @@ def test_global_feed_dates_and_filters(spark):
 
 
 def _table(spark, path):
-    return sorted(tuple(r) for r in spark.read.parquet(landing.latest_snapshot_path(spark, path)).collect())
+    return sorted(tuple(r) for r in landing.read_bars_table(spark, path).collect())
 
 
 def test_upsert_is_idempotent_and_survives_a_stop(spark):
@@ -116,6 +116,22 @@ def test_upsert_is_idempotent_and_survives_a_stop(spark):
     assert sorted(os.listdir(quarantine))[:2] == ["version=00000000", "version=00000001"]
 
 
+def test_upsert_rewrites_only_touched_years(spark):
+    base = tempfile.mkdtemp(prefix="years-test-")
+    old_year = dt.datetime(2023, 6, 1)
+    first = _domestic(spark, [_row(1, "AAA", "10", day=old_year), _row(2, "AAA", "20")])
+    later = _domestic(spark, [_row(3, "AAA", "21", fetched_at=LATER)])
+    landing.land_into_table(spark, first, base)
+    landing.land_into_table(spark, later, base)
+    paths = landing.year_paths(spark, base)
+    assert paths[2023].endswith("version=00000000/year=2023")
+    assert paths[2025].endswith("version=00000001/year=2025")
+    written = [n for n in os.listdir(os.path.join(base, "version=00000001")) if n.startswith("year=")]
+    assert written == ["year=2025"]
+    closes = {r["date"].year: r["close"] for r in landing.read_bars_table(spark, base).collect()}
+    assert closes == {2023: 10.0, 2025: 21.0}
+
+
 def test_fill_gaps_forward_then_backward(spark):
     d = [T0 + dt.timedelta(days=k) for k in range(4)]
     raw = _domestic(spark, [

@@ -28,15 +28,15 @@ def test_catch_up_lands_each_file_once(spark):
     first = _fetches(spark, [(1, "AAA", 0, "10"), (2, "BBB", 0, "20"), (3, "AAA", 1, "bad")])
     second = _fetches(spark, [(4, "AAA", 1, "11"), (5, "AAA", 0, "10.5"), (6, "CCC", 2, "30")])
     first.write.parquet(os.path.join(inbox, "fetch-1"))
-    snap1 = catch_up(spark, os.path.join(inbox, "*"), table, progress, base_path=inbox)
-    assert spark.read.parquet(snap1).count() == 2
+    assert catch_up(spark, os.path.join(inbox, "*"), table, progress, base_path=inbox).count() == 2
+    version = landing.latest_snapshot_path(spark, table)
 
-    again = catch_up(spark, os.path.join(inbox, "*"), table, progress, base_path=inbox)
-    assert again == snap1
+    catch_up(spark, os.path.join(inbox, "*"), table, progress, base_path=inbox)
+    assert landing.latest_snapshot_path(spark, table) == version
 
     second.write.parquet(os.path.join(inbox, "fetch-2"))
-    snap2 = catch_up(spark, os.path.join(inbox, "*"), table, progress, base_path=inbox)
-    streamed = sorted(tuple(r) for r in spark.read.parquet(snap2).collect())
+    table_now = catch_up(spark, os.path.join(inbox, "*"), table, progress, base_path=inbox)
+    streamed = sorted(tuple(r) for r in table_now.collect())
     batch = sorted(tuple(r) for r in landing.land_domestic_bars(first.unionByName(second)).collect())
     assert streamed == batch
     closes = {(r[0], r[1].day): r[5] for r in streamed}
