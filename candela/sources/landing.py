@@ -268,14 +268,20 @@ def land_into_table(spark: SparkSession, raw: DataFrame, table_dir: str, feed: s
     then the landed bars are upserted as version ``N`` (see ``upsert_bars``).
     Both writes replace whatever a failed earlier attempt left at that version,
     and a version only counts once complete, so rerunning after a stop neither
-    duplicates nor loses bars.
+    duplicates nor loses bars. The raw batch is read once and kept for both.
     """
+    from pyspark import StorageLevel
+
     land, quarantine, rank = FEEDS[feed]
     version = next_version(spark, table_dir)
-    (quarantine(raw).write.mode("overwrite")
-     .parquet(_version_path(f"{table_dir.rstrip('/')}/quarantine", version)))
-    landed = land(raw)
-    upsert_bars(spark, landed, table_dir, rank())
+    batch = spread(raw).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        (quarantine(batch).write.mode("overwrite")
+         .parquet(_version_path(f"{table_dir.rstrip('/')}/quarantine", version)))
+        landed = land(batch)
+        upsert_bars(spark, landed, table_dir, rank())
+    finally:
+        batch.unpersist()
     table = read_bars_table(spark, table_dir)
     return table if table is not None else spark.createDataFrame([], landed.schema)
 
