@@ -161,3 +161,22 @@ def test_failing_custom_member_is_isolated(spark):
     assert report[("HIGH", "odd")]["status"] == "failed" and report[("HIGH", "odd")]["mse"] is None
     assert report[("HIGH", "linear")]["status"] == "ok"
     assert report[("SHORT", "linear")]["status"] == "too_short"
+
+
+def test_validation_windows_do_not_move_the_fit(spark):
+    from candela.operators import features, sequence
+
+    rng = np.random.default_rng(8)
+    closes = list(40 + np.cumsum(rng.normal(0, 0.4, 200)))
+    windows = features.target_sequences(features.minmax_scale(make_bars(spark, {"Q": closes})))
+    flagged = sequence.with_validation(windows)
+    disturbed = flagged.withColumn("y", F.when(F.col("_part") == "validation", F.col("y") + 5.0)
+                                   .otherwise(F.col("y"))).drop("_part", "_rn", "_nw")
+    fit_a = sequence.fit_sequence_model(windows, penalties=(1e-3,)).collect()[0]
+    fit_b = sequence.fit_sequence_model(disturbed, penalties=(1e-3,)).collect()[0]
+    assert fit_a["coef"] == pytest.approx(fit_b["coef"], abs=1e-12)
+    assert fit_a["intercept"] == pytest.approx(fit_b["intercept"], abs=1e-12)
+    assert fit_b["val_mse"] > fit_a["val_mse"]
+    errors = sequence.sequence_errors(windows, sequence.fit_sequence_model(windows)).collect()[0]
+    assert errors["windows"] == 200 - 60
+    assert errors["val_mse"] is not None and errors["train_mse"] is not None
