@@ -180,3 +180,15 @@ def test_validation_windows_do_not_move_the_fit(spark):
     errors = sequence.sequence_errors(windows, sequence.fit_sequence_model(windows)).collect()[0]
     assert errors["windows"] == 200 - 60
     assert errors["val_mse"] is not None and errors["train_mse"] is not None
+
+
+def test_pooled_forest_never_trains_on_held_out_dates(spark):
+    from candela.operators import ensemble, features
+
+    rng = np.random.default_rng(12)
+    bars = make_bars(spark, {"A": list(30 + np.cumsum(rng.normal(0, 0.3, 160))),
+                             "B": list(60 + np.cumsum(rng.normal(0, 0.3, 120)))})
+    prepared = ensemble.prepare(features.select_features(bars))
+    first_test = prepared.where(F.col("is_test") & F.col("enough")).agg(F.min("date")).first()[0]
+    last_train = ensemble.forest_training_rows(prepared).agg(F.max("date")).first()[0]
+    assert last_train < first_test
