@@ -139,3 +139,23 @@ def test_market_beta_recovers_planted_beta(spark):
     assert out["S"]["beta"] == pytest.approx(1.5, rel=1e-9)
     assert out["S"]["pairs"] == 150
     assert out["F"]["beta"] == pytest.approx(0.0, abs=1e-15)
+
+
+def test_appending_bars_leaves_earlier_indicators_unchanged(spark):
+    rng = np.random.default_rng(21)
+    xs = list(70 + np.cumsum(rng.normal(0, 0.8, 260)))
+    short = {r["date"]: r for r in ind.full_indicators(make_bars(spark, {"A": xs[:220]})).collect()}
+    longer = {r["date"]: r for r in ind.full_indicators(make_bars(spark, {"A": xs})).collect()}
+    last = max(short)
+    for day, row in short.items():
+        for col in row.asDict():
+            if col == "market_cap_estimate" or (col == "price_change_next" and day == last):
+                continue
+            want, got = row[col], longer[day][col]
+            if want is None:
+                assert got is None, (day, col)
+            elif isinstance(want, float):
+                assert got == pytest.approx(want, rel=1e-12, abs=1e-12), (day, col)
+            else:
+                assert got == want, (day, col)
+    assert longer[last]["price_change_next"] is not None and short[last]["price_change_next"] is None
