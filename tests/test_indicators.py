@@ -159,3 +159,23 @@ def test_appending_bars_leaves_earlier_indicators_unchanged(spark):
             else:
                 assert got == want, (day, col)
     assert longer[last]["price_change_next"] is not None and short[last]["price_change_next"] is None
+
+
+def test_indicators_ignore_row_order_and_partitioning(spark):
+    from pyspark.sql import functions as F
+
+    rng = np.random.default_rng(5)
+    bars = make_bars(spark, {"A": list(40 + np.cumsum(rng.normal(0, 0.5, 230))),
+                             "B": list(90 + np.cumsum(rng.normal(0, 0.5, 180)))})
+    shuffled = bars.orderBy(F.rand(seed=3)).repartition(7)
+    key = ["symbol", "date"]
+    a = {tuple(r[k] for k in key): r for r in ind.full_indicators(bars).collect()}
+    b = {tuple(r[k] for k in key): r for r in ind.full_indicators(shuffled).collect()}
+    assert a.keys() == b.keys()
+    for k, row in a.items():
+        for col, want in row.asDict().items():
+            got = b[k][col]
+            if isinstance(want, float):
+                assert got == pytest.approx(want, rel=1e-12, abs=1e-12), (k, col)
+            else:
+                assert got == want, (k, col)
