@@ -179,3 +179,23 @@ def test_indicators_ignore_row_order_and_partitioning(spark):
                 assert got == pytest.approx(want, rel=1e-12, abs=1e-12), (k, col)
             else:
                 assert got == want, (k, col)
+
+
+def test_sector_performance_hand_case(spark):
+    from candela.operators import reports
+
+    up = [100.0 + k for k in range(30)]          # last 20 bars: 110 -> 129
+    down = [200.0 - k for k in range(30)]        # 190 -> 171
+    short = [50.0] * 20                          # only 20 bars: skipped
+    bars = make_bars(spark, {"UP": up, "DOWN": down, "SHORT": short, "FOURTH": up})
+    # Made-up sector lists: FOURTH is the fourth member of TECH, so it is not sampled.
+    sectors = spark.createDataFrame(
+        [("TECH", "UP", 1), ("TECH", "SHORT", 2), ("TECH", "DOWN", 3), ("TECH", "FOURTH", 4),
+         ("BANK", "DOWN", 1), ("EMPTY", "SHORT", 1), ("EMPTY", "NOBARS", 2)],
+        "sector string, symbol string, position int")
+    out = {r["sector"]: r for r in reports.sector_performance(bars, sectors).collect()}
+    tech = (100 * (129 / 110 - 1) + 100 * (171 / 190 - 1)) / 2
+    assert set(out) == {"TECH", "BANK"}
+    assert out["TECH"]["performance"] == pytest.approx(tech)
+    assert out["TECH"]["members_used"] == 2
+    assert out["BANK"]["performance"] == pytest.approx(100 * (171 / 190 - 1))
