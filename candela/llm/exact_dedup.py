@@ -24,8 +24,12 @@ from pyspark.sql import types as T
 from candela.llm.tables import stored
 from candela.session import scratch_path
 
-_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State on disk; without preallocated files, as a small state is spread over many stores.
+_STATE = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 # The kept row's text is copied once for so many rows that are compared with it.
 _ROWS_PER_COPY = 1000
 
@@ -61,14 +65,19 @@ def remember(spark: SparkSession, path: str, schema: T.StructType, checkpoint: s
     rows = _rows(reader.parquet(pattern), id_col, text_col, digest)
     groups = rows.groupBy("digest").agg(F.max(F.struct("doc_id", "locator")).alias("keep"),
                                         F.count(F.lit(1)).alias("rows"))
-    before = spark.conf.get(_PROVIDER)
-    spark.conf.set(_PROVIDER, _ROCKSDB)
+    before = {name: spark.conf.get(name, None) for name in _STATE}
+    for name, value in _STATE.items():
+        spark.conf.set(name, value)
     try:
         query = (groups.writeStream.format("noop").outputMode("update").option("checkpointLocation", checkpoint)
                  .trigger(availableNow=True).start())
         query.awaitTermination()
     finally:
-        spark.conf.set(_PROVIDER, before)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
     state = spark.read.format("statestore").load(checkpoint)
     keep, count = (f.name for f in state.schema["value"].dataType.fields)
     return state.select(F.col("key.digest").alias("digest"), F.col("value")[keep].alias("keep"),
@@ -92,16 +101,19 @@ def exact_dedup(spark: SparkSession, path: str, schema: T.StructType, checkpoint
     found = rows.join(state.withColumnRenamed("rows", "group_size"), "digest")
     is_kept = F.col("locator") == F.col("keep.locator")
 
-    single = found.where("group_size = 1").select("doc_id", "keep", "locator", "group_size", "digest",
-                                                  F.lit(True).alias("same"))
-    # Compared on the whole text: the kept text is copied for large groups, so that no task gets a group whole.
+    # Texts travel once, to meet the state; those that share a digest are then compared whole.
+    shared = F.col("group_size") > 1
+    found = stored(found.select("doc_id", "keep", "locator", "group_size", "digest",
+                                F.when(shared, F.col("text")).alias("text")), "found")
+    # The kept text is copied for large groups, so that no task gets a group whole.
     copies = F.ceil(F.col("group_size") / _ROWS_PER_COPY).cast("int")
-    hits = found.where("group_size > 1").withColumn("copy", F.pmod(F.xxhash64("locator"), copies).cast("int"))
-    kept = (found.where(F.col("group_size") > 1).where(is_kept)
-            .select("digest", F.col("text").alias("kept_text"), F.explode(F.sequence(F.lit(0), copies - 1)).alias("copy")))
-    compared = hits.join(kept, ["digest", "copy"]).select("doc_id", "keep", "locator", "group_size", "digest",
-                                                          (F.col("text") == F.col("kept_text")).alias("same"))
-    checked = stored(single.unionByName(compared), "compared")
+    kept = found.where(shared & is_kept).select(
+        "digest", F.col("text").alias("kept_text"), F.explode(F.sequence(F.lit(0), copies - 1)).alias("copy"))
+    compared = found.where(shared).withColumn("copy", F.pmod(F.xxhash64("locator"), copies).cast("int")).join(
+        kept, ["digest", "copy"])
+    plain = ["doc_id", "keep", "locator", "group_size", "digest"]
+    checked = stored(found.where(~shared).select(*plain, F.lit(True).alias("same")).unionByName(
+        compared.select(*plain, (F.col("text") == F.col("kept_text")).alias("same"))), "compared")
     result = checked.select("doc_id", F.col("keep.doc_id").alias("keep_id"), "group_size", is_kept.alias("kept"),
                             F.col("digest").alias("text_digest"), "same")
     if checked.where("not same").isEmpty():

@@ -12,6 +12,7 @@ leave the task that read the text, only their count and checksum.
 from __future__ import annotations
 
 import os
+import sys
 import zlib
 from collections import defaultdict
 from collections.abc import Iterator
@@ -44,22 +45,22 @@ def cut_pieces(docs: DataFrame, tokenizer: str, capacity: int = SEQUENCE_TOKENS,
                id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Tokenise each text, end it with ``end_id`` and cut it into pieces of at most ``capacity`` tokens.
 
-    Returns doc_id, start, length, ids_crc32 (of the ids as little-endian unsigned
-    32-bit numbers) and doc_tokens. A null text counts as empty: one piece that
+    Returns doc_id, start, length, ids_crc32 (of the ids as unsigned 32-bit
+    numbers, little-endian on common machines) and doc_tokens. A null text counts as empty: one piece that
     holds ``end_id`` alone. Rows that repeat an id are documents of their own.
     """
     ship_package(docs.sparkSession)
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tokens = _tokenizer(tokenizer)
+        tokens, end = _tokenizer(tokenizer), end_id.to_bytes(4, sys.byteorder)
         for batch in batches:
             for at in range(0, len(batch), _CHUNK):
                 part, rows = batch.iloc[at:at + _CHUNK], []
                 for doc, ids in zip(part["doc_id"], tokens.encode(list(part["text"]))):
-                    raw = np.array([*ids, end_id], "<u4")
-                    for start in range(0, len(raw), capacity):
-                        piece = raw[start:start + capacity]
-                        rows.append((doc, start, len(piece), zlib.crc32(piece.tobytes()), len(raw)))
+                    raw = ids + end
+                    for start in range(0, len(raw), 4 * capacity):
+                        piece = raw[start:start + 4 * capacity]
+                        rows.append((doc, start // 4, len(piece) // 4, zlib.crc32(piece), len(raw) // 4))
                 yield pd.DataFrame(rows, columns=["doc_id", "start", "length", "ids_crc32", "doc_tokens"]).astype(
                     {"doc_id": "Int64"} if pd.api.types.is_numeric_dtype(batch["doc_id"]) else {})
 

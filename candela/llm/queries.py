@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candela.llm import exact_dedup as exact
-from candela.llm import mixing, packing
+from candela.llm import line_dedup, mixing, packing, quality
 from candela.llm.tables import read_table, schema_of, table_path
 
 
@@ -26,3 +26,25 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of every tokenised document lies in training sequences of 4096 tokens."""
     return packing.pack(read_table(spark, data_dir, "documents"), packing.tokenizer_file())
+
+
+def grades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ratings of documents, worst first: 0 toxic, 1 poor, 2 good; null where a needed label is missing."""
+    return read_table(spark, data_dir, "labels").select(
+        "doc_id", F.when(F.col("toxic") == 1, 0).when(F.col("quality") == 0, 1)
+        .when((F.col("quality") == 1) & (F.col("toxic") == 0), 2).alias("grade"))
+
+
+def document_grades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's expected grade and its chance to be good, and whether that chance selects it."""
+    docs = read_table(spark, data_dir, "documents")
+    graded = quality.grade_documents(docs, quality.train_grader(docs, grades(spark, data_dir)))
+    good = F.get("grade_chances", F.lit(1))
+    return graded.select("doc_id", "expected_grade", good.alias("good_chance"),
+                         F.coalesce(good >= 0.5, F.lit(True)).alias("selected"))
+
+
+def repeated_line_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the lines of three-line windows that occur earlier in the corpus."""
+    return line_dedup.dedup_lines(read_table(spark, data_dir, "documents")).select(
+        "doc_id", "n_lines", "n_removed_lines", "text")

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 
 from tokenizers import Tokenizer
 
@@ -20,50 +21,44 @@ _SEPARATOR = "|"
 class WordTokenizer:
     """Ids of texts under the tokenizer file ``path``, by words; remembers at most ``max_words`` of them."""
 
-    def __init__(self, path: str, max_words: int = 1_000_000):
+    def __init__(self, path: str, max_words: int = 1_500_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
         self.max_words = max_words
-        self.words: dict[str, tuple[int, ...]] = {}
+        self.known: dict[str, bytes] = {}
         self.separator = self._ids([_SEPARATOR])[0]
 
-    def _ids(self, words: list[str]) -> list[tuple[int, ...]]:
-        return [tuple(e.ids) for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+    def _ids(self, texts: list[str]) -> list[list[int]]:
+        return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def _learn(self, words: set[str]) -> None:
-        """Tokenise new words: a long run of them in one call, told apart by a separator none contains."""
+        """Tokenise new words: many of them in one call, told apart by a separator none contains."""
+        known = self.known
         plain = [w for w in words if _SEPARATOR not in w]
-        odd = [w for w in words if _SEPARATOR in w]
-        self.words.update(zip(odd, self._ids(odd)))
-        mark = self.separator[0] if len(self.separator) == 1 else None
+        alone = [w for w in words if _SEPARATOR in w]
         for at in range(0, len(plain), 200):
             part = plain[at:at + 200]
             ids = self._ids([f" {_SEPARATOR} ".join(part)])[0]
-            cuts = [k for k, i in enumerate(ids) if i == mark]
+            cuts = [k for k, i in enumerate(ids) if [i] == self.separator]
             if len(cuts) == len(part) - 1:
-                self.words.update((w, ids[a + 1:b]) for w, a, b in zip(part, [-1, *cuts], [*cuts, len(ids)]))
+                raw = array("I", ids).tobytes()
+                known.update((w, raw[4 * a + 4:4 * b]) for w, a, b in zip(part, [-1, *cuts], [*cuts, len(ids)]))
             else:
-                self.words.update(zip(part, self._ids(part)))
+                alone += part
+        known.update((w, array("I", ids).tobytes()) for w, ids in zip(alone, self._ids(alone)))
 
-    def encode(self, texts: list[str]) -> list[list[int]]:
-        """The ids of each text, without special tokens."""
-        if len(self.words) > self.max_words:
-            self.words.clear()
-        known, split = self.words, [t.split() for t in texts]
-        new = {w for words in split for w in words if w not in known}
-        parts = {w: _parts(w) for w in new}
-        self._learn({p for ps in parts.values() for p in ps if p not in known})
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """The ids of each text, without special tokens, as unsigned 32-bit numbers in machine order."""
+        if len(self.known) > self.max_words:
+            self.known.clear()
+        known, split = self.known, [t.split() for t in texts]
+        new = set().union(*split).difference(known)
+        parts = {w: p for w in new if (p := _parts(w)) != (w,)}
+        self._learn(new.difference(parts).union(*parts.values()).difference(known))
         for w, ps in parts.items():
-            if w not in known:
-                known[w] = tuple(i for p in ps for i in known[p])
-        out = []
-        for words in split:
-            ids: list[int] = []
-            for w in words:
-                ids += known[w]
-            out.append(ids)
-        return out
+            known[w] = b"".join([known[p] for p in ps])
+        return [b"".join(map(known.__getitem__, words)) for words in split]
 
 
 def _parts(word: str) -> tuple[str, ...]:
