@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candela.llm import exact_dedup as exact
-from candela.llm import line_dedup, mixing, packing, quality
+from candela.llm import line_dedup, mixing, packing, passage_dedup, quality, suffix_dedup, vector_dedup
 from candela.llm.tables import read_table, schema_of, table_path
 
 
@@ -48,3 +48,20 @@ def repeated_line_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the lines of three-line windows that occur earlier in the corpus."""
     return line_dedup.dedup_lines(read_table(spark, data_dir, "documents")).select(
         "doc_id", "n_lines", "n_removed_lines", "text")
+
+
+def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of embeddings of one label that point almost the same way, and the one of each group that stays."""
+    return vector_dedup.dedup_vectors(read_table(spark, data_dir, "embeddings"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document lie in 20-word passages seen earlier, and a digest of the words that stay."""
+    found = passage_dedup.dedup_passages(read_table(spark, data_dir, "documents"))
+    return found.select("doc_id", "n_words", "n_removed", exact.sha256(F.col("text")).alias("kept_sha256"))
+
+
+def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many bytes of each document lie in 400-byte strings found elsewhere, and a digest of the bytes that stay."""
+    found = suffix_dedup.dedup_substrings(read_table(spark, data_dir, "documents"))
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
