@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candela.llm import exact_dedup as exact
-from candela.llm import line_dedup, mixing, packing, passage_dedup, quality, suffix_dedup, vector_dedup
+from candela.llm import extraction, line_dedup, mixing, packing, passage_dedup, quality, suffix_dedup, vector_dedup
 from candela.llm.tables import read_table, schema_of, table_path
 
 
@@ -65,3 +65,9 @@ def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many bytes of each document lie in 400-byte strings found elsewhere, and a digest of the bytes that stay."""
     found = suffix_dedup.dedup_substrings(read_table(spark, data_dir, "documents"))
     return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of every web page as plain text, and its length in characters."""
+    pages = extraction.extract_text(read_table(spark, data_dir, "pages"), extraction.train_extractor(spark))
+    return pages.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))
