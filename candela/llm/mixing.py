@@ -165,13 +165,14 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: fl
     return placed.where("room is null").select(*columns).unionByName(partial.select(*columns))
 
 
-def mixed_documents(docs: DataFrame, **options) -> DataFrame:
+def mixed_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", seed: int = 17, **options) -> DataFrame:
     """The mix itself: the rows of ``docs``, repeated and left out as :func:`mix_sources` decides.
 
-    Rows come out by shard, shuffled within each. Ids must be unique.
+    Rows come out by shard, shuffled within each. Rows equal in id and text are taken alike.
     """
-    id_col, seed = options.get("id_col", "doc_id"), options.get("seed", 17)
-    mix = mix_sources(docs, **options).select(F.col("doc_id").alias(id_col), F.posexplode("shards").alias("_repeat", "_shard"))
-    order = F.xxhash64(F.lit(seed + 2), id_col, "_repeat")
-    return (docs.join(mix, id_col).withColumn("_order", order).repartitionByRange("_shard", "_order")
-            .sortWithinPartitions("_shard", "_order").select(*docs.columns))
+    keyed = docs.withColumn("_row", F.xxhash64(id_col, text_col))
+    mix = mix_sources(keyed, id_col="_row", text_col=text_col, seed=seed, **options).dropDuplicates(["doc_id"]).select(
+        F.col("doc_id").alias("_row"), F.posexplode("shards").alias("_repeat", "_shard"))
+    order = F.xxhash64(F.lit(seed + 2), "_row", "_repeat")
+    return (keyed.join(mix, "_row").withColumn("_order", order).repartitionByRange("_shard", "_order")
+            .sortWithinPartitions("_shard", "_order").select(*[keyed[c] for c in docs.columns]))

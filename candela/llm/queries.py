@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candela.llm import exact_dedup as exact
-from candela.llm import extraction, line_dedup, mixing, packing, passage_dedup, quality, suffix_dedup, vector_dedup
+from candela.llm import extraction, line_dedup, mixing, ngram_join, packing, passage_dedup, quality, suffix_dedup, vector_dedup
 from candela.llm.tables import read_table, schema_of, table_path
 
 
@@ -71,3 +71,8 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article of every web page as plain text, and its length in characters."""
     pages = extraction.extract_text(read_table(spark, data_dir, "pages"), extraction.train_extractor(spark))
     return pages.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))
+
+
+def near_duplicate_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share at least 80 % of their five-word shingles."""
+    return ngram_join.join_ngrams(read_table(spark, data_dir, "documents"))
