@@ -117,16 +117,17 @@ def fit_grader(features: list[tuple[np.ndarray, np.ndarray]], grades: np.ndarray
     seen = np.bincount(ids, minlength=buckets)
     known = np.flatnonzero(seen >= least_documents)
     use = seen[ids] >= least_documents
-    rows = np.repeat(np.arange(len(features), dtype=np.intp), [len(i) for i, _ in features])[use]
-    values = np.concatenate([v for _, v in features]).astype(float)[use]
-    place = np.zeros(buckets, np.intp)
+    bounds = np.concatenate([[0], np.cumsum([len(i) for i, _ in features])])
+    bounds = np.concatenate([[0], np.cumsum(use)])[bounds]  # where each document's remaining entries begin
+    values = np.concatenate([v for _, v in features])[use]
+    place = np.zeros(buckets, np.int32)
     place[known] = np.arange(len(known))
     ids, size = place[ids[use]], len(known)
     # Parameters: weights, the first threshold, and the logarithms of the gaps between thresholds.
     theta = np.zeros(size + levels)
     mean, square = np.zeros_like(theta), np.zeros_like(theta)
     for step in range(1, steps + 1):
-        gradient = _gradient(theta, size, ids, values, rows, grades)
+        gradient = _gradient(theta, size, ids, values, bounds, grades)
         gradient[:size] += penalty * theta[:size]
         mean, square = 0.9 * mean + 0.1 * gradient, 0.999 * square + 0.001 * gradient ** 2
         theta -= rate * (mean / (1 - 0.9 ** step)) / (np.sqrt(square / (1 - 0.999 ** step)) + 1e-8)
@@ -139,18 +140,18 @@ def _thresholds(raw: np.ndarray) -> np.ndarray:
     return raw[0] + np.concatenate([[0.0], np.cumsum(np.exp(raw[1:]))])
 
 
-def _gradient(theta: np.ndarray, size: int, ids: np.ndarray, values: np.ndarray, rows: np.ndarray,
+def _gradient(theta: np.ndarray, size: int, ids: np.ndarray, values: np.ndarray, bounds: np.ndarray,
               grades: np.ndarray) -> np.ndarray:
     """The slope of the documents' mean negative log-likelihood."""
     n, levels = len(grades), len(theta) - size
-    scores = np.bincount(rows, theta[ids] * values, n)
+    scores = np.diff(np.concatenate([[0.0], np.cumsum(theta[ids] * values)])[bounds])
     above = np.column_stack([np.ones(n), _sigmoid(scores[:, None] - _thresholds(theta[size:])), np.zeros(n)])
     at, after = above[np.arange(n), grades], above[np.arange(n), grades + 1]
     chance = np.maximum(at - after, 1e-12) * n
     slope_at, slope_after = at * (1 - at) / chance, after * (1 - after) / chance
     # A threshold's slope comes from the grades on its two sides; a gap moves every threshold above it.
     cuts = np.array([slope_at[grades == k + 1].sum() - slope_after[grades == k].sum() for k in range(levels)])
-    return np.concatenate([np.bincount(ids, (slope_after - slope_at)[rows] * values, size), [cuts.sum()],
+    return np.concatenate([np.bincount(ids, np.repeat(slope_after - slope_at, np.diff(bounds)) * values, size), [cuts.sum()],
                            np.cumsum(cuts[::-1])[::-1][1:] * np.exp(theta[size + 1:])])
 
 
@@ -165,8 +166,8 @@ def train_grader(docs: DataFrame, ratings: DataFrame, max_rated: int = MAX_RATED
     rated = (ratings.where(F.col("grade").isNotNull() & F.col(id_col).isNotNull())
              .select(F.col(id_col).alias("rated_id"), F.col("grade").cast("int").alias("grade"))
              .orderBy(F.xxhash64("rated_id"), "grade").limit(max_rated))
-    texts = docs.join(F.broadcast(rated), F.col(id_col) == F.col("rated_id")).select(
-        "rated_id", "grade", F.coalesce(text_col, F.lit("")).alias("text"))
+    texts = docs.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text")).join(
+        F.broadcast(rated), F.col("id") == F.col("rated_id")).select("rated_id", "grade", "text")
 
     def extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         features = TextFeatures()

@@ -16,6 +16,8 @@ from tokenizers import Tokenizer
 # Trailing ASCII punctuation is always a token run of its own after a letter or digit.
 _PUNCTUATED = re.compile(r"(.*[^\W_])([!-/:-@\[-`{-~]+)", re.DOTALL)
 _SEPARATOR = "|"
+# Python splits at these, the tokenizers do not.
+_NO_SPACE = re.compile("[\x1c-\x1f]")
 
 
 class WordTokenizer:
@@ -58,7 +60,8 @@ class WordTokenizer:
         self._learn(new.difference(parts).union(*parts.values()).difference(known))
         for w, ps in parts.items():
             known[w] = b"".join([known[p] for p in ps])
-        return [b"".join(map(known.__getitem__, words)) for words in split]
+        return [array("I", self._ids([text])[0]).tobytes() if _NO_SPACE.search(text)
+                else b"".join(map(known.__getitem__, words)) for text, words in zip(texts, split)]
 
 
 def _parts(word: str) -> tuple[str, ...]:
