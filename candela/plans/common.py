@@ -5,17 +5,12 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from candela.sources.feeds import read_table
 from candela.sources.landing import land_domestic_bars, land_global_bars
 
 # The as-of date of the standard daily run; jobs take it as a parameter.
 AS_OF = dt.date(2025, 12, 31)
-# Reported doubles are rounded half up to this many places (see ``finish``).
-REPORT_PLACES = 6
-_ROUND_LIMIT = 1e9
 
 
 def domestic_bars(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,46 +28,6 @@ def global_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     return land_global_bars(read_table(spark, data_dir, "global_quotes"))
 
 
-def report_round(c, places: int = REPORT_PLACES):
-    """Round half up with plain double arithmetic, leaving huge values unchanged.
-
-    Results are reported to a fixed number of places so that sums taken in a
-    different order (another engine, another partitioning) report the same
-    value; full precision stays available from the library functions.
-    """
-    col = F.col(c) if isinstance(c, str) else c
-    scale = float(10 ** places)
-    return F.when(F.abs(col) < _ROUND_LIMIT, F.floor(col * scale + 0.5) / scale).otherwise(col)
-
-
-def _rounded(col, dtype):
-    if isinstance(dtype, T.DoubleType):
-        return report_round(col)
-    if isinstance(dtype, T.ArrayType) and _has_double(dtype.elementType):
-        return F.transform(col, lambda v: _rounded(v, dtype.elementType))
-    if isinstance(dtype, T.MapType) and _has_double(dtype.valueType):
-        return F.transform_values(col, lambda k, v: _rounded(v, dtype.valueType))
-    return col
-
-
-def _has_double(dtype) -> bool:
-    if isinstance(dtype, T.DoubleType):
-        return True
-    if isinstance(dtype, T.ArrayType):
-        return _has_double(dtype.elementType)
-    if isinstance(dtype, T.MapType):
-        return _has_double(dtype.valueType)
-    return False
-
-
-def finish(df: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    """Round every double (also inside arrays and maps) except ``keep``; drop helpers."""
-    cols = []
-    for field in df.schema.fields:
-        if field.name.startswith("_"):
-            continue
-        if field.name not in keep and _has_double(field.dataType):
-            cols.append(_rounded(F.col(field.name), field.dataType).alias(field.name))
-        else:
-            cols.append(F.col(field.name))
-    return df.select(*cols)
+def finish(df: DataFrame) -> DataFrame:
+    """The reported columns: all but the helpers, whose names start with an underscore."""
+    return df.select(*[c for c in df.columns if not c.startswith("_")])

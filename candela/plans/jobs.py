@@ -3,7 +3,7 @@
 Each job takes a ``SparkSession`` and the folder holding the raw tables
 (``domestic_quotes.parquet``, ``global_quotes.parquet``, ``watchlist.parquet``
 ...), lands the feeds it needs and returns the result DataFrame without
-collecting it. Reported doubles are rounded by ``finish``.
+collecting it.
 """
 
 from __future__ import annotations

@@ -3,9 +3,8 @@
 Each ``sql/<job>.sql`` file is a plain-SQL statement of one job over the raw
 tables registered as views under their own names. The shared pieces (landed
 domestic bars ``bars``, landed international bars ``gbars``, the numbered series
-``b`` and the exponential means ``e``) are prepended here, and doubles named on
-the file's ``-- round:`` line are rounded the way ``finish`` rounds them. Tests
-run the SQL with DuckDB and compare it with the Spark job row by row.
+``b`` and the exponential means ``e``) are prepended here. Tests run the SQL with
+DuckDB and compare it with the Spark job row by row.
 """
 
 from __future__ import annotations
@@ -170,12 +169,10 @@ def _select_features() -> str:
     body = body.replace("SELECT ", "SELECT lead(b.close) OVER (PARTITION BY b.symbol ORDER BY b.date) AS target, ", 1)
     cols = names + ["target"]
     complete = " AND ".join(f"{c} IS NOT NULL" for c in cols[2:])
-    rounded = [c for c in cols if c not in _NOT_ROUNDED]
-    return (f"-- round: {', '.join(rounded)}\nSELECT {', '.join(cols)} FROM (\n{body}\n) t WHERE {complete}")
+    return f"SELECT {', '.join(cols)} FROM (\n{body}\n) t WHERE {complete}"
 
 
 GENERATED = {"select_features": _select_features}
-_NOT_ROUNDED = {"symbol", "date", "volume", "obv", "regime", "day_of_week", "month", "end_of_month"}
 
 
 def _compose(parts, base: list[str]) -> tuple[str, list[str]]:
@@ -190,8 +187,7 @@ def _compose(parts, base: list[str]) -> tuple[str, list[str]]:
 
 
 def _bundle(name: str) -> str:
-    body, names = _compose(BUNDLES[name], ["symbol", "date", "open", "high", "low", "close", "volume"])
-    return "-- round: " + ", ".join(n for n in names if n not in _NOT_ROUNDED) + "\n" + body
+    return _compose(BUNDLES[name], ["symbol", "date", "open", "high", "low", "close", "volume"])[0]
 
 
 def _features_cte() -> str:
@@ -206,12 +202,6 @@ def _features_cte() -> str:
             + "\n  ".join(joins) + f"\n  ) joined WHERE {complete}\n)")
 
 
-def round_expr(col: str, places: int = 6) -> str:
-    """The SQL form of the report rounding: half up on doubles, huge values untouched."""
-    scale = f"1e{places}"
-    return f"CASE WHEN abs({col}) < 1e9 THEN floor({col} * {scale} + 0.5) / {scale} ELSE {col} END"
-
-
 @lru_cache(maxsize=None)
 def reference_sql(name: str) -> str:
     """The complete DuckDB statement for the job ``name``."""
@@ -221,21 +211,13 @@ def reference_sql(name: str) -> str:
         body = GENERATED[name]()
     else:
         body = _read(name)
-    round_cols: list[str] = []
-    for line in body.splitlines():
-        if line.startswith("-- round:"):
-            round_cols = [c.strip() for c in line.split(":", 1)[1].split(",") if c.strip()]
-            break
     head = (
         "WITH RECURSIVE bars AS (\n" + _read("landed_bars") + "\n),\n"
         "gbars AS (\n" + _read("global_bars") + "\n),\n"
         + SERIES_CTE + ",\n" + MEMBERS_CTE + ",\n" + _ema_recursion() + ",\n"
         + _features_cte() + "\n"
     )
-    select = "*"
-    if round_cols:
-        select = "* REPLACE (" + ", ".join(f"{round_expr(c)} AS {c}" for c in round_cols) + ")"
-    return f"{head}SELECT {select} FROM (\n{body}\n) AS result"
+    return f"{head}SELECT * FROM (\n{body}\n) AS result"
 
 
 def available() -> list[str]:

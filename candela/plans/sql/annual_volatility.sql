@@ -1,4 +1,3 @@
--- round: volatility_annual
 SELECT symbol, volatility_annual FROM (SELECT symbol,
        stddev_samp(r) * sqrt(252) AS volatility_annual,
        CASE WHEN stddev_samp(r) <> 0 THEN avg(r) / stddev_samp(r) * sqrt(252) END AS sharpe_ratio,

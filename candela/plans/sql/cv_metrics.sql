@@ -1,4 +1,3 @@
--- round: mae, mape, rmse, accuracy
 WITH fr AS (
   SELECT symbol, date AS ds, close AS y
   FROM (

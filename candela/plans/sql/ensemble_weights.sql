@@ -1,2 +1 @@
--- round: r2, weight
 SELECT symbol, model, r2, weight FROM ew

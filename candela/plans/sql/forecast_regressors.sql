@@ -1,4 +1,3 @@
--- round: y, volume, volatility
 SELECT symbol, date AS ds, close AS y, CAST(volume AS DOUBLE) AS volume, volatility
 FROM (
   SELECT symbol, date, close, volume,

@@ -1,4 +1,3 @@
--- round: close, ma_20, ma_50, rsi, macd, volatility
 SELECT symbol, date, close, volume, ma_20, ma_50, rsi, macd, volatility FROM (
   SELECT b.symbol, b.date, b.rn, b.n, b.close, b.volume, e.macd, e.macd_signal,
          CASE WHEN rn >= 20 THEN avg(b.close) OVER (PARTITION BY b.symbol ORDER BY b.date ROWS BETWEEN 19 PRECEDING AND CURRENT ROW) END AS ma_20,

@@ -1,2 +1 @@
--- round: macd, macd_signal, macd_hist
 SELECT symbol, date, macd, macd_signal, macd - macd_signal AS macd_hist FROM e

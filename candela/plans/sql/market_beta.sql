@@ -1,4 +1,3 @@
--- round: beta
 SELECT s.symbol,
        CASE WHEN count(i.ir) FILTER (WHERE s.r IS NOT NULL) >= 2 AND var_samp(CASE WHEN s.r IS NOT NULL THEN i.ir END) <> 0
             THEN covar_samp(s.r, i.ir) / var_samp(CASE WHEN s.r IS NOT NULL THEN i.ir END) END AS beta,

@@ -1,2 +1 @@
--- round: market_cap_estimate
 SELECT symbol, date, last_value(close) OVER (PARTITION BY symbol ORDER BY date ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) * 1e6 AS market_cap_estimate FROM b

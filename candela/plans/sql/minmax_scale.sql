@@ -1,4 +1,3 @@
--- round: scaled_close, lo, hi
 SELECT symbol, date,
        (close - lo) / CASE WHEN hi = lo THEN 1.0 ELSE hi - lo END AS scaled_close, lo, hi, is_test
 FROM (

@@ -1,4 +1,3 @@
--- round: current_price, predicted_price, change, change_pct, confidence
 WITH lastbar AS (
   SELECT symbol, date, close,
          CASE WHEN rn >= 5 THEN avg(close) OVER (PARTITION BY symbol ORDER BY date

@@ -1,2 +1 @@
--- round: close, ma_5, ma_10, ma_20, ma_50, ema_12, ema_26, macd, rsi, bb_upper, bb_lower, price_vs_ma20, price_vs_ma50, roc_10, roc_20, atr, volume_trend, trend_strength, volatility, close_lag_1, close_lag_2, close_lag_3, close_lag_5, target
 SELECT * FROM pf

@@ -1,4 +1,3 @@
--- round: high_low_ratio, close_open_ratio
 SELECT symbol, date,
        CASE WHEN low <> 0 THEN high / low END AS high_low_ratio,
        CASE WHEN open <> 0 THEN close / open END AS close_open_ratio

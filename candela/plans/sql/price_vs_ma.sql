@@ -1,4 +1,3 @@
--- round: price_vs_ma20, price_vs_ma50
 SELECT symbol, date,
        CASE WHEN m20 <> 0 THEN close / m20 END AS price_vs_ma20,
        CASE WHEN m50 <> 0 THEN close / m50 END AS price_vs_ma50

@@ -1,4 +1,3 @@
--- round: performance
 SELECT CAST(row_number() OVER (ORDER BY performance DESC, sector) AS INTEGER) AS rank, sector, performance,
        CASE WHEN performance IS NULL THEN NULL WHEN performance > 0 THEN 'green' WHEN performance < -5 THEN 'red' ELSE 'yellow' END AS band
 FROM (SELECT m.sector, avg(c.pct) AS performance, CAST(count(c.pct) AS INTEGER) AS members_used

@@ -1,4 +1,3 @@
--- round: relative_strength
 SELECT symbol, date,
        CASE WHEN count(r) OVER w = 20 THEN avg(r) OVER w END AS relative_strength
 FROM (SELECT *, CASE WHEN prev <> 0 THEN close / prev - 1.0 END AS r FROM b) t

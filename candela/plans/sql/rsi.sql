@@ -1,4 +1,3 @@
--- round: rsi
 SELECT symbol, date,
        CASE WHEN rn >= 14 AND g + l > 0 THEN g * 100.0 / (g + l) END AS rsi
 FROM (

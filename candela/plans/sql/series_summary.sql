@@ -1,4 +1,3 @@
--- round: min_close, max_close, mean_volume
 SELECT symbol, min(date) AS first_date, max(date) AS last_date, count(*) AS bars,
        min(close) AS min_close, max(close) AS max_close, avg(volume) AS mean_volume
 FROM bars GROUP BY symbol

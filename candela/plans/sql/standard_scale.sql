@@ -1,4 +1,3 @@
--- round: scaled
 SELECT symbol, date, feature,
        (value - m) / CASE WHEN s = 0 THEN 1.0 ELSE s END AS scaled, is_test
 FROM (

@@ -1,4 +1,3 @@
--- round: abs_corr
 SELECT symbol, feature,
        CASE WHEN stddev_samp(value) * stddev_samp(target) <> 0
             THEN abs(covar_samp(value, target) / (stddev_samp(value) * stddev_samp(target))) END AS abs_corr

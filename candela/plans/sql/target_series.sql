@@ -1,2 +1 @@
--- round: y
 SELECT symbol, date AS ds, close AS y FROM b WHERE close IS NOT NULL

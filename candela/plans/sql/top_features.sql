@@ -1,4 +1,3 @@
--- round: abs_corr
 SELECT symbol, CAST(rk AS INTEGER) AS rank, feature, abs_corr
 FROM (
   SELECT symbol, feature, abs_corr,
