@@ -69,8 +69,7 @@ def train_extractor(spark: SparkSession, pages: int = SAMPLE_PAGES, seed: int =
     parsed = [Page(maker.page()) for _ in range(pages)]
     table, _, _ = features(parsed)
     main = np.concatenate([p.main for p in parsed])
-    rows = spark.createDataFrame(pd.DataFrame({"values": list(table), "label": main.astype(float)}),
-                                 "values array<double>, label double")
+    rows = spark.createDataFrame(list(zip(table.tolist(), main.astype(float).tolist())), "values array<double>, label double")
     model = GBTClassifier(maxIter=20, maxDepth=5, stepSize=0.3, seed=seed).fit(
         rows.select(array_to_vector("values").alias("features"), "label"))
     return Trees([_as_array(tree, weight) for tree, weight in zip(model.trees, model.treeWeights)])

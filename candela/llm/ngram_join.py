@@ -1,7 +1,8 @@
 """Near-duplicate texts: an exact Jaccard join on word n-grams with token-combination prefixes.
 
 Two sets that overlap enough must share tokens even among each one's rarest few, its
-prefix. A token that many texts have is a poor key, though, so frequent tokens are
+prefix; the longer the prefix, the more of them. A text whose prefix has fewer tokens in
+common with all others than that is settled. A token that many texts have is a poor key, though, so frequent tokens are
 indexed in pairs: they fall into small classes by hash, and two tokens of one class
 make a key. A class of n such tokens can lose n - 1 of them before no pair is left, so
 the prefix is extended until its keys outlast every loss that the similarity allows.
@@ -37,6 +38,13 @@ _FREQUENT = 16
 _CHUNK = 4 << 20
 # Rounds that check every candidate against one text per key, before all that is left is checked.
 _STAR_ROUNDS = 3
+# Prefixes are extended by a set's size over this, and so many more tokens must then be shared.
+_EXTENDED = 10
+_ALWAYS = 1 << 40
+
+
+def _extra(size):
+    return size // _EXTENDED
 
 
 def shingle_sets(texts: list[bytes], words: int, items: w.Words) -> list[np.ndarray]:
@@ -86,20 +94,23 @@ def _added(counted: DataFrame) -> np.ndarray:
     return table.ravel()
 
 
-def prefix_keys(tokens: np.ndarray, levels: np.ndarray, percent: int = LEAST_PERCENT) -> np.ndarray:
-    """The index keys of one set: some token, or pair of tokens, of which every similar set shares.
+def prefix_keys(tokens: np.ndarray, levels: np.ndarray, percent: int = LEAST_PERCENT) -> tuple[np.ndarray, bool]:
+    """The index keys of one set: tokens or pairs of tokens, some of which every similar set shares.
 
-    ``levels`` gives each counter's frequency level, 0 for rare tokens.
+    ``levels`` gives each counter's frequency level, 0 for rare tokens. The second value
+    tells whether rare tokens alone were enough; then a similar set shares more than one
+    key, at least ``_extra`` of the smaller size.
     """
     n = len(tokens)
     losses = n - -(-n * percent // 100)  # a similar set lacks at most so many of these tokens
     if losses == 0:
-        return np.empty(0, np.uint64)  # only an equal set is similar
+        return np.empty(0, np.uint64), True  # only an equal set is similar
     level = levels[tokens % np.uint64(_COUNTERS)]
     order = np.lexsort((tokens, level))
     rare = int((level == 0).sum())
-    if rare > losses:
-        return tokens[order[:losses + 1]]
+    prefix = losses + max(1, _extra(n))
+    if rare >= prefix:
+        return tokens[order[:prefix]], True
     common, keys = tokens[order[rare:]], [tokens[order[:rare]]]
     # Similar sets may differ in size; both use the classes of every size range that the other could be in.
     for size in range((n * percent // 100).bit_length(), (-(-n * 100 // percent)).bit_length() + 1):
@@ -107,32 +118,34 @@ def prefix_keys(tokens: np.ndarray, levels: np.ndarray, percent: int = LEAST_PER
         _, first = np.unique(group, return_index=True)
         outlasts = np.ones(len(common), int)
         outlasts[first] = 0
-        enough = np.searchsorted(np.cumsum(outlasts), losses + 1 - rare) + 1
+        enough = np.searchsorted(np.cumsum(outlasts), max(0, losses + 1 - rare)) + 1
         by_group = np.argsort(group[:enough], kind="stable")
         members, group = common[:enough][by_group], group[:enough][by_group]
         for apart in range(1, int(np.unique(group, return_counts=True)[1].max())):
             same = group[apart:] == group[:-apart]
             keys.append(w.mix(members[:-apart][same] * np.uint64(3) + members[apart:][same] * np.uint64(5) + np.uint64(size)))
-    return np.concatenate(keys)
+    return np.concatenate(keys), False
 
 
 def _lists(rows: pd.DataFrame) -> pd.DataFrame:
-    """The keys of one bucket that several nodes have, as lists of nodes; equal lists once."""
+    """The keys of one bucket that several nodes have, as lists of nodes; equal lists once, with their number."""
     keys = np.zeros((sum(map(len, rows["keys"])) // 6, 8), np.uint8)
     keys[:, 2:] = np.frombuffer(b"".join(rows["keys"]), np.uint8).reshape(-1, 6)
     keys, nodes = keys.view(np.uint64).ravel(), np.frombuffer(b"".join(rows["nodes"]), np.int64)
     order = np.lexsort((nodes, keys))
-    keys, nodes = keys[order], nodes[order]
+    keys, nodes, sure = keys[order], nodes[order], np.frombuffer(b"".join(rows["sure"]), bool)[order]
     new = np.concatenate([[True], (keys[1:] != keys[:-1]) | (nodes[1:] != nodes[:-1])])
-    keys, nodes = keys[new], nodes[new]
+    keys, nodes, sure = keys[new], nodes[new], sure[new]
     at = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
     sizes = np.diff(np.append(at, len(keys)))
     names = w.mix(np.add.reduceat(w.mix(nodes.view(np.uint64)), at)).view(np.int64)
-    _, first = np.unique(names, return_index=True)
-    use = np.zeros(len(at), bool)
-    use[first] = True
-    use &= sizes > 1
-    return pd.DataFrame({"list": np.repeat(names[use], sizes[use]), "node": nodes[np.repeat(use, sizes)]})
+    _, first, times = np.unique(names, return_index=True, return_counts=True)
+    shared = np.zeros(len(at), np.int64)
+    shared[first] = times
+    shared[sizes == 1] = 0
+    each = np.repeat(shared, sizes)
+    found = pd.DataFrame({"list": np.repeat(names, sizes), "node": nodes, "shared": np.where(sure, each, _ALWAYS)})
+    return found[each > 0]
 
 
 def join_ngrams(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int = LEAST_PERCENT, id_col: str = "doc_id",
@@ -172,18 +185,23 @@ def join_ngrams(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int = LEAS
         for _, sets in _sets_in(batches, words):
             found = {node_key(s): s for s in sets if len(s)}
             keys = [prefix_keys(s, levels.value, percent) for s in found.values()]
-            owner = np.repeat(np.fromiter(found, np.int64, len(found)), [len(k) for k in keys])
-            keys = np.concatenate([np.empty(0, np.uint64), *keys])
+            lengths = [len(k) for k, _ in keys]
+            owner = np.repeat(np.fromiter(found, np.int64, len(found)), lengths)
+            sure = np.repeat(np.array([by_rare for _, by_rare in keys], bool), lengths)
+            keys = np.concatenate([np.empty(0, np.uint64), *(k for k, _ in keys)])
             bucket = (w.mix(keys) % np.uint64(buckets)).astype(np.int64)
             order = np.argsort(bucket, kind="stable")
             cuts = np.flatnonzero(np.diff(bucket[order])) + 1
             parts = [p for p in np.split(order, cuts) if len(p)]
             yield pd.DataFrame({"bucket": [bucket[p[0]] for p in parts],
                                 "keys": [keys[p].view(np.uint8).reshape(-1, 8)[:, 2:].tobytes() for p in parts],
-                                "nodes": [owner[p].tobytes() for p in parts]})
+                                "nodes": [owner[p].tobytes() for p in parts],
+                                "sure": [sure[p].tobytes() for p in parts]})
 
-    lists = stored(rows.mapInPandas(index, "bucket int, keys binary, nodes binary").groupBy("bucket").applyInPandas(
-        _lists, "list bigint, node bigint").distinct(), "lists")
+    lists = stored(rows.mapInPandas(index, "bucket int, keys binary, nodes binary, sure binary").groupBy("bucket").applyInPandas(
+        _lists, "list bigint, node bigint, shared bigint").groupBy("list", "node").agg(F.sum("shared").alias("shared")), "lists")
+    sizes = nodes.select("node", F.col("n_shingles").alias("size")).distinct()
+    lists = stored(_open_lists(lists, sizes, percent), "open-lists")
     sets = _candidate_sets(rows, lists, words)
     groups = _components(lists, sets, percent)
     # Every document of a node belongs to the node's component, named by its smallest document.
@@ -195,6 +213,16 @@ def join_ngrams(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int = LEAS
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
+def _open_lists(lists: DataFrame, sizes: DataFrame, percent: int) -> DataFrame:
+    """Lists without the nodes that share too few keys with all others to be similar to any."""
+    smallest = F.ceil(F.col("size") * percent / 100).cast("bigint")
+    left = lists.groupBy("node").agg(F.sum("shared").alias("shared")).join(sizes, "node").where(
+        F.col("shared") >= F.greatest(F.lit(1), F.floor(smallest / _EXTENDED))).select("node")
+    kept = stored(lists.select("list", "node").join(left, "node"), "kept-lists")
+    several = kept.groupBy("list").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("list")
+    return kept.join(stored(several, "several"), "list")
+
+
 def _candidate_sets(rows: DataFrame, lists: DataFrame, words: int) -> DataFrame:
     """The shingles of the nodes in ``lists`` (and a few more): node, size and tokens."""
     def mark(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -213,12 +241,11 @@ def _candidate_sets(rows: DataFrame, lists: DataFrame, words: int) -> DataFrame:
             yield pd.DataFrame({"node": list(found), "size": [len(s) for s in found.values()],
                                 "tokens": [s.tobytes() for s in found.values()]})
 
-    return stored(rows.mapInPandas(collect, "node bigint, size bigint, tokens binary"), "sets").dropDuplicates(["node"])
+    return stored(rows.mapInPandas(collect, "node bigint, size bigint, tokens binary").dropDuplicates(["node"]), "sets")
 
 
 def _components(lists: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Components of the nodes in ``lists``: id and component_id."""
-    sets = stored(sets, "distinct-sets")
     sizes = sets.select("node", "size")
     members, links, tested = stored(lists.join(sizes, "node"), "members"), None, None
     groups = None

@@ -176,10 +176,22 @@ def train_grader(docs: DataFrame, ratings: DataFrame, max_rated: int = MAX_RATED
             yield pd.DataFrame({"rated_id": batch["rated_id"].astype(str), "grade": batch["grade"],
                                 "ids": [i.tobytes() for i, _ in found], "values": [v.tobytes() for _, v in found]})
 
-    table = texts.mapInPandas(extract, "rated_id string, grade int, ids binary, values binary").toPandas()
-    table = table.sort_values(["rated_id", "grade", "ids"], ignore_index=True)
-    features = [(np.frombuffer(i, np.int32), np.frombuffer(v, np.float32)) for i, v in zip(table["ids"], table["values"])]
-    return fit_grader(features, table["grade"].to_numpy(int), **fit)
+    def learn(table: pd.DataFrame) -> pd.DataFrame:
+        table = table.sort_values(["rated_id", "grade", "ids"], ignore_index=True)
+        fitted = fit_grader([(np.frombuffer(i, np.int32), np.frombuffer(v, np.float32))
+                             for i, v in zip(table["ids"], table["values"])], table["grade"].to_numpy(int), **fit)
+        known = np.flatnonzero(fitted.weights).astype(np.int32)
+        return pd.DataFrame({"ids": [known.tobytes()], "weights": [fitted.weights[known].tobytes()],
+                             "thresholds": [fitted.thresholds.tobytes()]})
+
+    # The sample is bounded, so one task learns from it; only the weights reach the driver.
+    features = texts.mapInPandas(extract, "rated_id string, grade int, ids binary, values binary")
+    fitted = features.groupBy(F.lit("all")).applyInPandas(learn, "ids binary, weights binary, thresholds binary").first()
+    grader = Grader(np.zeros(fit.get("buckets", BUCKETS), np.float32), np.zeros(0))
+    if fitted:
+        grader.weights[np.frombuffer(bytes(fitted.ids), np.int32)] = np.frombuffer(bytes(fitted.weights), np.float32)
+        grader.thresholds = np.frombuffer(bytes(fitted.thresholds))
+    return grader
 
 
 def grade_documents(docs: DataFrame, grader: Grader, text_col: str = "text") -> DataFrame:
