@@ -120,9 +120,16 @@ def next_price(bars: DataFrame, weights: DataFrame, confidence: DataFrame) -> Da
     members = df.select("symbol", "date", F.col("close").alias("current_price"),
                         F.col("close").alias("last"), F.col("ma_5").alias("ma5"), F.col("ma_20").alias("ma20"))
     long = members.unpivot(["symbol", "date", "current_price"], ["last", "ma5", "ma20"], "model", "prediction")
-    blended = blend(long, weights).join(members.select("symbol", "current_price"), "symbol")
+    return next_price_report(blend(long, weights), members.select("symbol", "current_price"), confidence)
+
+
+def next_price_report(blended: DataFrame, current: DataFrame, confidence: DataFrame) -> DataFrame:
+    """A blend of the next price beside the current one: change, direction and confidence.
+
+    ``blended`` has symbol, date and prediction. The direction is decided before rounding.
+    """
     change = F.col("prediction") - F.col("current_price")
-    out = blended.select(
+    out = blended.join(current, "symbol").select(
         "symbol", "date", "current_price", F.col("prediction").alias("predicted_price"),
         change.alias("change"), (100.0 * F.try_divide(change, F.col("current_price"))).alias("change_pct"),
         forecast_direction(change).alias("direction"))

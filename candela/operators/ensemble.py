@@ -19,17 +19,20 @@ Users add their own members through ``custom_members``: any object with
 
 from __future__ import annotations
 
+import warnings
+
 import numpy as np
 import pandas as pd
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from candela.operators import blend, lstsq
 from candela.session import ship_package
-from candela.operators.features import ENSEMBLE_FEATURES, with_split
+from candela.operators.features import ENSEMBLE_FEATURES, ensemble_features, with_split
 
-KERNEL_FEATURES = 300
+KERNEL_FEATURES = 8192
 KERNEL_PENALTY = 1.0
 KERNEL_SEED = 7
 FOREST_TREES = 100
@@ -84,40 +87,70 @@ def predict_linear(prepared: DataFrame, coefs: DataFrame) -> DataFrame:
 class RandomFourierFeatures:
     """A seeded random feature map whose inner products approximate the RBF kernel.
 
-    phi(z) = sqrt(2 / D) cos(z W + b), W ~ N(0, 2 gamma), b ~ U(0, 2 pi), so that
-    E[phi(a) . phi(b)] = exp(-gamma |a - b|^2).
+    phi(z) = sqrt(2 / D) (cos(z W), sin(z W)) with W ~ N(0, 2 gamma), so that
+    E[phi(a) . phi(b)] = exp(-gamma |a - b|^2). Directions are drawn in orthogonal
+    groups, which brings the inner products closer to the kernel.
     """
 
     def __init__(self, n_inputs: int, n_features: int = KERNEL_FEATURES, gamma: float | None = None,
                  seed: int = KERNEL_SEED):
         self.gamma = 1.0 / n_inputs if gamma is None else gamma
-        rng = np.random.default_rng(seed)
-        self.w = rng.normal(0.0, np.sqrt(2.0 * self.gamma), size=(n_inputs, n_features))
-        self.b = rng.uniform(0.0, 2.0 * np.pi, size=n_features)
-        self.scale = np.sqrt(2.0 / n_features)
+        rng, half = np.random.default_rng(seed), n_features // 2
+        groups = [np.linalg.qr(rng.normal(size=(n_inputs, n_inputs)))[0] for _ in range(-(-half // n_inputs))]
+        lengths = np.linalg.norm(rng.normal(size=(n_inputs, half)), axis=0)
+        self.w = np.sqrt(2.0 * self.gamma) * np.concatenate(groups, axis=1)[:, :half] * lengths
+        self.scale = np.sqrt(1.0 / half)
 
     def __call__(self, xs: np.ndarray, _rows=None) -> np.ndarray:
-        return self.scale * np.cos(xs @ self.w + self.b)
+        angles = xs @ self.w
+        return self.scale * np.concatenate([np.cos(angles), np.sin(angles)], axis=1)
 
 
 def fit_kernel(prepared: DataFrame, n_features: int = KERNEL_FEATURES, penalty: float = KERNEL_PENALTY,
                seed: int = KERNEL_SEED) -> DataFrame:
-    """Per-symbol ridge on random Fourier features of the standardised inputs."""
+    """Per-symbol ridge on random Fourier features of the standardised inputs.
+
+    Solved in the space of a symbol's daily training rows, which are fewer than the
+    features: more features make the kernel more exact without enlarging a shuffle.
+    """
+    ship_package(prepared.sparkSession)
     rff = RandomFourierFeatures(len(ENSEMBLE_FEATURES), n_features, seed=seed)
-    rows = prepared.where(F.col("enough") & ~F.col("is_test"))
-    parts = lstsq.gram_partials(rows, ["symbol"], "x", "y_z", expand=rff)
-    return lstsq.fit_ridge(parts, ["symbol"], penalties=(penalty,))
+    rows = prepared.where(F.col("enough") & ~F.col("is_test")).select("symbol", "x", "y_z")
+    schema = T.StructType([rows.schema["symbol"]] + lstsq.COEF_SCHEMA_FIELDS)
+
+    def solve(pdf: pd.DataFrame) -> pd.DataFrame:
+        phi, y = rff(np.stack(pdf["x"].to_numpy())), pdf["y_z"].to_numpy(dtype=float)
+        coef = phi.T @ np.linalg.solve(phi @ phi.T + penalty * np.eye(len(y)), y)
+        mse = float(np.mean((phi @ coef - y) ** 2))
+        return pd.DataFrame([[pdf["symbol"].iloc[0], 0.0, coef.tolist(), penalty, len(y), mse, 0, None, "ok"]],
+                            columns=schema.fieldNames())
+
+    return rows.groupBy("symbol").applyInPandas(solve, schema)
 
 
-def predict_kernel(prepared: DataFrame, coefs: DataFrame, n_features: int = KERNEL_FEATURES,
-                   seed: int = KERNEL_SEED) -> DataFrame:
+def score_kernel(rows: DataFrame, coefs: DataFrame, n_features: int = KERNEL_FEATURES,
+                 seed: int = KERNEL_SEED) -> DataFrame:
+    """``rows`` (symbol, x, y_mean, y_sd and others) with the kernel member's ``prediction``, without ``x``.
+
+    Rows meet their symbol's coefficients as groups, so the coefficients travel once per symbol.
+    """
+    ship_package(rows.sparkSession)
     rff = RandomFourierFeatures(len(ENSEMBLE_FEATURES), n_features, seed=seed)
+    schema = T.StructType([f for f in rows.schema if f.name != "x"] + [T.StructField("prediction", T.DoubleType())])
+
+    def score(part: pd.DataFrame, fitted: pd.DataFrame) -> pd.DataFrame:
+        if part.empty or fitted.empty:
+            return pd.DataFrame(columns=schema.fieldNames())
+        scaled = rff(np.stack(part["x"].to_numpy())) @ np.asarray(fitted["coef"].iloc[0])
+        return part.assign(prediction=scaled * part["y_sd"] + part["y_mean"])[schema.fieldNames()]
+
+    return rows.groupBy("symbol").cogroup(coefs.select("symbol", "coef").groupBy("symbol")).applyInPandas(score, schema)
+
+
+def predict_kernel(prepared: DataFrame, coefs: DataFrame) -> DataFrame:
     rows = prepared.where(F.col("enough")).select("symbol", "date", "x", "target", "is_test", "y_mean", "y_sd")
-    schema = T.StructType([rows.schema[c] for c in ("symbol", "date", "target", "is_test", "y_mean", "y_sd")]
-                          + [T.StructField("prediction", T.DoubleType())])
-    out = lstsq.expanded_predict(rows, coefs, ["symbol"], "x", rff, schema)
-    return out.select("symbol", "date", (F.col("prediction") * F.col("y_sd") + F.col("y_mean")).alias("prediction"),
-                      "target", "is_test")
+    return score_kernel(rows, coefs.where(F.col("status") == "ok")).select(
+        "symbol", "date", "prediction", "target", "is_test")
 
 
 def forest_training_rows(prepared: DataFrame) -> DataFrame:
@@ -130,7 +163,10 @@ def forest_training_rows(prepared: DataFrame) -> DataFrame:
 
 def fit_forest(prepared: DataFrame, trees: int = FOREST_TREES, seed: int = FOREST_SEED,
                depth: int = FOREST_DEPTH):
-    """One MLlib random forest pooled over symbols on standardised features and target."""
+    """One MLlib random forest pooled over symbols on standardised features and target.
+
+    ``None`` when no symbol has enough rows to train on.
+    """
     from pyspark.ml.functions import array_to_vector
     from pyspark.ml.regression import RandomForestRegressor
 
@@ -138,12 +174,14 @@ def fit_forest(prepared: DataFrame, trees: int = FOREST_TREES, seed: int = FORES
                                                   F.col("y_z").alias("label"))
     rf = RandomForestRegressor(numTrees=trees, seed=seed, maxDepth=depth, featureSubsetStrategy="onethird",
                                subsamplingRate=1.0, bootstrap=True)
-    return rf.fit(train)
+    return None if train.isEmpty() else rf.fit(train)
 
 
 def predict_forest(prepared: DataFrame, model) -> DataFrame:
     from pyspark.ml.functions import array_to_vector
 
+    if model is None:
+        return prepared.select("symbol", "date", F.lit(None).cast("double").alias("prediction"), "target", "is_test").limit(0)
     rows = prepared.where(F.col("enough")).withColumn("features", array_to_vector("x"))
     scored = model.transform(rows)
     return scored.select("symbol", "date",
@@ -153,6 +191,8 @@ def predict_forest(prepared: DataFrame, model) -> DataFrame:
 
 def feature_importance(model, features: list[str] = ENSEMBLE_FEATURES) -> list[tuple[str, float]]:
     """The forest's impurity importances as (feature, importance) pairs."""
+    if model is None:
+        return []
     imp = model.featureImportances.toArray()
     return [(f, float(imp[i]) if i < len(imp) else 0.0) for i, f in enumerate(features)]
 
@@ -175,7 +215,11 @@ def fit_members(prepared: DataFrame, members=MEMBERS, folder: str | None = None)
     if folder is not None:
         fitted = {name: save_table(coefs, f"{folder}/fits/{name}") for name, coefs in fitted.items()}
     if "forest" in members:
-        fitted["forest"] = fit_forest(prepared)
+        try:
+            fitted["forest"] = fit_forest(prepared)
+        except PySparkException as error:  # reported per symbol as failed; the other members stand
+            warnings.warn(f"the pooled forest could not be fitted: {error}")
+            fitted["forest"] = None
     if folder is not None and set(MEMBERS) <= set(fitted):
         store_members(prepared, fitted["linear"], fitted["kernel"], fitted["forest"], folder)
     return fitted
@@ -225,6 +269,44 @@ def train_report(prepared: DataFrame, predictions: DataFrame, members) -> DataFr
     return out.select("symbol", "model", status.alias("status"), "mse", "mae", "rmse", "r2", "accuracy")
 
 
+def last_bar_inputs(bars: DataFrame, prepared: DataFrame, features: list[str] = ENSEMBLE_FEATURES) -> DataFrame:
+    """Each eligible symbol's last bar as member input, like a row of ``prepared`` without a target.
+
+    The bar is standardised with the symbol's training scaler. Symbols whose last bar
+    lacks a feature are left out.
+    """
+    scaler = prepared.where(F.col("enough")).groupBy("symbol").agg(
+        *[F.first(c).alias(c) for c in ("x_mean", "x_sd", "y_mean", "y_sd")])
+    last = ensemble_features(bars, features).withColumn("_end", F.max("date").over(Window.partitionBy("symbol")))
+    last = last.where(F.col("date") == F.col("_end")).dropna(subset=features)
+    raw = F.array(*[F.col(c).cast("double") for c in features])
+    scaled = F.zip_with(F.zip_with(raw, "x_mean", lambda a, m: a - m), "x_sd", lambda d, s: d / s)
+    return last.join(scaler, "symbol").select(
+        "symbol", "date", F.lit(None).cast("double").alias("target"), F.lit(True).alias("is_test"),
+        F.lit(True).alias("enough"), scaled.alias("x"), "y_mean", "y_sd")
+
+
+def fitted_next_price(bars: DataFrame, prepared: DataFrame, fitted: dict) -> DataFrame:
+    """The next close of every symbol, blended from the fitted members by their held-out R2.
+
+    Members predict from the symbol's last bar. One row per symbol with at least one
+    working member: each member's prediction, the weights, and the blend reported as
+    :func:`blend.next_price_report` does.
+    """
+    held_out = member_predictions(prepared, fitted=fitted).where(F.col("is_test") & F.col("prediction").isNotNull())
+    weights = blend.ensemble_weights(blend.regression_metrics(held_out))
+    ahead = member_predictions(last_bar_inputs(bars, prepared), fitted=fitted)
+    by_member = ahead.groupBy("symbol").agg(
+        *[F.max(F.when(F.col("model") == m, F.col("prediction"))).alias(m) for m in ("linear", "forest", "kernel")])
+    by_symbol = weights.groupBy("symbol").agg(F.map_from_entries(F.array_sort(F.collect_list(
+        F.struct("model", "weight")))).alias("weights"))
+    current = bars.groupBy("symbol").agg(F.max_by("close", "date").alias("current_price"))
+    report = blend.next_price_report(blend.blend(ahead, weights), current, blend.ensemble_confidence(weights))
+    return report.join(by_member, "symbol").join(by_symbol, "symbol").select(
+        "symbol", "date", "current_price", "linear", "forest", "kernel", "weights", "predicted_price", "change",
+        "change_pct", "direction", "confidence")
+
+
 def custom_member_predictions(prepared: DataFrame, name: str, estimator) -> DataFrame:
     """Predictions of a user-supplied member on every eligible row.
 
@@ -303,7 +385,8 @@ def store_members(prepared: DataFrame, linear_coefs: DataFrame, kernel_coefs: Da
     params = lin.unionByName(ker).join(scalers, "symbol").withColumns({
         "rff_seed": F.lit(seed), "rff_features": F.lit(n_features)})
     params.write.mode("overwrite").parquet(f"{path}/params")
-    forest.write().overwrite().save(f"{path}/forest")
+    if forest is not None:
+        forest.write().overwrite().save(f"{path}/forest")
 
 
 def predict_from_store(spark, selected: DataFrame, path: str, features: list[str] = ENSEMBLE_FEATURES) -> DataFrame:
@@ -330,14 +413,11 @@ def predict_from_store(spark, selected: DataFrame, path: str, features: list[str
     first = kpar.select("rff_seed", "rff_features").first()
     parts = [lin]
     if first is not None:
-        rff = RandomFourierFeatures(len(features), int(first["rff_features"]), seed=int(first["rff_seed"]))
-        krows = scaled.select("symbol", "date", "x", "y_mean", "y_sd")
-        schema = T.StructType([krows.schema[c] for c in ("symbol", "date", "y_mean", "y_sd")]
-                              + [T.StructField("prediction", T.DoubleType())])
-        ker = lstsq.expanded_predict(krows, kpar.select("symbol", "intercept", "coef").withColumn(
-            "status", F.lit("ok")), ["symbol"], "x", rff, schema)
-        parts.append(ker.select("symbol", "date", F.lit("kernel").alias("model"),
-                                (F.col("prediction") * F.col("y_sd") + F.col("y_mean")).alias("prediction")))
+        ker = score_kernel(scaled.select("symbol", "date", "x", "y_mean", "y_sd"), kpar,
+                           int(first["rff_features"]), int(first["rff_seed"]))
+        parts.append(ker.select("symbol", "date", F.lit("kernel").alias("model"), "prediction"))
+    if params.isEmpty():  # no symbol had enough rows, so no forest was stored either
+        return lin
     forest = RandomForestRegressionModel.load(f"{path}/forest")
     fo = forest.transform(scaled.withColumn("features", array_to_vector("x")))
     parts.append(fo.select("symbol", "date", F.lit("forest").alias("model"),

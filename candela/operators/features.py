@@ -110,20 +110,25 @@ def feature_sequences(basic: DataFrame, lookback: int = FEATURE_LOOKBACK,
             .select("symbol", "date", "x", F.col("price_change_next").alias("y")))
 
 
+def ensemble_features(bars: DataFrame, features: list[str]) -> DataFrame:
+    """``bars`` with the columns ``features`` may name; an unknown name raises."""
+    df = (bars.transform(lambda d: ind.sma(d, (5, 10, 20, 50))).transform(lambda d: ind.macd(d, False))
+          .transform(ind.rsi).transform(ind.rolling_volatility))
+    missing = [c for c in features if c not in df.columns]
+    if missing:
+        raise ValueError(f"unknown features: {missing}")
+    return df
+
+
 def select_features(bars: DataFrame, horizon: int = 1, features: list[str] | None = None) -> DataFrame:
     """The ensemble's features and ``target`` = close ``horizon`` bars ahead; complete rows.
 
     ``horizon=0`` predicts the same bar's close. Unknown feature names raise.
     """
     features = list(features or ENSEMBLE_FEATURES)
-    df = (bars.transform(lambda d: ind.sma(d, (5, 10, 20, 50))).transform(lambda d: ind.macd(d, False))
-          .transform(ind.rsi).transform(ind.rolling_volatility))
-    missing = [c for c in features if c not in df.columns]
-    if missing:
-        raise ValueError(f"unknown features: {missing}")
+    df = ensemble_features(bars, features)
     target = F.col("close") if horizon == 0 else F.lead("close", horizon).over(series_window())
-    out = df.select("symbol", "date", *features, target.alias("target"))
-    return out.dropna()
+    return df.select("symbol", "date", *features, target.alias("target")).dropna()
 
 
 def target_series(bars: DataFrame, target: str = "close") -> DataFrame:

@@ -66,8 +66,9 @@ def recursive_forecast(scaled: DataFrame, steps: int = FORECAST_STEPS, lookback:
 
     path = F.aggregate(F.sequence(F.lit(1), F.lit(steps)), init, step)["out"]
     out = last.select("symbol", "lo", "hi", F.posexplode(path).alias("_pos", "scaled"))
+    span = F.when(F.col("hi") == F.col("lo"), F.lit(1.0)).otherwise(F.col("hi") - F.col("lo"))
     return out.select("symbol", (F.col("_pos") + 1).cast("int").alias("step"), "scaled",
-                      (F.col("scaled") * (F.col("hi") - F.col("lo")) + F.col("lo")).alias("price"))
+                      (F.col("scaled") * span + F.col("lo")).alias("price"))
 
 
 def with_cutoffs(series: DataFrame, horizon: int = HORIZON_DAYS, spacing: int = CUTOFF_SPACING_DAYS,

@@ -184,22 +184,3 @@ def linear_predict(rows: DataFrame, coefs: DataFrame, keys: list[str], x: str) -
     joined = rows.join(coefs.where(F.col("status") == "ok").select(*keys, "intercept", "coef"), keys)
     dot = F.aggregate(F.zip_with(F.col(x), F.col("coef"), lambda a, b: a * b), F.lit(0.0), lambda s, v: s + v)
     return joined.withColumn("prediction", F.col("intercept") + dot).drop("intercept", "coef")
-
-
-def expanded_predict(rows: DataFrame, coefs: DataFrame, keys: list[str], x: str, expand: Expand,
-                     out_schema: T.StructType) -> DataFrame:
-    """Attach ``prediction`` using a NumPy feature map applied batch by batch."""
-    ship_package(rows.sparkSession)
-    joined = rows.join(coefs.where(F.col("status") == "ok").select(*keys, "intercept", "coef"), keys)
-    fields = out_schema.fieldNames()
-
-    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            xs = expand(_stack(pdf[x].values), pdf)
-            cs = _stack(pdf["coef"].values)
-            pdf = pdf.assign(prediction=pdf["intercept"].to_numpy() + np.einsum("ij,ij->i", xs, cs))
-            yield pdf[fields]
-
-    return joined.mapInPandas(score, out_schema)

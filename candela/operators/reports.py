@@ -125,3 +125,34 @@ def rank_sectors(performance: DataFrame) -> DataFrame:
     rank = F.row_number().over(Window.orderBy(F.col("performance").desc(), F.col("sector")))
     return performance.select(rank.cast("int").alias("rank"), "sector", "performance",
                               sector_band("performance").alias("band"))
+
+
+# Longer bar intervals and the calendar unit each spans.
+INTERVALS = {"1wk": "week", "1mo": "month", "3mo": "quarter"}
+
+
+def interval_bars(bars: DataFrame) -> DataFrame:
+    """Weekly, monthly and quarterly bars, dated by the first calendar day of their period."""
+    periods = F.array(*[F.struct(F.lit(name).alias("bar_interval"), F.trunc("date", unit).alias("start"))
+                        for name, unit in INTERVALS.items()])
+    rows = bars.withColumn("_p", F.explode(periods))
+    return rows.groupBy("symbol", F.col("_p.bar_interval").alias("bar_interval"), F.col("_p.start").alias("start")).agg(
+        F.min_by("open", "date").alias("open"), F.max("high").alias("high"), F.min("low").alias("low"),
+        F.max_by("close", "date").alias("close"), F.sum("volume").alias("volume")).select(
+            "symbol", "bar_interval", F.col("start").alias("date"), "open", "high", "low", "close", "volume")
+
+
+def company_report(bars: DataFrame, profiles: DataFrame, markets: DataFrame) -> DataFrame:
+    """One page of facts per symbol of ``bars`` (with market): profile, price, range, indicators and changes.
+
+    ``profiles`` is what ``universe.company_profile`` returns for these symbols.
+    """
+    place = bars.groupBy("symbol").agg(F.first("market").alias("market"), F.max("close").alias("high_52w"),
+                                       F.min("close").alias("low_52w"))
+    last = stock_analysis(bars.drop("market")).select(
+        "symbol", "date", "close", "rsi", "macd", "volatility", "pct_2", "pct_7", "pct_30")
+    facts = profiles.select("symbol", "company_name", "sector", "industry", "market_cap", "pe_ratio")
+    out = join_dimension(place, markets.select("market", "currency"), "market", "left")
+    return out.join(facts, "symbol", "left").join(last, "symbol").select(
+        "symbol", "market", "currency", "company_name", "sector", "industry", "market_cap", "pe_ratio", "date", "close",
+        "high_52w", "low_52w", "rsi", "macd", "volatility", "pct_2", "pct_7", "pct_30")

@@ -37,7 +37,6 @@ REGRESSOR_PENALTY = 1e-3
 # at a noise level of about 2% of the series' maximum.
 CHANGEPOINT_PENALTY = (0.02 / CHANGEPOINT_PRIOR) ** 2
 INTERVAL_Z = 1.2815515655446004  # standard normal quantile of 0.9: an 80% interval
-MIN_ROWS = 30
 N_FEATURES = 1 + CHANGEPOINTS + 2 * YEARLY_ORDER + 2 * WEEKLY_ORDER + 2
 
 
@@ -56,9 +55,9 @@ def _fourier(day_number, period: float, order: int):
 
 
 def _changepoint_row(i, trained):
-    """0-based training-row index of changepoint ``i`` (1..25) among ``trained`` rows."""
+    """0-based training-row index of changepoint ``i`` (1..25) among ``trained`` rows; short series share rows."""
     h = F.floor(trained * CHANGEPOINT_RANGE)
-    return F.round(F.lit(i) * (h - 1) / float(CHANGEPOINTS))
+    return F.greatest(F.round(F.lit(i) * (h - 1) / float(CHANGEPOINTS)), F.lit(0.0))
 
 
 def design_constants(rows: DataFrame, keys: list[str], train: str = "is_train") -> DataFrame:
@@ -95,7 +94,7 @@ def design_constants(rows: DataFrame, keys: list[str], train: str = "is_train")
     span = F.greatest(F.datediff("_lastd", "_first"), F.lit(1)).cast("double")
     picked = F.transform(
         F.sequence(F.lit(1), F.lit(CHANGEPOINTS)),
-        lambda i: F.filter(F.col("_marks"), lambda m: m["i"] == _changepoint_row(i, F.col("_ntr")))[0]["ds"])
+        lambda i: F.get(F.filter(F.col("_marks"), lambda m: m["i"] == _changepoint_row(i, F.col("_ntr"))), F.lit(0))["ds"])
     consts = consts.withColumn("changepoints", picked).drop("_marks")
     return consts.withColumns({
         "_span": span,
@@ -129,8 +128,7 @@ def design(rows: DataFrame, keys: list[str], train: str = "is_train") -> DataFra
 
 def fit(designed: DataFrame, keys: list[str], train: str = "is_train") -> DataFrame:
     """Grouped ridge fit of the scaled target on the design, training rows only."""
-    rows = designed.where(F.col(train) & (F.col("_ntr") >= MIN_ROWS))
-    parts = lstsq.gram_partials(rows, keys, "x", "y_s")
+    parts = lstsq.gram_partials(designed.where(F.col(train)), keys, "x", "y_s")
     return lstsq.fit_ridge(parts, keys, penalties=(1.0,), penalty_scale=penalty_scale())
 
 

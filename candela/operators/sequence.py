@@ -43,20 +43,20 @@ def predict_windows(windows: DataFrame, params: DataFrame) -> DataFrame:
 def sequence_errors(windows: DataFrame, params: DataFrame) -> DataFrame:
     """Training and validation MSE and MAE per symbol on the scaled values.
 
-    Symbols with fewer than two validation windows get NULL errors.
+    Symbols with fewer than two validation windows, or too few to fit, get NULL errors.
     """
+    counted = windows.groupBy("symbol").agg(F.count(F.lit(1)).alias("windows"))
     pred = predict_windows(windows, params)
     e = F.col("prediction") - F.col("y")
     tr = F.col("_part") == "train"
     agg = pred.groupBy("symbol").agg(
-        F.count("*").alias("windows"),
         F.avg(F.when(tr, e * e)).alias("train_mse"),
         F.avg(F.when(tr, F.abs(e))).alias("train_mae"),
         F.avg(F.when(~tr, e * e)).alias("val_mse"),
         F.avg(F.when(~tr, F.abs(e))).alias("val_mae"),
         F.sum((~tr).cast("int")).alias("_nval"))
     enough = F.col("_nval") >= MIN_VALIDATION_WINDOWS
-    return agg.select("symbol", "windows", *[F.when(enough, F.col(c)).alias(c) for c in
+    return counted.join(agg, "symbol", "left").select("symbol", "windows", *[F.when(enough, F.col(c)).alias(c) for c in
                                              ("train_mse", "train_mae", "val_mse", "val_mae")])
 
 

@@ -207,3 +207,17 @@ def route_feeds(domestic_bars: DataFrame, global_bars: DataFrame, watchlist: Dat
     intl = (global_bars.select(*cols).join(domestic, "symbol", "left_anti")
             .withColumn("market", F.lit(INTERNATIONAL)))
     return dom.unionByName(intl)
+
+
+def sector_coverage(sectors: DataFrame, bars: DataFrame) -> DataFrame:
+    """Every sector list entry with its number of bars and their first and last date."""
+    found = bars.groupBy("symbol").agg(F.count(F.lit(1)).alias("bars"), F.min("date").alias("first_date"),
+                                       F.max("date").alias("last_date"))
+    return sectors.join(found, "symbol", "left").select(
+        "sector", "position", "symbol", F.coalesce("bars", F.lit(0)).alias("bars"), "first_date", "last_date")
+
+
+def asked_bars(bars: DataFrame, lookups: DataFrame, start, end) -> DataFrame:
+    """Bars from ``start`` to ``end``, both included, of the symbols typed in ``lookups``."""
+    asked = lookups.select(normalize_symbol("raw_query").alias("symbol")).where("symbol is not null").distinct()
+    return bars.where(F.col("date").between(F.lit(start), F.lit(end))).join(asked, "symbol", "left_semi")

@@ -5,9 +5,11 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from candela.sources.feeds import read_table
-from candela.sources.landing import land_domestic_bars, land_global_bars
+from candela.functions.scalars import normalize_symbol
+from candela.sources.landing import fetched_between, land_domestic_bars, land_global_bars, parse_domestic, parse_global
 
 # The as-of date of the standard daily run; jobs take it as a parameter.
 AS_OF = dt.date(2025, 12, 31)
@@ -28,6 +30,27 @@ def global_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     return land_global_bars(read_table(spark, data_dir, "global_quotes"))
 
 
+def member_bars(spark: SparkSession, data_dir: str, members: DataFrame) -> DataFrame:
+    """Canonical domestic bars of the symbols in ``members``; other symbols' fetches are dropped before landing."""
+    wanted = members.select(F.col("symbol").alias("_wanted")).distinct()
+    raw = read_table(spark, data_dir, "domestic_quotes")
+    raw = raw.join(wanted, normalize_symbol("symbol") == F.col("_wanted"), "left_semi")
+    return land_domestic_bars(raw).select("symbol", "date", "open", "high", "low", "close", "volume")
+
+
+def traded_domestic(spark: SparkSession, data_dir: str, since: dt.date | None = None,
+                    until: dt.date | None = None) -> DataFrame:
+    """The (symbol, date) pairs that have a domestic bar, from complete fetch rows without landing them."""
+    raw = read_table(spark, data_dir, "domestic_quotes")
+    raw = fetched_between(raw, since, until) if since else raw
+    return parse_domestic(raw).where("reject_reason is null").select("symbol", "date").distinct()
+
+
+def traded_global(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The symbols that have an international bar, from complete fetch rows without landing them."""
+    return parse_global(read_table(spark, data_dir, "global_quotes")).where("reject_reason is null").select("symbol").distinct()
+
+
 def finish(df: DataFrame) -> DataFrame:
     """The reported columns: all but the helpers, whose names start with an underscore."""
     return df.select(*[c for c in df.columns if not c.startswith("_")])

@@ -16,10 +16,11 @@ from pyspark.sql import functions as F
 
 from candela.operators import indicators as ind
 from candela.operators import blend, ensemble, features, forecast, reports, risk, seasonal, sequence, universe
-from candela.plans.common import AS_OF, domestic_bars, finish, global_bars, ohlcv
+from candela.plans.common import (AS_OF, domestic_bars, finish, global_bars, member_bars, ohlcv, traded_domestic,
+                                  traded_global)
 from candela.sources.feeds import read_table, table_path
 from candela.sources import cache, export
-from candela.sources.landing import fetched_between, fill_gap_bars, land_into_table
+from candela.sources.landing import fault_counts, fetched_between, fill_gap_bars, land_into_table, read_bars_table
 from candela.sources.landing import land_domestic_bars as land_domestic
 from candela.sources.store import save_table, store_folder
 
@@ -86,6 +87,25 @@ def route_feeds(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
                                 read_table(spark, data_dir, "watchlist"), as_of)
 
 
+def load_bars(spark: SparkSession, data_dir: str, start: dt.date | None = None, end: dt.date = AS_OF,
+              table_dir: str | None = None) -> DataFrame:
+    """Stored domestic bars of the tickers users asked for, by default of the last three years.
+
+    Reads the bars table at ``table_dir``; only where none is stored there yet is the feed landed first.
+    """
+    folder = store_folder(spark, "domestic-bars", table_dir)
+    stored = read_bars_table(spark, folder)
+    bars = stored if stored is not None else land_domestic_bars(spark, data_dir, folder)
+    asked = universe.asked_bars(bars, read_table(spark, data_dir, "symbol_lookups"), start or end - dt.timedelta(days=1095), end)
+    return asked.select("symbol", "date", "open", "high", "low", "close", "volume")
+
+
+def quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rejected fetch rows per day, feed and reason, beside all rows received that day."""
+    return fault_counts(read_table(spark, data_dir, "domestic_quotes"), "domestic").unionByName(
+        fault_counts(read_table(spark, data_dir, "global_quotes"), "international"))
+
+
 # --- indicators --------------------------------------------------------------
 
 def _indicator_job(columns: list[str], build):
@@ -293,13 +313,13 @@ def last_n_bars(spark, data_dir, k: int = 60):
 
 def sector_performance(spark, data_dir):
     """Mean 20-bar percent change over each sector's first three members."""
-    return finish(reports.sector_performance(ohlcv(spark, data_dir), read_table(spark, data_dir, "sectors")))
+    sectors = read_table(spark, data_dir, "sectors")
+    return finish(reports.sector_performance(member_bars(spark, data_dir, sectors), sectors))
 
 
 def rank_sectors(spark, data_dir):
     """Sectors ranked by performance and coloured green, yellow or red."""
-    perf = reports.sector_performance(ohlcv(spark, data_dir), read_table(spark, data_dir, "sectors"))
-    return finish(reports.rank_sectors(perf))
+    return finish(reports.rank_sectors(sector_performance(spark, data_dir)))
 
 
 # --- universe ----------------------------------------------------------------
@@ -307,7 +327,8 @@ def rank_sectors(spark, data_dir):
 def validate_symbols(spark, data_dir, as_of=AS_OF):
     """Check each user-typed ticker against both feeds."""
     return universe.validate_symbols(read_table(spark, data_dir, "symbol_lookups"),
-                                     domestic_bars(spark, data_dir), global_bars(spark, data_dir), as_of)
+                                     traded_domestic(spark, data_dir, as_of - dt.timedelta(days=7), as_of),
+                                     traded_global(spark, data_dir), as_of)
 
 
 def suggest_symbols(spark, data_dir, as_of=AS_OF):
@@ -320,19 +341,42 @@ def market_info(spark, data_dir, as_of=AS_OF):
     """Market facts for each distinct looked-up ticker."""
     checked = validate_symbols(spark, data_dir, as_of)
     symbols = checked.where(F.col("symbol").isNotNull()).select("symbol").distinct()
-    return universe.market_info(symbols, domestic_bars(spark, data_dir),
+    return universe.market_info(symbols, traded_domestic(spark, data_dir, as_of - dt.timedelta(days=7), as_of),
                                 read_table(spark, data_dir, "markets"), as_of)
 
 
 def company_profile(spark, data_dir):
     """Each traded symbol's latest company profile."""
-    return universe.company_profile(domestic_bars(spark, data_dir), global_bars(spark, data_dir),
+    return universe.company_profile(traded_domestic(spark, data_dir), traded_global(spark, data_dir),
                                     read_table(spark, data_dir, "companies"))
 
 
+def company_report(spark, data_dir, as_of=AS_OF):
+    """One page of facts per symbol of both markets, from the bars of the year up to ``as_of``."""
+    bars = route_feeds(spark, data_dir, as_of).where(
+        F.col("date").between(F.lit(as_of.replace(year=as_of.year - 1)), F.lit(as_of)))
+    bars = bars.persist(StorageLevel.MEMORY_AND_DISK)
+    traded = lambda market: bars.where(F.col("market") == market).select("symbol").distinct()
+    profiles = universe.company_profile(traded(universe.DOMESTIC), traded(universe.INTERNATIONAL),
+                                        read_table(spark, data_dir, "companies"))
+    return finish(reports.company_report(bars, profiles, read_table(spark, data_dir, "markets")))
+
+
+def interval_bars(spark, data_dir, as_of=AS_OF):
+    """Weekly, monthly and quarterly bars of every symbol on both markets."""
+    return reports.interval_bars(route_feeds(spark, data_dir, as_of))
+
+
 def sector_members(spark, data_dir):
     """Sector members that have domestic bars, with their bar counts."""
-    return universe.sector_members(read_table(spark, data_dir, "sectors"), ohlcv(spark, data_dir))
+    sectors = read_table(spark, data_dir, "sectors")
+    return universe.sector_members(sectors, member_bars(spark, data_dir, sectors))
+
+
+def sector_members_coverage(spark, data_dir):
+    """Every sector list entry with its bar count and first and last date, entries without data included."""
+    sectors = read_table(spark, data_dir, "sectors")
+    return universe.sector_coverage(sectors, member_bars(spark, data_dir, sectors))
 
 
 def combine_watchlists(spark, data_dir):
@@ -517,6 +561,13 @@ def train_ensemble(spark, data_dir, store: str | None = None):
     return finish(ensemble.train_report(prepared, preds, ensemble.MEMBERS))
 
 
+def fitted_next_price(spark, data_dir, store: str | None = None):
+    """The next close per symbol, blended from the fitted linear, forest and kernel members."""
+    prepared = _prepared(spark, data_dir)
+    fitted = ensemble.fit_members(prepared, folder=store_folder(spark, "ensemble", store))
+    return finish(ensemble.fitted_next_price(ohlcv(spark, data_dir), prepared, fitted))
+
+
 def custom_members(spark, data_dir):
     """The ensemble with two user-supplied members: a per-symbol NumPy estimator
     and a pooled MLlib linear regression, reported like the built-in members."""
@@ -648,9 +699,10 @@ def refresh_cache(spark, data_dir, as_of=CACHE_AS_OF, store: str | None = None):
     return decisions
 
 
-def export_enriched_csv(spark, data_dir, export_date=AS_OF):
-    """Write the enriched series as CSV per export date and symbol; report what was written."""
-    from candela.session import scratch_path
+def export_enriched_csv(spark, data_dir, export_date=AS_OF, folder: str | None = None):
+    """Write the enriched series as CSV per export date and symbol; report what was written.
 
+    Exporting a date again into the same ``folder`` replaces it.
+    """
     enriched = ind.full_indicators(ohlcv(spark, data_dir))
-    return export.export_csv(enriched, scratch_path(spark, "export"), export_date)
+    return export.export_csv(enriched, store_folder(spark, "export", folder), export_date)

@@ -149,12 +149,32 @@ def parse_global(raw: DataFrame) -> DataFrame:
     return parsed.withColumn("reject_reason", reason)
 
 
+def _parsed_global_columns() -> dict[str, Column]:
+    return {"symbol": normalize_symbol("symbol"),
+            **{c: F.when(~F.isnan(c), F.col(c)) for c in PRICE_COLUMNS},
+            "volume": F.col("volume")}
+
+
+def fault_counts(raw: DataFrame, feed: str) -> DataFrame:
+    """Fetch rows of ``feed`` ('domestic' or 'international') with a fault, per UTC day of the fetch and faulty column.
+
+    A row with several faults counts under each; ``received`` counts all rows of the
+    day, good or bad. International rows other than daily ones are left out.
+    """
+    if feed == "international":
+        raw = raw.where(F.col("bar_interval") == "1d")
+    cols = _parsed_domestic_columns() if feed == "domestic" else _parsed_global_columns()
+    names = ["symbol", *PRICE_COLUMNS, "volume"]
+    days = spread(raw).groupBy(utc_date("fetched_at").alias("day")).agg(
+        F.count(F.lit(1)).alias("received"), *[F.count_if(cols[c].isNull()).alias(c) for c in names])
+    return days.unpivot(["day", "received"], names, "reason", "rejected").where("rejected > 0").select(
+        "day", F.lit(feed).alias("feed"), "reason", "rejected", "received")
+
+
 def quarantine_global(raw: DataFrame) -> DataFrame:
     """Daily international fetch rows that landing drops: the raw row plus the reason."""
     daily = spread(raw.where(F.col("bar_interval") == "1d"))
-    cols = {"symbol": normalize_symbol("symbol"),
-            **{c: F.when(~F.isnan(c), F.col(c)) for c in PRICE_COLUMNS},
-            "volume": F.col("volume")}
+    cols = _parsed_global_columns()
     return daily.withColumn("reject_reason", _reject_reason(cols)).where(F.col("reject_reason").isNotNull())
 
 
