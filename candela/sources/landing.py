@@ -27,8 +27,6 @@ PRICE_COLUMNS = ("open", "high", "low", "close")
 BAR_COLUMNS = ("symbol", "date", "open", "high", "low", "close", "volume")
 DOMESTIC_BAR_COLUMNS = BAR_COLUMNS + ("source", "fetched_at", "fetch_id")
 GLOBAL_BAR_COLUMNS = BAR_COLUMNS + ("dividends", "stock_splits", "fetched_at", "fetch_id")
-# Exchange time zone of the international feed; its bar timestamps are local midnight.
-GLOBAL_FEED_TIMEZONE = "America/New_York"
 
 
 def _parsed_domestic_columns() -> dict[str, Column]:
@@ -122,21 +120,16 @@ def land_domestic_bars(raw: DataFrame) -> DataFrame:
                               F.col("reject_reason").isNull()).select(*DOMESTIC_BAR_COLUMNS)
 
 
-def _exchange_date(col: str) -> Column:
-    """The exchange-local calendar date of a bar's UTC timestamp.
+def parse_global(raw: DataFrame) -> DataFrame:
+    """Typed view of international daily fetch rows with a ``reject_reason``.
 
-    Daily bars are stamped at local midnight written in UTC; the date is the
-    calendar date of that instant in the exchange's time zone.
+    Bars are stamped at about midnight in New York, which is always on the trading
+    day in UTC, also where a stamp is an hour off.
     """
-    return utc_date(F.from_utc_timestamp(F.col(col), GLOBAL_FEED_TIMEZONE)).alias("date")
-
-
-def parse_global(raw: DataFrame) -> DataFrame:
-    """Typed view of international daily fetch rows with a ``reject_reason``."""
     daily = spread(raw.where(F.col("bar_interval") == "1d"))
     parsed = daily.select(
         normalize_symbol("symbol").alias("symbol"),
-        _exchange_date("date"),
+        utc_date("date").alias("date"),
         *[F.when(~F.isnan(c), F.col(c)).alias(c) for c in PRICE_COLUMNS],
         F.col("volume"),
         F.col("dividends"),
@@ -183,18 +176,16 @@ def _global_rank() -> list[Column]:
 
 
 def _global_landing_rank() -> list[Column]:
-    """Latest fetch, then larger fetch id; two bars of one fetch that fall on the
-    same local date (a stamp with the wrong daylight-saving offset) resolve to
-    the one stamped earlier, which is that date's own bar."""
-    return _global_rank() + [-F.col("_stamp")]
+    """Latest fetch, then larger fetch id, then the later stamp."""
+    return _global_rank() + [F.col("_stamp")]
 
 
 def land_global_bars(raw: DataFrame) -> DataFrame:
     """Clean international daily bars: the latest complete fetch per (symbol, date).
 
-    Only ``1d`` bars are landed; the date is the exchange-local calendar date.
+    Only ``1d`` bars are landed; the date is the UTC calendar date of their timestamp.
     Rows with a NULL or NaN price or a NULL volume are dropped; zero volume stays.
-    Ties on ``fetched_at`` go to the larger ``fetch_id``, then to the earlier stamp.
+    Ties on ``fetched_at`` go to the larger ``fetch_id``, then to the later stamp.
     """
     payload = ["open", "high", "low", "close", "volume", "dividends", "stock_splits",
                "fetched_at", "fetch_id"]

@@ -166,7 +166,7 @@ def test_period_prefilter_lands_the_same_bars(spark):
     assert len(window) == 3
 
 
-def test_exchange_date_ignores_the_session_time_zone(spark):
+def test_international_date_ignores_the_session_time_zone(spark):
     stamp = dt.datetime(2025, 7, 7, 4, 0)
     row = (1, "GL", stamp, 10.0, 11.0, 9.0, 10.5, 100, 0.0, 0.0, "1d", LATE)
     raw = spark.createDataFrame([row], GLOBAL_QUOTES)
@@ -177,3 +177,10 @@ def test_exchange_date_ignores_the_session_time_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", previous)
     assert dates == [dt.date(2025, 7, 7)]
+
+
+def test_bars_stamped_an_hour_off_keep_their_trading_day(spark):
+    stamps = [dt.datetime(2025, 3, 3, 4, 0), dt.datetime(2025, 3, 4, 5, 0), dt.datetime(2025, 11, 4, 4, 0)]
+    rows = [(1, "GL", stamp, 10.0, 11.0, 9.0, 10.5, 100, 0.0, 0.0, "1d", LATE) for stamp in stamps]
+    bars = landing.land_global_bars(spark.createDataFrame(rows, GLOBAL_QUOTES)).collect()
+    assert sorted(r["date"] for r in bars) == [s.date() for s in stamps]
