@@ -17,7 +17,7 @@ from candela.llm import windows as w
 from candela.session import ship_package
 
 PASSAGE_WORDS = 20
-_CHUNK = 8 << 20
+_CHUNK = 4 << 20
 
 
 def dedup_passages(docs: DataFrame, words: int = PASSAGE_WORDS, id_col: str = "doc_id",

@@ -16,14 +16,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-import xxhash
 import zstandard
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 _MULTIPLIERS = np.random.default_rng(20).integers(1 << 62, 1 << 63, 64).astype(np.uint64) | np.uint64(1)
 _BYTE_VALUES = np.random.default_rng(21).integers(1, 1 << 63, 256).astype(np.uint64)
-_MOST_WORDS = 1_000_000
 # A text's copy number stands above its positions in one integer.
 COPY_BITS = 32
 _NO_ID = (1 << 63) - 1
@@ -60,31 +58,51 @@ def least(values: np.ndarray, width: int) -> np.ndarray:
     return values if size == width else np.minimum(values[:size - width], values[width - size:])
 
 
+_SPACE = np.isin(np.arange(256), list(b" \t\n\r\x0b\x0c"))
+# A word's digest is a polynomial of its bytes; powers of its base and of the base's inverse.
+_BASE = 0x9E3779B97F4A7C15
+_powers = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
+
+
+def _powers_up_to(size: int) -> list[np.ndarray]:
+    if len(_powers[0]) < size:
+        for k, base in enumerate((_BASE, pow(_BASE, -1, 1 << 64))):
+            factors = np.full(size, base, np.uint64)
+            factors[0] = 1
+            _powers[k] = np.multiply.accumulate(factors)
+    return _powers
+
+
 class Words:
     """Texts as words, separated by ASCII white space."""
 
     gram = 4
 
-    def __init__(self) -> None:
-        self.known: dict[bytes, int] = {}
-
-    def _hashes(self, words: list[bytes]) -> np.ndarray:
-        if len(self.known) > _MOST_WORDS:
-            self.known.clear()
-        for word in set(words).difference(self.known):
-            self.known[word] = xxhash.xxh64_intdigest(word)
-        return np.fromiter(map(self.known.__getitem__, words), np.uint64, len(words))
-
     def read(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, bytes, np.ndarray]:
         """Item values of all texts in a row, items per text, the items as one string, and where each begins in it."""
-        split = [t.split() for t in texts]
-        words = [w for ws in split for w in ws]
-        sizes = np.fromiter(map(len, words), np.int64, len(words)) + 1
-        return (self._hashes(words), np.array([len(ws) for ws in split], np.int64), b" ".join(words) + b" ",
-                np.concatenate([[0], np.cumsum(sizes)]))
+        raw = np.frombuffer(b" ".join([*texts, b""]), np.uint8)
+        space = _SPACE[raw]
+        ends = space.copy()
+        ends[1:] &= ~space[:-1]
+        ends[:1] = False
+        bounds = np.cumsum([len(t) + 1 for t in texts])
+        lengths = np.diff(np.cumsum(ends)[bounds - 1], prepend=0) if len(texts) else np.empty(0, np.int64)
+        joined = np.where(space, np.uint8(32), raw)[~space | ends].tobytes()
+        return self.unpack(joined), lengths, joined, np.concatenate([[0], self._ends(joined) + 1])
+
+    @staticmethod
+    def _ends(packed: bytes) -> np.ndarray:
+        return np.flatnonzero(np.frombuffer(packed, np.uint8) == 32)
 
     def unpack(self, packed: bytes) -> np.ndarray:
-        return self._hashes(packed.split())
+        """The words' digests; each word in ``packed`` is followed by one space."""
+        powers, inverses = _powers_up_to(len(packed) + 1)
+        ends = self._ends(packed)
+        begins = np.concatenate([[0], ends[:-1] + 1]) if len(ends) else ends
+        sums = _BYTE_VALUES[np.frombuffer(packed, np.uint8)]
+        sums *= powers[:len(packed)]
+        sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(sums, dtype=np.uint64)])
+        return mix((sums[ends] - sums[begins]) * inverses[begins])
 
 
 class Bytes:
