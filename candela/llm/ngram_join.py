@@ -102,9 +102,9 @@ def prefix_keys(tokens: np.ndarray, levels: np.ndarray, percent: int = LEAST_PER
     key, at least ``_extra`` of the smaller size.
     """
     n = len(tokens)
+    if 100 * n < percent * (n + 1):
+        return np.empty(0, np.uint64), True  # one token more or less is too many: only an equal set is similar
     losses = n - -(-n * percent // 100)  # a similar set lacks at most so many of these tokens
-    if losses == 0:
-        return np.empty(0, np.uint64), True  # only an equal set is similar
     level = levels[tokens % np.uint64(_COUNTERS)]
     order = np.lexsort((tokens, level))
     rare = int((level == 0).sum())

@@ -94,6 +94,14 @@ def test_texts_link_as_when_all_pairs_are_compared(spark):
     assert sorted(map(tuple, join_ngrams(frame).collect())) == sorted(want)
 
 
+@pytest.mark.parametrize("copies", [1, 40])  # 40 make the shingles frequent, so that they are indexed in pairs
+def test_short_texts_link_with_one_word_more_at_either_end(spark, copies):
+    texts = ["a b c d e f g h", "a b c d e f g h i", "p q r s t u v w", "o p q r s t u v w", "a b c d e f g", "p q r s t u v x"]
+    frame = spark.createDataFrame([(k + 10 * c, t) for k, t in enumerate(texts) for c in range(copies)], "doc_id long, text string")
+    got = {(r.doc_id % 10, r.n_shingles, r.component_id) for r in join_ngrams(frame).collect()}
+    assert got == {(0, 4, 0), (1, 5, 0), (2, 4, 2), (3, 5, 2), (4, 3, 4), (5, 4, 5)}
+
+
 def test_texts_without_id_and_an_empty_table(spark):
     text = "one two three four five six"
     frame = spark.createDataFrame([(None, text), (4, text), (9, text.upper()), (None, "other")], "doc_id long, text string")
