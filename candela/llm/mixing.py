@@ -2,8 +2,9 @@
 
 Each source's documents fall by hash into blocks, so the order of its block
 numbers is already a random one. A source gets as many block draws as its target
-needs (every block once per whole repeat, then blocks in order, and documents of
-one last block). The draws of all sources are then divided among the output
+needs: every block once per whole repeat, then blocks in order. Where a block no longer
+fits, those of its documents that do are taken, and the room that is left goes on to
+the following blocks, so one very long document does not keep a source from its target. The draws of all sources are then divided among the output
 shards: a tree halves the shards and, at every node, deals that node's draws to
 its two sides by the multivariate hypergeometric distribution, that is, as if they
 were shuffled and cut. Every draw thus lands in exactly one shard, each shard holds
@@ -24,7 +25,7 @@ from candela.llm.tables import WORD, stored
 # A shard is meant to hold about this many words, dealt from about this many blocks.
 WORDS_PER_SHARD = 50_000_000
 BLOCKS_PER_SHARD = 64
-# Fewest documents in a block: the last block must offer a choice to come near its target.
+# Fewest documents in a block; documents with more than this part of their source's words can be tried first.
 _LEAST_BLOCK = 64
 
 
@@ -99,6 +100,34 @@ def split_quotas(quotas: DataFrame, shards: int, seed: int) -> DataFrame:
     return nodes.select(F.col("first").alias("shard"), F.explode("draws").alias("d")).select("shard", "d.*")
 
 
+def _room_left(room: Column, sizes: Column) -> Column:
+    """What is left of ``room`` after trying documents in turn, each taken if it fits."""
+    return F.aggregate(sizes, room, lambda left, size: left - F.when(size <= left, size).otherwise(0))
+
+
+def block_rooms(found: DataFrame, sources: DataFrame) -> DataFrame:
+    """The blocks from which documents are taken once more, each with the words it may fill: position, block, room.
+
+    ``found`` has position, block, order and size per document, ``sources`` position and rest.
+    Each turn fills the room with all later documents that fit, up to the block where
+    they become too many, and passes on what that block leaves.
+    """
+    open_ = sources.select("position", F.col("rest").alias("left"), F.lit(-2).cast("bigint").alias("after"))
+    in_order = Window.partitionBy("position").orderBy("block")
+    rooms = None
+    while rooms is None or not open_.isEmpty():
+        fitting = found.join(open_, "position").where("block > after and size > 0 and size <= left")
+        turn = fitting.groupBy("position", "left", "block").agg(F.sum("size").alias("fitting"))
+        turn = turn.withColumn("room", F.col("left") - F.sum("fitting").over(in_order) + F.col("fitting")).where("room > 0")
+        turn = stored(turn.select("position", "block", "room", "fitting"), "rooms")
+        rooms = turn if rooms is None else rooms.union(turn)
+        tried = found.join(turn.where("fitting > room"), ["position", "block"]).groupBy("position", "block", "room").agg(
+            F.array_sort(F.collect_list(F.struct("order", "size"))).alias("documents"))
+        open_ = stored(tried.select("position", _room_left(F.col("room"), F.col("documents.size")).alias("left"),
+                                    F.col("block").alias("after")).where("left >= 1"), "open-sources")
+    return rooms.select("position", "block", "room")
+
+
 def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: float = 1.5, most_repeats: int = 2,
                 words_per_shard: int = WORDS_PER_SHARD, seed: int = 17, id_col: str = "doc_id",
                 text_col: str = "text", source_col: str = "source") -> DataFrame:
@@ -107,7 +136,7 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: fl
     One row per input row: doc_id, source, size (words), source_size, target (of
     its source, in words) and shards, an array with one shard number per time the
     document is taken, at most ``most_repeats``. A source's taken words come as near
-    its target as the last block's documents allow. A null text has no words, a null
+    its target, without passing it, as trying its documents in random order allows. A null text has no words, a null
     source is a source of its own, rows that repeat an id are taken separately, and an
     empty table gives no rows. The same input and seed give the same mix.
     """
@@ -124,20 +153,21 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: fl
     sources = sources.withColumn("whole", F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0))) \
         .withColumn("rest", F.col("target") - F.col("whole") * F.col("source_size"))
     sources = stored(sources, "sources")
+    # Without a document this long the others could not fill the rest, so it is tried before them.
+    needed = (F.col("d.size") > F.col("s.source_size") - F.col("s.rest")) & (F.col("d.size") * _LEAST_BLOCK > F.col("s.source_size"))
     found = sizes.alias("d").join(sources.alias("s"), F.col("d.source").eqNullSafe(F.col("s.source"))).select(
         "d.*", "s.position", "s.source_size", "s.target",
-        F.pmod(F.xxhash64(F.lit(seed), "d.doc_id", "d.size"), F.col("s.blocks")).alias("block"))
+        F.when(needed, -1).otherwise(F.pmod(F.xxhash64(F.lit(seed), "d.doc_id", "d.size"), F.col("s.blocks"))).alias("block"),
+        F.xxhash64(F.lit(seed + 1), "d.doc_id", "d.size").alias("order"))
 
     blocks = found.groupBy("position", "block").agg(F.sum("size").alias("words")).join(
-        sources.select("position", "whole", "rest"), "position")
-    in_order = Window.partitionBy("position").orderBy("block")
-    blocks = (blocks.withColumn("number", F.row_number().over(in_order))
-              .withColumn("before", F.sum("words").over(in_order) - F.col("words"))
+        sources.select("position", "whole"), "position").join(block_rooms(found, sources), ["position", "block"], "left")
+    again = F.col("room").isNotNull().cast("int")
+    # Blocks taken once more come first, so that the draws of the last repeat are numbered without gaps.
+    blocks = (blocks.withColumn("number", F.row_number().over(Window.partitionBy("position").orderBy(again.desc(), "block")))
               .withColumn("in_source", F.count(F.lit(1)).over(Window.partitionBy("position"))))
-    again = F.when(F.col("before") < F.col("rest"), 1).otherwise(0)
     blocks = stored(blocks.select("position", "block", "number", "in_source", (F.col("whole") + again).alias("draws"),
-                                  F.when((again == 1) & (F.col("before") + F.col("words") > F.col("rest")),
-                                         F.col("rest") - F.col("before")).alias("room")), "blocks")
+                                  F.when(F.col("words") > F.col("room"), F.col("room")).alias("room")), "blocks")
 
     dealt = split_quotas(blocks.groupBy("position").agg(F.sum("draws").alias("n")), shards, seed)
     until = F.sum("n").over(Window.partitionBy("position").orderBy("shard"))
@@ -153,9 +183,9 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: fl
         "shards", F.coalesce("shards", F.array().cast("array<int>")))
     columns = ["doc_id", "source", "size", "source_size", "target", "shards"]
 
-    # One block per source at most is taken in part: its documents are tried in random order, each taken if it fits.
+    # Of a block taken in part, documents are tried in random order, each taken if it fits.
     partial = placed.where("room is not null").groupBy("position", "block", "room").agg(F.array_sort(F.collect_list(
-        F.struct(F.xxhash64(F.lit(seed + 1), "doc_id", "size").alias("order"), *columns))).alias("documents"))
+        F.struct("order", *columns))).alias("documents"))
     fits = F.aggregate("documents", F.struct(F.col("room").alias("room"), F.array().cast("array<boolean>").alias("fits")),
                        lambda s, d: F.struct((s["room"] - F.when(d["size"] <= s["room"], d["size"]).otherwise(0)).alias("room"),
                                              F.concat(s["fits"], F.array(d["size"] <= s["room"])).alias("fits")))["fits"]

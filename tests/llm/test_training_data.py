@@ -59,6 +59,19 @@ def test_mix_meets_targets_and_repeats_itself(spark):
     assert mixing.mix_sources(frame.limit(0)).count() == 0
 
 
+def test_a_very_long_document_does_not_keep_a_source_from_its_target(spark):
+    # Of each source's 60,000 words, one document has 24,000; which place it has in the random order differs.
+    docs = [(10_000 * s + k, "w " * (20 + k % 9 if k else 24_000), f"s{s}") for s in range(16) for k in range(1500)]
+    frame = spark.createDataFrame(docs, "doc_id long, text string, source string").repartition(8)
+    for share in (0.5, 0.8):
+        rows = mixing.mix_sources(frame, weights=(1,), share=share, most_repeats=1).collect()
+        taken = collections.Counter()
+        for r in rows:
+            assert len(r.shards) <= 1
+            taken[r.source] += r.size * len(r.shards)
+        assert taken == {r.source: pytest.approx(r.target, rel=0.01) for r in rows}
+
+
 ODD_TEXTS = ["It's 3,141 O'Neil's co-op!!! ###", "ΟΔΟΣ Σ", "İstanbul ǅ", "a\x1cb c\x1f", "é ́x", "|a| | b|c", "", " \n\t",
              "x y z", "<|endoftext|> hi", "漢字 かな", "don't. 'tis 'Twas", "A" * 5000, "tab\x85next"]
 
