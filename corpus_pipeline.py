@@ -29,10 +29,19 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document, the one with the smallest id, of each group of near-duplicates."""
-    groups = ngram_join.join_ngrams(docs)
-    copies = groups.where("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    """Keep one document, the one with the smallest id, of each group of near-duplicates.
+
+    Documents are told apart by id and text together, so ids may repeat or be null; of equal rows one stays.
+    """
+    keyed = docs.withColumn("_row", F.xxhash64("doc_id", "text"))
+    groups = ngram_join.join_ngrams(keyed, id_col="_row").where("n_shingles > 0").groupBy(
+        F.col("doc_id").alias("_row"), "component_id").agg(F.count(F.lit(1)).alias("n"))
+    rows = stored(groups.join(keyed.select("_row", "doc_id").distinct(), "_row"), "rows")
+    first = rows.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row")).alias("first"))
+    marked = stored(rows.join(first, "component_id").withColumn("stays", F.col("_row") == F.col("first._row")).where(
+        "n > 1 or not stays").select("_row", "stays"), "marked")
+    repeated = keyed.join(marked.where("stays"), "_row", "left_semi").dropDuplicates(["_row"])
+    return keyed.join(marked, "_row", "left_anti").unionByName(repeated).select(*docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -189,6 +189,17 @@ def test_nothing_is_kept_inside_something_dropped():
     assert kept.tolist() == [True, True, True, True, False]
 
 
+def test_near_duplicates_are_told_apart_by_id_and_text(spark):
+    import corpus_pipeline
+
+    text, other = "one two three four five six", "seven eight nine ten eleven twelve"
+    rows = [(1, text), (2, text), (2, other), (3, "a b c"), (3, "a b c"), (None, "d e f"), (None, "d e f"), (None, text), (4, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    left = corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()
+    assert collections.Counter(map(tuple, left)) == collections.Counter(
+        [(1, text), (2, other), (3, "a b c"), (None, "d e f"), (4, "")])
+
+
 def test_pipeline_on_odd_rows(spark):
     import corpus_pipeline
 
