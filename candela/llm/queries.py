@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candela.llm import exact_dedup as exact
-from candela.llm import extraction, line_dedup, mixing, ngram_join, packing, passage_dedup, quality, suffix_dedup, vector_dedup
+from candela.llm import best_fit, divergence, extraction, line_dedup, mixing, ngram_join, packing, passage_dedup, quality, suffix_dedup, vector_dedup
 from candela.llm.tables import read_table, schema_of, table_path
 
 
@@ -76,3 +76,14 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share at least 80 % of their five-word shingles."""
     return ngram_join.join_ngrams(read_table(spark, data_dir, "documents"))
+
+
+def source_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the sources of each language differ in their words, and the words that set each source apart."""
+    return divergence.source_divergence(read_table(spark, data_dir, "documents"))
+
+
+def whole_document_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each tokenised document lies in as few training sequences of 4096 tokens as possible."""
+    return best_fit.pack_best_fit(read_table(spark, data_dir, "documents"), packing.tokenizer_file()).select(
+        "doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
