@@ -68,10 +68,6 @@ def prepare(selected: DataFrame, features: list[str] = ENSEMBLE_FEATURES) -> Dat
     )
 
 
-def _split_part(df: DataFrame) -> DataFrame:
-    return df.withColumn("_part", F.when(F.col("is_test"), F.lit("test")).otherwise(F.lit("train")))
-
-
 def fit_linear(prepared: DataFrame) -> DataFrame:
     """Per-symbol OLS coefficients on the standardised features (training rows)."""
     rows = prepared.where(F.col("enough") & ~F.col("is_test"))
@@ -101,9 +97,19 @@ class RandomFourierFeatures:
         self.w = np.sqrt(2.0 * self.gamma) * np.concatenate(groups, axis=1)[:, :half] * lengths
         self.scale = np.sqrt(1.0 / half)
 
-    def __call__(self, xs: np.ndarray, _rows=None) -> np.ndarray:
-        angles = xs @ self.w
-        return self.scale * np.concatenate([np.cos(angles), np.sin(angles)], axis=1)
+    def __call__(self, xs: np.ndarray) -> np.ndarray:
+        return np.concatenate([block for _, block in self.blocks(xs)], axis=1)
+
+    def blocks(self, xs: np.ndarray, directions: int = 256):
+        """The features of ``xs`` a few at a time, each part with the slice of coefficients it belongs to."""
+        for begin in range(0, self.w.shape[1], directions):
+            angles = xs @ self.w[:, begin:begin + directions]
+            at = slice(2 * begin, 2 * begin + 2 * angles.shape[1])
+            yield at, self.scale * np.concatenate([np.cos(angles), np.sin(angles)], axis=1)
+
+    def combine(self, xs: np.ndarray, coef: np.ndarray) -> np.ndarray:
+        """The features of ``xs`` weighted by ``coef``."""
+        return sum(block @ coef[at] for at, block in self.blocks(xs))
 
 
 def fit_kernel(prepared: DataFrame, n_features: int = KERNEL_FEATURES, penalty: float = KERNEL_PENALTY,
@@ -111,7 +117,8 @@ def fit_kernel(prepared: DataFrame, n_features: int = KERNEL_FEATURES, penalty:
     """Per-symbol ridge on random Fourier features of the standardised inputs.
 
     Solved in the space of a symbol's daily training rows, which are fewer than the
-    features: more features make the kernel more exact without enlarging a shuffle.
+    features: more features make the kernel more exact without enlarging a shuffle. The
+    rows' kernel matrix is added up over blocks of features, which are never held all at once.
     """
     ship_package(prepared.sparkSession)
     rff = RandomFourierFeatures(len(ENSEMBLE_FEATURES), n_features, seed=seed)
@@ -119,9 +126,11 @@ def fit_kernel(prepared: DataFrame, n_features: int = KERNEL_FEATURES, penalty:
     schema = T.StructType([rows.schema["symbol"]] + lstsq.COEF_SCHEMA_FIELDS)
 
     def solve(pdf: pd.DataFrame) -> pd.DataFrame:
-        phi, y = rff(np.stack(pdf["x"].to_numpy())), pdf["y_z"].to_numpy(dtype=float)
-        coef = phi.T @ np.linalg.solve(phi @ phi.T + penalty * np.eye(len(y)), y)
-        mse = float(np.mean((phi @ coef - y) ** 2))
+        xs, y = np.stack(pdf["x"].to_numpy()), pdf["y_z"].to_numpy(dtype=float)
+        kernel = sum(block @ block.T for _, block in rff.blocks(xs))
+        dual = np.linalg.solve(kernel + penalty * np.eye(len(y)), y)
+        coef = np.concatenate([block.T @ dual for _, block in rff.blocks(xs)])
+        mse = float(np.mean((kernel @ dual - y) ** 2))
         return pd.DataFrame([[pdf["symbol"].iloc[0], 0.0, coef.tolist(), penalty, len(y), mse, 0, None, "ok"]],
                             columns=schema.fieldNames())
 
@@ -141,7 +150,7 @@ def score_kernel(rows: DataFrame, coefs: DataFrame, n_features: int = KERNEL_FEA
     def score(part: pd.DataFrame, fitted: pd.DataFrame) -> pd.DataFrame:
         if part.empty or fitted.empty:
             return pd.DataFrame(columns=schema.fieldNames())
-        scaled = rff(np.stack(part["x"].to_numpy())) @ np.asarray(fitted["coef"].iloc[0])
+        scaled = rff.combine(np.stack(part["x"].to_numpy()), np.asarray(fitted["coef"].iloc[0]))
         return part.assign(prediction=scaled * part["y_sd"] + part["y_mean"])[schema.fieldNames()]
 
     return rows.groupBy("symbol").cogroup(coefs.select("symbol", "coef").groupBy("symbol")).applyInPandas(score, schema)
@@ -275,14 +284,23 @@ def last_bar_inputs(bars: DataFrame, prepared: DataFrame, features: list[str] =
     The bar is standardised with the symbol's training scaler. Symbols whose last bar
     lacks a feature are left out.
     """
+    last = ensemble_features(bars, features).withColumn("_end", F.max("date").over(Window.partitionBy("symbol")))
+    last = last.where(F.col("date") == F.col("_end")).withColumn("target", F.lit(None).cast("double"))
+    return member_inputs(last, prepared, features)
+
+
+def member_inputs(rows: DataFrame, prepared: DataFrame, features: list[str] = ENSEMBLE_FEATURES) -> DataFrame:
+    """Rows of symbol, date, features and target as input for members fitted on ``prepared``.
+
+    Standardised with each symbol's training scaler. Rows that lack a feature, and those
+    of symbols too short to train on, are left out.
+    """
     scaler = prepared.where(F.col("enough")).groupBy("symbol").agg(
         *[F.first(c).alias(c) for c in ("x_mean", "x_sd", "y_mean", "y_sd")])
-    last = ensemble_features(bars, features).withColumn("_end", F.max("date").over(Window.partitionBy("symbol")))
-    last = last.where(F.col("date") == F.col("_end")).dropna(subset=features)
     raw = F.array(*[F.col(c).cast("double") for c in features])
     scaled = F.zip_with(F.zip_with(raw, "x_mean", lambda a, m: a - m), "x_sd", lambda d, s: d / s)
-    return last.join(scaler, "symbol").select(
-        "symbol", "date", F.lit(None).cast("double").alias("target"), F.lit(True).alias("is_test"),
+    return rows.dropna(subset=features).join(scaler, "symbol").select(
+        "symbol", "date", "target", F.lit(True).alias("is_test"),
         F.lit(True).alias("enough"), scaled.alias("x"), "y_mean", "y_sd")
 
 

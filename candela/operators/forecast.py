@@ -21,16 +21,27 @@ MIN_HISTORY_DAYS = 365
 FORECAST_STEPS = 7
 
 
+def _dates_after(last: Column, periods: int, freq: str) -> Column:
+    """The ``periods`` dates after ``last``: every day, every Sunday or every last day of a month."""
+    if freq not in ("D", "W", "M"):
+        raise ValueError(f"freq must be 'D', 'W' or 'M', not {freq!r}")
+    steps = F.sequence(F.lit(0), F.lit(periods - 1))
+    if freq == "M":
+        return F.transform(steps, lambda k: F.last_day(F.add_months(F.trunc(F.date_add(last, 1), "month"), k)))
+    first, days = (F.date_add(last, 1), 1) if freq == "D" else (F.next_day(last, "Sunday"), 7)
+    return F.transform(steps, lambda k: F.date_add(first, k * days))
+
+
 def future_dates(series: DataFrame, periods: int = HORIZON_DAYS, include_history: bool = False,
-                 date_col: str = "date") -> DataFrame:
-    """The next ``periods`` calendar days after each symbol's last date.
+                 date_col: str = "date", freq: str = "D") -> DataFrame:
+    """The next ``periods`` dates after each symbol's last one, at frequency ``freq``.
 
-    Weekends are included. With ``include_history`` the symbol's own dates come
-    first, flagged ``is_history``.
+    'D' gives every calendar day, weekends included, 'W' every Sunday and 'M' the last
+    day of every month. With ``include_history`` the symbol's own dates come first,
+    flagged ``is_history``.
     """
     last = series.groupBy("symbol").agg(F.max(date_col).alias("_last"))
-    future = last.select("symbol", F.explode(F.sequence(F.date_add("_last", 1),
-                                                        F.date_add("_last", periods))).alias("ds"))
+    future = last.select("symbol", F.explode(_dates_after(F.col("_last"), periods, freq)).alias("ds"))
     future = future.withColumn("is_history", F.lit(False))
     if include_history:
         hist = series.select("symbol", F.col(date_col).alias("ds")).withColumn("is_history", F.lit(True))

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from candela.operators import lstsq
-from candela.operators.forecast import CUTOFF_SPACING_DAYS, HORIZON_DAYS, with_cutoffs
+from candela.operators.forecast import CUTOFF_SPACING_DAYS, HORIZON_DAYS, future_dates, with_cutoffs
 
 CHANGEPOINTS = 25
 CHANGEPOINT_RANGE = 0.8
@@ -113,17 +113,21 @@ def design(rows: DataFrame, keys: list[str], train: str = "is_train") -> DataFra
     """
     df = rows.join(design_constants(rows, keys, train), keys)
     tr = F.col(train)
+    x = _design_vector(F.when(tr, F.col("volume")).otherwise(F.col("_vlast")),
+                       F.when(tr, F.col("volatility")).otherwise(F.col("_olast")))
+    ymax = F.when(F.col("_ymax") > 0, F.col("_ymax")).otherwise(F.lit(1.0))
+    return df.withColumns({"x": x, "y_s": F.col("y") / ymax, "_scale": ymax})
+
+
+def _design_vector(volume, volatility):
+    """The features of a row on day ``ds``, from its regressors and its key's constants."""
     t = F.datediff("ds", "_first") / F.col("_span")
     hinges = [F.greatest(t - F.col("_cp_t")[k], F.lit(0.0)) for k in range(CHANGEPOINTS)]
-    vol = F.when(tr, F.col("volume")).otherwise(F.col("_vlast"))
-    vola = F.when(tr, F.col("volatility")).otherwise(F.col("_olast"))
-    vz = (vol - F.col("_vm")) / F.when(F.col("_vs") > 0, F.col("_vs")).otherwise(F.lit(1.0))
-    oz = (vola - F.col("_om")) / F.when(F.col("_os") > 0, F.col("_os")).otherwise(F.lit(1.0))
+    vz = (volume - F.col("_vm")) / F.when(F.col("_vs") > 0, F.col("_vs")).otherwise(F.lit(1.0))
+    oz = (volatility - F.col("_om")) / F.when(F.col("_os") > 0, F.col("_os")).otherwise(F.lit(1.0))
     day = F.datediff("ds", F.lit("1970-01-01")).cast("double")
-    x = F.array(t, *hinges, *_fourier(day, YEARLY_PERIOD, YEARLY_ORDER),
-                *_fourier(day, WEEKLY_PERIOD, WEEKLY_ORDER), vz, oz)
-    ymax = F.when(F.col("_ymax") > 0, F.col("_ymax")).otherwise(F.lit(1.0))
-    return df.withColumns({"_t": t, "x": x, "y_s": F.col("y") / ymax, "_scale": ymax})
+    return F.array(t, *hinges, *_fourier(day, YEARLY_PERIOD, YEARLY_ORDER),
+                   *_fourier(day, WEEKLY_PERIOD, WEEKLY_ORDER), vz, oz)
 
 
 def fit(designed: DataFrame, keys: list[str], train: str = "is_train") -> DataFrame:
@@ -136,11 +140,16 @@ def model_table(designed: DataFrame, params: DataFrame, keys: list[str] = ("symb
     """Parameters with the per-key design constants needed to score new dates.
 
     Adds the first and last training date, the scale of the target, the
-    changepoint dates and the regressor scalers and last values to each row of
-    ``params``.
+    changepoint dates, the regressor scalers and last values, and the mean squared
+    one-day change of the target to each row of ``params``.
     """
     keys = list(keys)
-    consts = designed.groupBy(*keys).agg(
+    before = Window.partitionBy(*keys).orderBy("ds")
+    trained = designed.where("is_train").drop("x")
+    trained = trained.withColumn("_sq", (F.col("y") - F.lag("y").over(before)) ** 2
+                                 / F.datediff("ds", F.lag("ds").over(before)))
+    consts = trained.groupBy(*keys).agg(
+        F.coalesce(F.avg("_sq"), F.lit(0.0)).alias("day_variance"),
         F.first("_first").alias("first_date"), F.first("_lastd").alias("last_date"),
         F.first("_scale").alias("y_scale"), F.first("changepoints").alias("changepoints"),
         F.first("_vm").alias("volume_mean"), F.first("_vs").alias("volume_sd"),
@@ -172,34 +181,57 @@ def fitted_history(series: DataFrame) -> DataFrame:
     return predict(designed, params, ["symbol"]).select("symbol", "ds", "y", "yhat")
 
 
-def interval_forecast(series: DataFrame, periods: int = HORIZON_DAYS, z: float = INTERVAL_Z) -> DataFrame:
-    """Point forecasts with lower and upper bounds for the next ``periods`` calendar days.
+def fit_models(series: DataFrame) -> DataFrame:
+    """One model per symbol, fitted on all its rows, with everything that :func:`score` needs."""
+    return model_table(*fit_seasonal_trend(series))
+
 
-    Future days carry the last volume and volatility forward. The half-width
-    grows with the horizon: z * sqrt(s^2 + h * d^2), with s the residual
-    deviation and d^2 the mean squared one-day change of the series, since
-    prices wander like a random walk around the fitted trend.
+def score(rows: DataFrame, models: DataFrame, z: float = INTERVAL_Z) -> DataFrame:
+    """Add ``yhat``, ``yhat_lower`` and ``yhat_upper`` to rows of symbol, ds, volume and volatility.
+
+    Uses only what ``models`` (see :func:`fit_models`) holds, so models may have been
+    stored long ago. Missing regressors take the last values known when the model was
+    fitted. The half-width of the bounds grows with the days h since then:
+    z * sqrt(s^2 + h * d^2), with s the residual deviation and d^2 the mean squared
+    one-day change of the series, since prices wander like a random walk around the
+    fitted trend. Symbols without a fitted model give no rows.
+    """
+    span = F.greatest(F.datediff("last_date", "first_date"), F.lit(1)).cast("double")
+    ready = models.where(F.col("status") == "ok").select(
+        "symbol", "coef", "intercept", "train_mse", "day_variance", "y_scale", F.col("last_date").alias("_lastd"),
+        F.col("first_date").alias("_first"), span.alias("_span"),
+        F.transform("changepoints", lambda c: F.datediff(c, F.col("first_date")) / span).alias("_cp_t"),
+        F.col("volume_mean").alias("_vm"), F.col("volume_sd").alias("_vs"), F.col("volume_last").alias("_vlast"),
+        F.col("volatility_mean").alias("_om"), F.col("volatility_sd").alias("_os"), F.col("volatility_last").alias("_olast"))
+    df = rows.join(ready, "symbol")
+    x = _design_vector(F.coalesce("volume", "_vlast"), F.coalesce("volatility", "_olast"))
+    dot = F.aggregate(F.zip_with(x, F.col("coef"), lambda a, b: a * b), F.lit(0.0), lambda total, v: total + v)
+    days = F.greatest(F.datediff("ds", "_lastd"), F.lit(0))
+    df = df.withColumns({"yhat": (F.col("intercept") + dot) * F.col("y_scale"),
+                         "_sd": F.sqrt(F.col("train_mse") * F.col("y_scale") ** 2 + days * F.col("day_variance"))})
+    return df.select(*rows.columns, "yhat", (F.col("yhat") - z * F.col("_sd")).alias("yhat_lower"),
+                     (F.col("yhat") + z * F.col("_sd")).alias("yhat_upper"))
+
+
+def forecast_chart(series: DataFrame, models: DataFrame, periods: int = HORIZON_DAYS, freq: str = "D",
+                   include_history: bool = True, z: float = INTERVAL_Z) -> DataFrame:
+    """What a forecast chart shows: the fit over the history, then ``periods`` future dates, with bounds.
+
+    Future dates follow ``freq`` (see :func:`forecast.future_dates`) and carry the last
+    regressors forward. One row per (symbol, ds): is_history, y (null in the future), yhat
+    and its bounds.
     """
-    hist = history_rows(series)
-    last = hist.groupBy("symbol").agg(F.max("ds").alias("_end"))
-    future = last.select("symbol", F.explode(F.sequence(F.date_add("_end", 1),
-                                                        F.date_add("_end", periods))).alias("ds"))
-    future = future.select("symbol", "ds", F.lit(None).cast("double").alias("y"),
-                           F.lit(None).cast("double").alias("volume"),
-                           F.lit(None).cast("double").alias("volatility"), F.lit(False).alias("is_train"))
-    both = hist.unionByName(future)
-    designed = design(both, ["symbol"]).persist(StorageLevel.MEMORY_AND_DISK)
-    params = fit(designed, ["symbol"])
-    w = Window.partitionBy("symbol").orderBy("ds")
-    step = hist.select("symbol", ((F.col("y") - F.lag("y").over(w)) ** 2
-                                  / F.datediff("ds", F.lag("ds").over(w))).alias("_sq"))
-    drift = step.groupBy("symbol").agg(F.avg("_sq").alias("_d2"))
-    pred = predict(designed.where(~F.col("is_train")), params, ["symbol"])
-    pred = pred.join(params.select("symbol", "train_mse"), "symbol").join(drift, "symbol", "left")
-    horizon = F.datediff("ds", "_lastd")
-    sd = F.sqrt(F.col("train_mse") * F.col("_scale") ** 2 + horizon * F.coalesce(F.col("_d2"), F.lit(0.0)))
-    return pred.select("symbol", "ds", "yhat", (F.col("yhat") - z * sd).alias("yhat_lower"),
-                       (F.col("yhat") + z * sd).alias("yhat_upper"))
+    empty = [F.lit(None).cast("double").alias(c) for c in ("y", "volume", "volatility")]
+    rows = future_dates(series, periods, date_col="ds", freq=freq).select("symbol", "ds", "is_history", *empty)
+    if include_history:
+        rows = rows.unionByName(series.withColumn("is_history", F.lit(True)))
+    return score(rows, models, z).select("symbol", "ds", "is_history", "y", "yhat", "yhat_lower", "yhat_upper")
+
+
+def interval_forecast(series: DataFrame, periods: int = HORIZON_DAYS, z: float = INTERVAL_Z) -> DataFrame:
+    """Point forecasts with lower and upper bounds for the next ``periods`` calendar days."""
+    chart = forecast_chart(series, fit_models(series), periods, include_history=False, z=z)
+    return chart.select("symbol", "ds", "yhat", "yhat_lower", "yhat_upper")
 
 
 def rolling_origin_cv(series: DataFrame, horizon: int = HORIZON_DAYS,

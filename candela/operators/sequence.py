@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candela.operators import blend, lstsq
-from candela.operators.features import TEST_FRACTION
+from candela.operators.features import TEST_FRACTION, minmax_scale, target_sequences
 from candela.operators.forecast import FORECAST_STEPS, recursive_forecast
 from candela.operators.windows import ROW, series_window, whole
 
@@ -79,6 +79,25 @@ def _fitted_step(window, size: int):
                                             F.lit(0.0), lambda s, v: s + v)
 
 
+def fit_models(bars: DataFrame) -> DataFrame:
+    """One model per symbol with the scaler of its closes: all that :func:`forecast_from_models` needs."""
+    scaled = minmax_scale(bars)
+    scaler = scaled.groupBy("symbol").agg(F.first("lo").alias("lo"), F.first("hi").alias("hi"))
+    return fit_sequence_model(target_sequences(scaled)).join(scaler, "symbol")
+
+
+def scaled_closes(bars: DataFrame, models: DataFrame) -> DataFrame:
+    """Closes on the scale of their symbol's fitted model, with that scaler; other columns stay."""
+    span = F.when(F.col("hi") == F.col("lo"), F.lit(1.0)).otherwise(F.col("hi") - F.col("lo"))
+    return bars.join(models.select("symbol", "lo", "hi"), "symbol").withColumn(
+        "scaled_close", (F.col("close") - F.col("lo")) / span)
+
+
+def forecast_from_models(bars: DataFrame, models: DataFrame, steps: int = FORECAST_STEPS) -> DataFrame:
+    """Forecast the next ``steps`` closes from each symbol's last bars with stored ``models``; nothing is fitted."""
+    return sequence_forecast(scaled_closes(bars, models), models, steps)
+
+
 def sequence_forecast(scaled: DataFrame, params: DataFrame, steps: int = FORECAST_STEPS) -> DataFrame:
     """Recursive multi-step forecast with each symbol's fitted sequence model.
 

@@ -18,6 +18,13 @@ def store_folder(spark: SparkSession, name: str, folder: str | None = None) -> s
     return folder if folder else scratch_path(spark, name)
 
 
+def load_table(spark: SparkSession, path: str) -> DataFrame | None:
+    """The table that an earlier run finished writing at ``path``, or None."""
+    done = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")
+    files = done.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return spark.read.parquet(path) if files.exists(done) else None
+
+
 def save_table(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` as Parquet at ``path``, replacing it, and return it read back."""
     df.write.mode("overwrite").parquet(path)

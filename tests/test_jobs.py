@@ -40,7 +40,7 @@ def test_job_runs_on_odd_tables(spark, odd_dir, name):
     assert isinstance(rows, list)
     keys = {"symbol", "date", "model", "sector", "lookup_id", "feature", "cutoff", "ds", "split",
             "rank", "entry_id", "data_type", "source", "start_date", "end_date", "export_date", "step",
-            "market", "position"}
+            "market", "position", "bar_interval"}
     key_cols = [c for c in result.columns if c in keys]
     if key_cols and name not in ("route_feeds",):
         assert len({tuple(r[c] for c in key_cols) for r in rows}) == len(rows)
