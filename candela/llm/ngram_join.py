@@ -11,13 +11,15 @@ only orders the tokens, and any order finds all links.
 
 Texts with the same set of n-grams are one node. Texts under a common key are
 candidates. They are verified against one text of each key first, and joined into
-components; only candidates still in different components are verified further, until
-none is left. So a group of thousands of copies costs about one check each.
+components. So a group of thousands of copies costs about one check each. Candidates
+still in different components, mostly unlike texts with a common passage, are then
+compared in blocks inside a task: keys with a common member share a block, small bit sets
+rule most pairs out, and only links that join two components leave the task.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -36,8 +38,10 @@ LEAST_PERCENT = 80
 _COUNTERS, _PARTS = 1 << 23, 64
 _FREQUENT = 16
 _CHUNK = 4 << 20
-# Rounds that check every candidate against one text per key, before all that is left is checked.
+# Rounds that check every candidate against one text per key, before what is left is compared in blocks.
 _STAR_ROUNDS = 3
+# Such blocks hold about so many tokens, and so many bits are in memory at once.
+_BLOCK_TOKENS, _BLOCK_BITS = 1 << 20, 1 << 22
 # Prefixes are extended by a set's size over this, and so many more tokens must then be shared.
 _EXTENDED = 10
 _ALWAYS = 1 << 40
@@ -78,20 +82,19 @@ def _counted(counters: np.ndarray) -> pd.DataFrame:
     return pd.DataFrame({"part": np.arange(_PARTS), "counts": [squeeze(c.tobytes()) for c in np.split(counters, _PARTS)]})
 
 
-def _added(counted: DataFrame) -> np.ndarray:
-    """The sum of all tasks' counters: a table of fixed size."""
+def _added(counted: DataFrame, finish: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+    """The sum of all tasks' counters, a table of fixed size, each part of it made small by ``finish``."""
     def add(rows: pd.DataFrame) -> pd.DataFrame:
         open_ = zstandard.ZstdDecompressor().decompress
         total = np.zeros(_COUNTERS // _PARTS, np.uint64)
         for counts in rows["counts"]:
             total += np.frombuffer(open_(counts), np.uint32)
-        return pd.DataFrame({"part": [rows["part"].iloc[0]],
-                             "counts": [np.minimum(total, (1 << 32) - 1).astype(np.uint32).tobytes()]})
+        return pd.DataFrame({"part": [rows["part"].iloc[0]], "counts": [finish(total).astype(np.uint8).tobytes()]})
 
-    table = np.zeros((_PARTS, _COUNTERS // _PARTS), np.uint32)
-    for part, counts in counted.groupBy("part").applyInPandas(add, "part int, counts binary").collect():
-        table[part] = np.frombuffer(bytes(counts), np.uint32)
-    return table.ravel()
+    empty = finish(np.zeros(_COUNTERS // _PARTS, np.uint64)).astype(np.uint8)
+    parts = {r.part: np.frombuffer(r.counts, np.uint8)
+             for r in counted.groupBy("part").applyInPandas(add, "part int, counts binary").collect()}
+    return np.concatenate([parts.get(part, empty) for part in range(_PARTS)])
 
 
 def prefix_keys(tokens: np.ndarray, levels: np.ndarray, percent: int = LEAST_PERCENT) -> tuple[np.ndarray, bool]:
@@ -165,8 +168,8 @@ def join_ngrams(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int = LEAS
     def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counters = np.zeros(_COUNTERS, np.uint32)
         for part, sets in _sets_in(batches, words):
-            counters += np.bincount((np.concatenate(sets) % np.uint64(_COUNTERS)).astype(np.int64),
-                                    minlength=_COUNTERS).astype(np.uint32)
+            slots, times = np.unique(np.concatenate(sets) % np.uint64(_COUNTERS), return_counts=True)
+            counters[slots.astype(np.int64)] += times.astype(np.uint32)
             yield pd.DataFrame({"doc_id": part["_id"].astype("Int64").array, "n_shingles": [len(s) for s in sets],
                                 "node": [node_key(s) for s in sets], "part": None, "counts": None})
         if counters.any():
@@ -175,10 +178,10 @@ def join_ngrams(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int = LEAS
     described = stored(rows.mapInPandas(
         describe, "doc_id bigint, n_shingles bigint, node bigint, part int, counts binary"), "described")
     nodes = described.where("part is null").select("doc_id", "n_shingles", "node")
-    counts = _added(described.where("part is not null").select("part", "counts"))
-    frequent = max(_FREQUENT, 4 * counts.mean())
-    levels = docs.sparkSession.sparkContext.broadcast(
-        np.ceil(np.maximum(0, np.log2(np.maximum(counts, 1) / frequent))).astype(np.uint8))
+    frequent = max(_FREQUENT, 4 * (nodes.agg(F.sum("n_shingles")).first()[0] or 0) / _COUNTERS)
+    levels = docs.sparkSession.sparkContext.broadcast(_added(
+        described.where("part is not null").select("part", "counts"),
+        lambda counts: np.ceil(np.maximum(0, np.log2(np.maximum(counts, 1) / frequent)))))
     buckets = w.bucket_count(docs)
 
     def index(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -231,8 +234,8 @@ def _candidate_sets(rows: DataFrame, lists: DataFrame, words: int) -> DataFrame:
             counters[(batch["node"].to_numpy().view(np.uint64) % np.uint64(_COUNTERS)).astype(np.int64)] = 1
         yield _counted(counters)
 
-    marked = rows.sparkSession.sparkContext.broadcast(np.packbits(
-        _added(lists.select("node").distinct().mapInPandas(mark, "part int, counts binary")) > 0))
+    marked = rows.sparkSession.sparkContext.broadcast(_added(
+        lists.select("node").distinct().mapInPandas(mark, "part int, counts binary"), lambda counts: np.packbits(counts > 0)))
 
     def collect(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         bits = np.unpackbits(marked.value)
@@ -244,6 +247,86 @@ def _candidate_sets(rows: DataFrame, lists: DataFrame, words: int) -> DataFrame:
     return stored(rows.mapInPandas(collect, "node bigint, size bigint, tokens binary").dropDuplicates(["node"]), "sets")
 
 
+def _similar(x: np.ndarray, y: np.ndarray, percent: int) -> bool:
+    both = np.sort(np.concatenate([x, y]), kind="stable")
+    shared = int((both[1:] == both[:-1]).sum())
+    return 100 * shared >= percent * (len(x) + len(y) - shared)
+
+
+def _bit_rows(sets: list[np.ndarray], width: int) -> np.ndarray:
+    """The sets as rows of zeros and ones, each token reduced to one of ``width`` bits."""
+    rows = np.zeros((len(sets), width), np.float32)
+    rows[np.repeat(np.arange(len(sets)), [len(s) for s in sets]),
+         (np.concatenate(sets) % np.uint64(width)).astype(np.int64)] = 1
+    return rows
+
+
+def close_pairs(one: list[np.ndarray], two: list[np.ndarray], percent: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Positions (in ``one``, in ``two``) of sets that may be similar: all pairs that are, and few others."""
+    sizes = [np.array([len(s) for s in sets]) for sets in (one, two)]
+    widths = [np.maximum(8, np.ceil(np.log2(np.maximum(s, 1))).astype(int) + 1) for s in sizes]
+    for width in np.unique(widths[0]).tolist():
+        step = max(1, _BLOCK_BITS >> width)
+        # Sizes of similar sets are close, so their widths are the same or neighbours.
+        left, right = np.flatnonzero(widths[0] == width), np.flatnonzero(abs(widths[1] - width) <= 1)
+        for b in (right[k:k + step] for k in range(0, len(right), step)):
+            columns = _bit_rows([two[k] for k in b], 1 << width)
+            for a in (left[k:k + step] for k in range(0, len(left), step)):
+                rows = _bit_rows([one[k] for k in a], 1 << width)
+                shared, sa, sb = rows @ columns.T, sizes[0][a][:, None], sizes[1][b][None, :]
+                needed = -(-percent * (sa + sb) // (100 + percent))
+                # A bit that only one set has stands for a token that the other lacks.
+                x, y = np.nonzero((rows.sum(axis=1)[:, None] - shared <= sa - needed) &
+                                  (columns.sum(axis=1)[None, :] - shared <= sb - needed))
+                yield a[x], b[y]
+
+
+def joining_links(rows: pd.DataFrame, percent: int) -> pd.DataFrame:
+    """Links (a, b) that join all components which similar sets among ``rows`` connect, and no more than that takes.
+
+    ``rows`` has node, component, tokens and side. Rows of side 0 are compared with those
+    of side 1, or with one another if there are none.
+    """
+    sets, nodes = [np.frombuffer(t, np.uint64) for t in rows["tokens"]], rows["node"].to_numpy()
+    parent, found = {c: c for c in rows["component"]}, []
+
+    def top(c: int) -> int:
+        while parent[c] != c:
+            parent[c] = c = parent[parent[c]]
+        return c
+
+    component, side = rows["component"].tolist(), rows["side"].to_numpy()
+    one = np.flatnonzero(side == 0)
+    two = np.flatnonzero(side == 1) if side.any() else one
+    for a, b in close_pairs([sets[k] for k in one], [sets[k] for k in two], percent):
+        for x, y in zip(one[a].tolist(), two[b].tolist()):
+            p, q = top(component[x]), top(component[y])
+            if p != q and _similar(sets[x], sets[y], percent):
+                parent[p] = q
+                found.append((min(nodes[x], nodes[y]), max(nodes[x], nodes[y])))
+    return pd.DataFrame(found, columns=["a", "b"], dtype=np.int64)
+
+
+def _linked_in_blocks(members: DataFrame, open_: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links that join all similar candidates of the open lists; no task gets more than two blocks of them.
+
+    Lists of one group of texts mostly have the same hub. They are compared together, so that
+    a text is sent and compared once for all of them.
+    """
+    dealt = members.join(open_.select("list", F.col("hub.node").alias("hub")), "list").select(
+        "hub", "node", "size", "component").distinct()
+    blocks = dealt.groupBy("hub").agg(F.ceil(F.sum("size") / _BLOCK_TOKENS).cast("int").alias("blocks"))
+    dealt = dealt.join(blocks, "hub").withColumn("own", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
+    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
+        "hub", F.least("own", "other").alias("one"), F.greatest("own", "other").alias("two"), "node", "component",
+        (F.col("own") > F.col("other")).cast("int").alias("side"))
+    # Little data, but much to compare: spread over as many tasks as there are partitions.
+    tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return dealt.join(sets.select("node", "tokens"), "node").repartition(tasks, "hub", "one", "two").groupBy(
+        "hub", "one", "two").applyInPandas(
+        lambda rows: joining_links(rows, percent), "a bigint, b bigint")
+
+
 def _components(lists: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Components of the nodes in ``lists``: id and component_id."""
     sizes = sets.select("node", "size")
@@ -260,20 +343,16 @@ def _components(lists: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         if open_.isEmpty():
             break
         if turn < _STAR_ROUNDS:
-            pairs = at.join(open_, "list").select("node", "size", "component", F.col("hub.node").alias("other"),
-                                                  F.col("hub.size").alias("other_size"), F.col("hub.component").alias("other_component"))
+            close = F.least("size", "hub.size") * 100 >= F.greatest("size", "hub.size") * percent
+            pairs = at.join(open_, "list").where((F.col("component") != F.col("hub.component")) & close).select(
+                F.least("node", "hub.node").alias("a"), F.greatest("node", "hub.node").alias("b")).distinct()
+            if tested is not None:
+                pairs = pairs.join(tested, ["a", "b"], "left_anti")
+            pairs = stored(pairs, "pairs")
+            found = stored(_verified(pairs, sets, percent), "links")
+            tested = pairs if tested is None else tested.union(pairs)
         else:
-            left = at.join(open_.select("list"), "list")
-            pairs = left.join(left.select("list", F.col("node").alias("other"), F.col("size").alias("other_size"),
-                                          F.col("component").alias("other_component")), "list")
-        close = F.least("size", "other_size") * 100 >= F.greatest("size", "other_size") * percent
-        pairs = pairs.where((F.col("component") != F.col("other_component")) & close).select(
-            F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct()
-        if tested is not None:
-            pairs = pairs.join(tested, ["a", "b"], "left_anti")
-        pairs = stored(pairs, "pairs")
-        found = stored(_verified(pairs, sets, percent), "links")
-        tested = pairs if tested is None else tested.union(pairs)
+            found = stored(_linked_in_blocks(at, open_, sets, percent), "links")
         links = found if links is None else links.union(found)
         groups = connected_components(links)
     return groups if groups is not None else lists.select(F.col("node").alias("id"), F.col("node").alias("component_id")).limit(0)
@@ -283,12 +362,8 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose sets are similar enough."""
     def similar(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            keep = []
-            for x, y in zip(batch["left"], batch["right"]):
-                x, y = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
-                both = np.sort(np.concatenate([x, y]), kind="stable")
-                shared = int((both[1:] == both[:-1]).sum())
-                keep.append(100 * shared >= percent * (len(x) + len(y) - shared))
+            keep = [_similar(np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64), percent)
+                    for x, y in zip(batch["left"], batch["right"])]
             yield batch.loc[keep, ["a", "b"]]
 
     one = sets.select(F.col("node").alias("a"), F.col("tokens").alias("left"))

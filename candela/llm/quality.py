@@ -198,6 +198,7 @@ def grade_documents(docs: DataFrame, grader: Grader, text_col: str = "text") ->
     """``docs`` with expected_grade and grade_chances, P(grade >= k) for k = 1, 2, ...
 
     A null or empty text has no features; its grade follows from the thresholds alone.
+    Columns of these names that ``docs`` already has are replaced.
     """
     ship_package(docs.sparkSession)
     model = docs.sparkSession.sparkContext.broadcast(grader)
@@ -206,10 +207,9 @@ def grade_documents(docs: DataFrame, grader: Grader, text_col: str = "text") ->
     def grade(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         features, fitted = TextFeatures(), model.value
         for texts in batches:
-            found = [features(t) for t in texts]
-            scores = np.array([float(np.dot(fitted.weights[i], v)) for i, v in found])
+            scores = np.array([float(np.dot(fitted.weights[i], v)) for i, v in map(features, texts)])
             chances = fitted.reach(scores)
             yield pd.DataFrame({"expected_grade": chances.sum(axis=1), "grade_chances": list(chances)})
 
     return docs.withColumn("_grade", grade(F.coalesce(text_col, F.lit("")))).select(
-        *docs.columns, "_grade.expected_grade", "_grade.grade_chances")
+        *[c for c in docs.columns if c not in ("expected_grade", "grade_chances")], "_grade.expected_grade", "_grade.grade_chances")

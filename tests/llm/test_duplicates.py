@@ -140,3 +140,37 @@ def test_exact_dedup_of_an_empty_table(spark, tmp_path):
     path = str(tmp_path / "docs.parquet")
     spark.createDataFrame([], SCHEMA).write.parquet(path)
     assert exact_dedup(spark, path, SCHEMA).count() == 0
+
+
+@pytest.mark.parametrize("block", [1 << 20, 700])
+def test_unlike_texts_with_a_common_passage_are_told_apart_in_blocks(spark, monkeypatch, block):
+    from candela.llm import ngram_join
+
+    monkeypatch.setattr(ngram_join, "_BLOCK_TOKENS", block)
+    monkeypatch.setattr(ngram_join, "_STAR_ROUNDS", 0)  # every candidate is left to the blocks
+    pick = random.Random(12)
+    passage = [f"p{k}" for k in range(60)]
+    own = [[f"w{k}_{n}" for n in range(pick.choice([5, 12, 30, 90]))] for k in range(40)]
+    texts = [words[:k % 5] + passage + words[k % 5:] for k, words in enumerate(own)]
+    texts += [t[:pick.randrange(len(t))] + ["new"] + t[pick.randrange(len(t)):] for t in texts[:15]]
+    sets = [{tuple(t[k:k + 5]) for k in range(len(t) - 4)} for t in texts]
+    pairs = [(a, b) for a in range(len(sets)) for b in range(a) if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])]
+    docs = spark.createDataFrame([(k, " ".join(t)) for k, t in enumerate(texts)], "doc_id long, text string")
+    got = {r.doc_id: r.component_id for r in join_ngrams(docs).collect()}
+    assert [got[k] for k in range(len(texts))] == components(list(range(len(texts))), pairs)
+    assert len(set(got.values())) > 10
+
+
+def test_bit_sets_rule_out_no_similar_pair():
+    from candela.llm.ngram_join import close_pairs
+
+    pick = np.random.default_rng(9)
+    sets = []
+    for size in (1, 3, 40, 120, 130, 250, 300):
+        base = pick.integers(0, 1 << 63, size).astype(np.uint64)
+        for kept in (1.0, 0.95, 0.9, 0.85, 0.5):
+            sets.append(np.unique(np.concatenate([base[:round(size * kept)], pick.integers(0, 1 << 63, size // 20).astype(np.uint64)])))
+    found = {(x, y) for a, b in close_pairs(sets, sets, 80) for x, y in zip(a.tolist(), b.tolist())}
+    close = lambda a, b: 100 * len(np.intersect1d(sets[a], sets[b])) >= 80 * len(np.union1d(sets[a], sets[b]))
+    true = {(a, b) for b in range(len(sets)) for a in range(len(sets)) if len(sets[a]) and len(sets[b]) and close(a, b)}
+    assert len(true) > 50 and true <= found and len(found) < 2 * len(true)
