@@ -80,13 +80,13 @@ def minmax_scale(bars: DataFrame, fraction: float = TEST_FRACTION) -> DataFrame:
                      "lo", "hi", "is_test", ROW)
 
 
-def target_sequences(scaled: DataFrame, lookback: int = TARGET_LOOKBACK) -> DataFrame:
-    """Windows of the previous ``lookback`` scaled closes labelled with the current one."""
+def target_sequences(scaled: DataFrame, lookback: int = TARGET_LOOKBACK, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Windows of the previous ``lookback`` scaled closes labelled with the current one, and the columns ``keep``."""
     w = series_window().rowsBetween(-lookback, -1)
     df = with_row_number(scaled)
     return (df.withColumn("x", F.collect_list("scaled_close").over(w))
             .where(F.col(ROW) > lookback)
-            .select("symbol", "date", "x", F.col("scaled_close").alias("y"), "is_test"))
+            .select("symbol", "date", "x", F.col("scaled_close").alias("y"), "is_test", *keep))
 
 
 def feature_sequences(basic: DataFrame, lookback: int = FEATURE_LOOKBACK,
