@@ -9,6 +9,10 @@ import numpy as np
 
 # Elements that never hold page text.
 SILENT = {"script", "style", "noscript", "template", "title", "svg", "iframe", "object", "canvas", "textarea", "select"}
+# Of these, some cannot hold the blocks of a page: such a block ends them, closed or not.
+NO_BLOCKS, BLOCKS = {"svg", "select"}, {"address", "article", "aside", "blockquote", "div", "dl", "figure", "footer", "form",
+                                        "h1", "h2", "h3", "h4", "h5", "h6", "header", "main", "nav", "ol", "p", "pre", "section",
+                                        "table", "ul"}
 # Elements that flow with the text around them and so are no blocks of their own.
 INLINE = {"a", "abbr", "acronym", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "ins",
           "kbd", "label", "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u",
@@ -40,7 +44,9 @@ class Page(HTMLParser):
         self.main, self.depths = [False], [0]
         # Tokens of the element itself and of all above it; and which of ABOVE it is or lies in, as bits.
         self.tokens, self.tokens_above, self.inside = [(0, 0)], [(0, 0)], [0]
-        self.open, self.links, self.silent = [0], 0, None
+        self.open, self.links = [0], 0
+        # The silent element the parser is in, and what is open inside it.
+        self.silent, self.hidden = None, []
         self.segments: list[tuple[int, str, int]] = []
         self._text: list[str] = []
         self._linked = 0
@@ -64,8 +70,12 @@ class Page(HTMLParser):
         self.links = 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if self.silent or tag in SILENT:
-            self.silent = self.silent or tag
+        if self.silent in NO_BLOCKS and tag in BLOCKS and "foreignobject" not in self.hidden:
+            self.silent = None
+        if self.silent:
+            self.hidden += [tag] if tag not in VOID else []
+        elif tag in SILENT:
+            self.silent, self.hidden = tag, []
         elif tag == "br":
             self._text.append(" ")
         elif tag == "a":
@@ -97,8 +107,18 @@ class Page(HTMLParser):
 
     def handle_endtag(self, tag: str) -> None:
         if self.silent:
-            self.silent = None if tag == self.silent else self.silent
-        elif tag == "a":
+            if tag in self.hidden:
+                while self.hidden.pop() != tag:
+                    pass
+                return
+            # Its own end tag ends it, and so does that of an element around it.
+            around = tag not in INLINE and any(self.tags[k] == tag for k in self.open[1:])
+            if tag != self.silent and not around:
+                return
+            self.silent = None
+            if not around:
+                return
+        if tag == "a":
             self.links = 0
         elif tag not in INLINE and tag not in VOID:
             for depth in range(len(self.open) - 1, 0, -1):

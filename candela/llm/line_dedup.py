@@ -44,7 +44,7 @@ def repeated_lines(docs: DataFrame, lines: int = WINDOW_LINES, id_col: str = "do
 def dedup_lines(docs: DataFrame, lines: int = WINDOW_LINES, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with later occurrences of repeated windows of ``lines`` lines taken out of the text.
 
-    All columns stay; n_lines and n_removed_lines are added. Lines are separated by
+    All columns stay; n_lines and n_removed_lines are added, in place of columns of these names. Lines are separated by
     a line feed. A text with fewer lines than a window, and a null text (which stays
     null), is left as it is; one whose every line is repeated becomes empty. Rows
     equal in both id and text count as one, so they keep the same lines.

@@ -44,7 +44,7 @@ def proof_digest(proof: Column) -> Column:
     return joined_digest(F.array_join(F.transform(proof, lambda level: F.concat(level["left"], level["right"])), ""))
 
 
-def _placed(nodes: DataFrame, order: list[str]) -> DataFrame:
+def placed(nodes: DataFrame, order: list[str]) -> DataFrame:
     """Add each node's place ``at`` within its tree, from 0, and the tree's number of nodes ``n``.
 
     Nodes are sorted over all tasks, so a tree that holds most of them is no burden to one.
@@ -129,10 +129,10 @@ def build_manifest(docs: DataFrame, fields: tuple[str, ...] = FIELDS, group_col:
     arrived = record_digest(*(F.col(received.get(f, f)) for f in fields)) if received else leaf
     leaves = stored(docs.select(F.coalesce(F.concat(F.lit("="), group), F.lit("")).alias("tree"), leaf.alias("digest"),
                                 F.struct(F.col(id_col).alias("doc_id"), arrived.alias("received_leaf")).alias("row")), "leaves")
-    leaves = stored(_placed(leaves, ["row.doc_id", "digest", "row.received_leaf"]), "placed-leaves")
+    leaves = stored(placed(leaves, ["row.doc_id", "digest", "row.received_leaf"]), "placed-leaves")
     levels, subroots = _climb(leaves)
     # The groups' roots are the leaves of one more tree, whose rows carry the group they stand for.
-    groups = stored(_placed(subroots.select(F.lit("").alias("tree"), "digest", F.col("tree").alias("row")), ["row"]), "placed-groups")
+    groups = stored(placed(subroots.select(F.lit("").alias("tree"), "digest", F.col("tree").alias("row")), ["row"]), "placed-groups")
     top_levels, top = _climb(groups)
     start = top.select("tree", F.array().cast(_PROOF).alias("proof"), F.col("digest").alias("root"))
     above = stored(_descend(groups, top_levels, start).select(F.col("row").alias("tree"), "proof", F.col("digest").alias("subroot"), "root"),

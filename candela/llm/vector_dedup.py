@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candela.llm.components import connected_components
+from candela.llm.merkle import placed
 from candela.llm.tables import stored
 from candela.session import ship_package
 
@@ -83,18 +84,18 @@ def dedup_vectors(vectors: DataFrame, least_cosine: float = LEAST_COSINE, id_col
                   vector_col: str = "embedding", label_col: str = "label", cells: int | None = None) -> DataFrame:
     """Link vectors of one label whose cosine is at least ``least_cosine``; the smallest id of a group stays.
 
-    One row per id: the id column, n_links (other vectors linked directly), component_id
+    One row per row: the id column, n_links (other vectors linked directly), component_id
     (smallest id reachable by links, itself included) and kept. Vectors that are null,
     empty or zero, or hold a null or a non-finite number, and rows without a label link
-    with nothing; so do vectors of different lengths. Of rows that repeat an id the
-    smallest vector counts. Rows without an id are left out. Other columns are not read.
+    with nothing; so do vectors of different lengths. Rows that repeat an id, or have none,
+    are vectors of their own, of which a group keeps one; a missing id comes after all
+    others, so only a group without any id has a null component_id. Other columns are not read.
     """
     ship_package(vectors.sparkSession)
-    rows = vectors.where(F.col(id_col).isNotNull()).select(
-        F.col(id_col).cast("bigint").alias("id"), F.col(vector_col).cast("array<double>").alias("vector"),
-        F.col(label_col).alias("label"))
-    if not rows.groupBy("id").count().where("count > 1").isEmpty():
-        rows = rows.groupBy("id").agg(F.min(F.struct("vector", "label")).alias("row")).select("id", "row.*")
+    rows = vectors.select(F.col(id_col).cast("bigint").alias("id"), F.col(vector_col).cast("array<double>").alias("vector"),
+                          F.col(label_col).alias("label"))
+    if not rows.groupBy("id").count().where("count > 1 or id is null").isEmpty():
+        return _by_place(rows, least_cosine, cells).withColumnRenamed("id", id_col)
     finite = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < math.inf))
     usable = F.col("label").isNotNull() & finite & F.exists("vector", lambda x: x != 0)
     own = ["label", "vector"]
@@ -123,6 +124,16 @@ def dedup_vectors(vectors: DataFrame, least_cosine: float = LEAST_COSINE, id_col
         F.coalesce("component_id", "id").alias("component_id")).withColumn("kept", F.col(id_col) == F.col("component_id"))
 
 
+def _by_place(rows: DataFrame, least_cosine: float, cells: int | None) -> DataFrame:
+    """Link rows whose ids do not tell them apart, by their places in the order of the ids."""
+    order = [F.col("id").isNull().alias("missing"), "id", "vector", "label"]
+    numbered = stored(placed(rows.select(F.lit("").alias("tree"), *order), ["missing", "id"]), "numbered")
+    found = dedup_vectors(numbered, least_cosine, "at", "vector", "label", cells)
+    names = numbered.select("at", "id")
+    return found.join(names, "at").join(names.select(F.col("at").alias("component_id"), F.col("id").alias("_name")), "component_id").select(
+        "id", "n_links", F.col("_name").alias("component_id"), "kept")
+
+
 def _linked(distinct: DataFrame, centroids: np.ndarray, least_cosine: float) -> DataFrame:
     """Links of vectors of one length, by block: id, links and root."""
     kind = distinct.schema["label"].dataType.simpleString()

@@ -69,7 +69,14 @@ def test_vectors_without_any_usable_row(spark):
     schema = "vec_id long, embedding array<float>, label int"
     assert dedup_vectors(spark.createDataFrame([], schema)).count() == 0
     rows = dedup_vectors(spark.createDataFrame([(1, None, 1), (2, [1.0], None), (None, [1.0], 1)], schema)).collect()
-    assert sorted(map(tuple, rows)) == [(1, 0, 1, True), (2, 0, 2, True)]
+    assert sorted(map(tuple, rows), key=str) == [(1, 0, 1, True), (2, 0, 2, True), (None, 0, None, True)]
+
+
+def test_vectors_that_repeat_an_id_or_have_none_keep_their_links(spark):
+    rows = [(5, [1.0, 0.0], 1), (5, [0.0, 1.0], 1), (7, [0.0, 2.0], 1), (None, [3.0, 0.0], 1), (None, [1.0, 1.0], 1), (2, [1.0, 1.0], 2)]
+    got = dedup_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).collect()
+    assert sorted(map(tuple, got), key=str) == sorted(
+        [(5, 1, 5, True), (5, 1, 5, True), (7, 1, 5, False), (None, 1, 5, False), (None, 0, None, True), (2, 0, 2, True)], key=str)
 
 
 def test_texts_link_as_when_all_pairs_are_compared(spark):

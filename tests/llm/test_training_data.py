@@ -209,3 +209,15 @@ def test_pipeline_on_odd_rows(spark):
         before, docs = docs, corpus_pipeline.stored(stage(spark, docs, data), "stage")
         assert docs.columns == before.columns or name == "pack"
         assert 0 < docs.count() <= 2 * before.count()
+
+
+@pytest.mark.parametrize("html, texts", [
+    ("<div><svg><path d='1'><p>one</p></div><p>two</p>", ["one", "two"]),
+    ("<div>a<select><option>x</div><p>b</p>", ["a", "b"]),
+    ("<div><noscript><div>no</div></noscript><p>yes</p></div>", ["yes"]),
+    ("<div><template><p>no</p></div><p>yes</p>", ["yes"]),
+    ("<p>a<svg><g><text>no</text></g></svg> b</p>", ["a b"]),
+    ("<div><svg><foreignObject><p>no</p></foreignObject></svg>c</div>", ["c"]),
+])
+def test_an_unclosed_silent_element_hides_nothing_after_it(html, texts):
+    assert [text for _, text, _ in Page(html).segments] == texts
