@@ -87,18 +87,24 @@ def suggest_symbols(invalid: DataFrame, watchlist: DataFrame, limit: int = 5) ->
 
     A ticker matches when it starts with the query's first character or contains
     the whole query. Both tests are equi-joins: on the first character, and on
-    the set of a ticker's substrings (tickers are a few characters long), so no
-    lookup is ever paired with every ticker. The watchlist side is broadcast
-    after a size check, so lookups sharing a first letter are never gathered
-    into one task.
+    the set of a ticker's substrings (tickers are a few characters long). Under each
+    of these keys only the first ``limit`` tickers can be suggested, so the others are
+    dropped before the join and a lookup never meets more than twice that many. The
+    watchlist side is broadcast after a size check, so lookups sharing a first letter
+    are never gathered into one task.
     """
     queries = invalid.where(~F.col("valid") & F.col("symbol").isNotNull()).select("lookup_id", "symbol")
     tickers = watchlist.where(F.col("market") == DOMESTIC).select(
-        F.col("symbol").alias("suggestion"), "position")
+        F.col("symbol").alias("suggestion"), "position").distinct()
+
+    def first_under(key) -> DataFrame:
+        place = F.row_number().over(Window.partitionBy("_k").orderBy("position", "suggestion"))
+        return tickers.withColumn("_k", key).withColumn("_place", place).where(F.col("_place") <= limit).drop("_place")
+
     by_first = join_dimension(queries.withColumn("_k", F.substring("symbol", 1, 1)),
-                              tickers.withColumn("_k", F.substring("suggestion", 1, 1)), "_k")
+                              first_under(F.substring("suggestion", 1, 1)), "_k")
     by_part = join_dimension(queries.withColumn("_k", F.col("symbol")),
-                             tickers.withColumn("_k", F.explode(F.array_distinct(_substrings("suggestion")))), "_k")
+                             first_under(F.explode(F.array_distinct(_substrings("suggestion")))), "_k")
     matches = by_first.unionByName(by_part).select("lookup_id", "suggestion", "position").distinct()
     rank = F.row_number().over(Window.partitionBy("lookup_id").orderBy("position", "suggestion"))
     return (matches.withColumn("rank", rank).where(F.col("rank") <= limit)
@@ -193,15 +199,17 @@ def screen_stocks(bars: DataFrame, companies: DataFrame, min_cap: float | None =
     return joined.where(cond).select("symbol", "market_cap", "pe_ratio", "volume")
 
 
-def route_feeds(domestic_bars: DataFrame, global_bars: DataFrame, watchlist: DataFrame, as_of) -> DataFrame:
+def route_feeds(domestic_bars: DataFrame, global_bars: DataFrame, watchlist: DataFrame, as_of,
+                traded: DataFrame | None = None) -> DataFrame:
     """Give each symbol one feed.
 
     Domestic when on the domestic watchlist or traded on the domestic feed in
     the last 7 days: all its domestic bars. Every other symbol: its
-    international bars.
+    international bars. ``traded`` may give the (symbol, date) pairs of the domestic
+    feed where they cost less than its bars.
     """
     listed = watchlist.where(F.col("market") == DOMESTIC).select("symbol")
-    domestic = listed.unionByName(recent_symbols(domestic_bars, as_of)).distinct()
+    domestic = listed.unionByName(recent_symbols(domestic_bars if traded is None else traded, as_of)).distinct()
     cols = ["symbol", "date", "open", "high", "low", "close", "volume"]
     dom = domestic_bars.select(*cols).join(domestic, "symbol", "left_semi").withColumn("market", F.lit(DOMESTIC))
     intl = (global_bars.select(*cols).join(domestic, "symbol", "left_anti")

@@ -22,7 +22,8 @@ from candela.sources.feeds import read_table, table_path
 from candela.sources import cache, export
 from candela.sources.landing import fault_counts, fetched_between, fill_gap_bars, land_into_table, read_bars_table
 from candela.sources.landing import land_domestic_bars as land_domestic
-from candela.sources.store import save_table, store_folder
+from candela.sources.landing import land_global_bars as land_global
+from candela.sources.store import kept_folder, save_table, store_folder
 
 KEY = ["symbol", "date"]
 
@@ -83,20 +84,33 @@ def period_filter(spark: SparkSession, data_dir: str, period: str = "2y", as_of=
 
 def route_feeds(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
     """One feed per symbol: domestic if listed or recently traded there."""
-    return universe.route_feeds(domestic_bars(spark, data_dir), global_bars(spark, data_dir),
-                                read_table(spark, data_dir, "watchlist"), as_of)
+    return _routed(spark, data_dir, as_of)
 
 
-def load_bars(spark: SparkSession, data_dir: str, start: dt.date | None = None, end: dt.date = AS_OF,
-              table_dir: str | None = None) -> DataFrame:
-    """Stored domestic bars of the tickers users asked for, by default of the last three years.
+def _routed(spark: SparkSession, data_dir: str, as_of: dt.date, since: dt.date | None = None) -> DataFrame:
+    """Routed bars, from ``since`` to ``as_of`` if given; then only fetches of that time are read and landed."""
+    domestic, international = (read_table(spark, data_dir, name) for name in ("domestic_quotes", "global_quotes"))
+    if since:
+        domestic, international = fetched_between(domestic, since, as_of), fetched_between(international, since, as_of, "date")
+    traded = traded_domestic(spark, data_dir, as_of - dt.timedelta(days=universe.RECENT_DAYS), as_of)
+    return universe.route_feeds(land_domestic(domestic), land_global(international), read_table(spark, data_dir, "watchlist"),
+                                as_of, traded)
 
-    Reads the bars table at ``table_dir``; only where none is stored there yet is the feed landed first.
+
+def load_bars(spark: SparkSession, data_dir: str, symbols: list[str] | None = None, start: dt.date | None = None,
+              end: dt.date = AS_OF, table_dir: str | None = None) -> DataFrame:
+    """Stored domestic bars of ``symbols``, by default those users looked up, of the last three years.
+
+    Symbols may be typed in any case and padded. Reads the bars table at ``table_dir``, by default one
+    kept for the data folder; only where none is stored there yet is the feed landed first. Land later
+    fetches into the same ``table_dir`` with :func:`land_domestic_bars` to have them served.
     """
-    folder = store_folder(spark, "domestic-bars", table_dir)
+    folder = table_dir or kept_folder(spark, "domestic-bars", data_dir)
     stored = read_bars_table(spark, folder)
     bars = stored if stored is not None else land_domestic_bars(spark, data_dir, folder)
-    asked = universe.asked_bars(bars, read_table(spark, data_dir, "symbol_lookups"), start or end - dt.timedelta(days=1095), end)
+    lookups = read_table(spark, data_dir, "symbol_lookups") if symbols is None else spark.createDataFrame(
+        [(s,) for s in symbols], "raw_query string")
+    asked = universe.asked_bars(bars, lookups, start or end - dt.timedelta(days=1095), end)
     return asked.select("symbol", "date", "open", "high", "low", "close", "volume")
 
 
@@ -353,9 +367,9 @@ def company_profile(spark, data_dir):
 
 def company_report(spark, data_dir, as_of=AS_OF):
     """One page of facts per symbol of both markets, from the bars of the year up to ``as_of``."""
-    bars = route_feeds(spark, data_dir, as_of).where(
-        F.col("date").between(F.lit(as_of.replace(year=as_of.year - 1)), F.lit(as_of)))
-    bars = bars.persist(StorageLevel.MEMORY_AND_DISK)
+    leap_day = (as_of.month, as_of.day) == (2, 29)
+    since = as_of.replace(year=as_of.year - 1, day=28 if leap_day else as_of.day)
+    bars = save_table(_routed(spark, data_dir, as_of, since), f"{store_folder(spark, 'company-report')}/bars")
     traded = lambda market: bars.where(F.col("market") == market).select("symbol").distinct()
     profiles = universe.company_profile(traded(universe.DOMESTIC), traded(universe.INTERNATIONAL),
                                         read_table(spark, data_dir, "companies"))

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from candela.functions.scalars import normalize_symbol
@@ -45,6 +45,33 @@ def cache_decisions(entries: DataFrame, as_of: dt.datetime, limits: dict[str, in
 RESULT_COLUMNS = ["rows", "first_date", "last_date"]
 
 
+def count_in_periods(keys: DataFrame, bars: DataFrame) -> DataFrame:
+    """Add to each key the number of its symbol's bars from start_date to end_date, and the first and last of them.
+
+    Both ends of a period are placed among the symbol's bars, where a running count tells how
+    many bars came before. So no key meets the bars in its period, however many keys overlap.
+    """
+    period = F.struct(*keys.columns)
+    ends = keys.select("symbol", "_feed", period.alias("_key"), F.explode(F.array(
+        F.struct(F.col("start_date").alias("date"), F.lit(0).alias("_at")),
+        F.struct(F.col("end_date").alias("date"), F.lit(2).alias("_at")))).alias("_end")).select("symbol", "_feed", "_key", "_end.*")
+    rows = ends.unionByName(bars.select("symbol", "_feed", "date", F.lit(1).alias("_at")), allowMissingColumns=True)
+    order = Window.partitionBy("symbol", "_feed").orderBy("date", "_at")  # a period's start comes before, its end after, that day's bar
+    bar = F.when(F.col("_at") == 1, F.col("date"))
+    placed = rows.withColumns({
+        "_before": F.count(bar).over(order.rowsBetween(Window.unboundedPreceding, 0)),
+        "_last": F.last(bar, ignorenulls=True).over(order.rowsBetween(Window.unboundedPreceding, 0)),
+        "_next": F.first(bar, ignorenulls=True).over(order.rowsBetween(0, Window.unboundedFollowing))}).where("_at != 1")
+    start, end = F.col("_at") == 0, F.col("_at") == 2
+    found = placed.groupBy("_key").agg(
+        (F.max(F.when(end, F.col("_before"))) - F.max(F.when(start, F.col("_before")))).alias("_rows"),
+        F.max(F.when(start, F.col("_next"))).alias("_first"), F.max(F.when(end, F.col("_last"))).alias("_final"))
+    # A period that ends before it begins, or lacks an end, holds nothing.
+    found = found.withColumn("rows", F.when(F.col("_key.start_date") <= F.col("_key.end_date"), F.col("_rows")).otherwise(F.lit(0)))
+    some = F.col("rows") > 0
+    return found.select("_key.*", "rows", F.when(some, F.col("_first")).alias("first_date"), F.when(some, F.col("_final")).alias("last_date"))
+
+
 def recompute_results(stale: DataFrame, domestic: DataFrame, international: DataFrame,
                       companies: DataFrame) -> DataFrame:
     """Recompute the stored result of each stale key from the current tables.
@@ -52,21 +79,14 @@ def recompute_results(stale: DataFrame, domestic: DataFrame, international: Data
     A 'bars' result is the symbol's bar count and first and last date inside
     the key's period, from the domestic bars (sources 'primary' and 'backup')
     or the international ones ('intl'). A 'company' result counts the symbol's
-    profiles and their first and last update dates. Stale keys are few, so the
-    join is keyed on symbol and feed and the date range is a filter on it.
+    profiles and their first and last update dates.
     """
     keys = stale.select(*KEY, "entry_id",
                         F.when(F.col("source") == "intl", F.lit("global")).otherwise(F.lit("domestic"))
                         .alias("_feed"))
     bars = (domestic.select("symbol", "date", F.lit("domestic").alias("_feed"))
             .unionByName(international.select("symbol", "date", F.lit("global").alias("_feed"))))
-    k = keys.where(F.col("data_type") == "bars").alias("k")
-    b = bars.alias("b")
-    cond = ((F.col("k.symbol") == F.col("b.symbol")) & (F.col("k._feed") == F.col("b._feed"))
-            & F.col("b.date").between(F.col("k.start_date"), F.col("k.end_date")))
-    bar_rows = k.join(b, cond, "left").select("k.*", F.col("b.date").alias("date"))
-    bar_results = bar_rows.groupBy(*KEY, "entry_id").agg(
-        F.count("date").alias("rows"), F.min("date").alias("first_date"), F.max("date").alias("last_date"))
+    bar_results = count_in_periods(keys.where(F.col("data_type") == "bars"), bars).select(*KEY, "entry_id", *RESULT_COLUMNS)
     profiles = companies.select("symbol", F.to_date("updated_at").alias("_updated"))
     company_keys = keys.where(F.col("data_type") == "company")
     company_results = company_keys.join(profiles, "symbol", "left").groupBy(*KEY, "entry_id").agg(

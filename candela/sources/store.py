@@ -8,9 +8,11 @@ files rather than from the raw feeds.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
-from candela.session import scratch_path
+from candela.session import checkpoint_dir, scratch_path
 
 
 def store_folder(spark: SparkSession, name: str, folder: str | None = None) -> str:
@@ -18,6 +20,11 @@ def store_folder(spark: SparkSession, name: str, folder: str | None = None) -> s
     return folder if folder else scratch_path(spark, name)
 
 
+def kept_folder(spark: SparkSession, name: str, source: str) -> str:
+    """The folder under the checkpoint folder where what ``name`` derives from ``source`` is kept between runs."""
+    return f"{checkpoint_dir(spark)}/{name}-{hashlib.sha256(source.encode()).hexdigest()[:16]}"
+
+
 def load_table(spark: SparkSession, path: str) -> DataFrame | None:
     """The table that an earlier run finished writing at ``path``, or None."""
     done = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")

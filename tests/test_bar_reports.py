@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 
 from pyspark.sql import functions as F
 
 from candela.operators import reports, universe
 from candela.plans import jobs
+from candela.sources.cache import count_in_periods
 from candela.sources.landing import fault_counts
 from tests.conftest import make_bars
 
@@ -46,6 +48,35 @@ def test_stored_bars_are_served_without_the_feed(spark, mid_dir, tmp_path):
     assert again.agg(F.min("date")).first()[0] >= dt.date(2023, 1, 1)
 
 
+def test_bars_of_given_symbols_come_however_they_are_typed(spark, mid_dir, tmp_path):
+    folder = str(tmp_path / "bars")
+    every = jobs.land_domestic_bars(spark, mid_dir, folder)
+    one, two = sorted(r.symbol for r in every.select("symbol").distinct().collect())[:2]
+    start, end = dt.date(2024, 1, 1), dt.date(2024, 6, 30)
+    got = jobs.load_bars(spark, mid_dir, [f" {one.lower()}", one, two, "NOSUCH", ""], start, end, folder)
+    want = every.where(F.col("symbol").isin(one, two) & F.col("date").between(start, end)).select(*got.columns)
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_bars_are_counted_in_overlapping_periods(spark):
+    pick, day = random.Random(2), lambda k: dt.date(2025, 1, 1) + dt.timedelta(days=k)
+    bars = {s: sorted(pick.sample(range(60), 25)) for s in ("A", "B")}
+    keys = [(k, pick.choice(["A", "B", "C"]), "domestic", day(pick.randrange(60)), day(pick.randrange(60))) for k in range(80)]
+    keys += [(100, "A", "domestic", None, day(3)), (101, "A", "global", day(0), day(59))]
+    got = count_in_periods(spark.createDataFrame(keys, "entry_id int, symbol string, _feed string, start_date date, end_date date"),
+                           spark.createDataFrame([(s, "domestic", day(d)) for s in bars for d in bars[s]], "symbol string, _feed string, date date"))
+    want = {}
+    for k, symbol, feed, start, end in keys:
+        inside = [day(d) for d in bars.get(symbol, []) if feed == "domestic" and start and start <= day(d) <= end]
+        want[k] = (len(inside), min(inside, default=None), max(inside, default=None))
+    assert {r.entry_id: (r.rows, r.first_date, r.last_date) for r in got.collect()} == want
+
+
+def test_company_report_on_a_leap_day(spark, small_dir):
+    rows = jobs.company_report(spark, small_dir, dt.date(2024, 2, 29)).collect()
+    assert rows and max(r.date for r in rows) <= dt.date(2024, 2, 29)
+
+
 def test_company_report_covers_the_last_year_of_both_markets(spark, mid_dir):
     rows = jobs.company_report(spark, mid_dir).collect()
     assert {r.market for r in rows} == {"domestic", "international"}
