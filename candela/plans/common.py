@@ -30,12 +30,13 @@ def global_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     return land_global_bars(read_table(spark, data_dir, "global_quotes"))
 
 
-def member_bars(spark: SparkSession, data_dir: str, members: DataFrame) -> DataFrame:
-    """Canonical domestic bars of the symbols in ``members``; other symbols' fetches are dropped before landing."""
+def member_bars(spark: SparkSession, data_dir: str, members: DataFrame, feed: str = "domestic") -> DataFrame:
+    """Canonical bars of the symbols in ``members`` from one feed; other symbols' fetches are dropped before landing."""
+    table, land = {"domestic": ("domestic_quotes", land_domestic_bars), "global": ("global_quotes", land_global_bars)}[feed]
     wanted = members.select(F.col("symbol").alias("_wanted")).distinct()
-    raw = read_table(spark, data_dir, "domestic_quotes")
+    raw = read_table(spark, data_dir, table)
     raw = raw.join(wanted, normalize_symbol("symbol") == F.col("_wanted"), "left_semi")
-    return land_domestic_bars(raw).select("symbol", "date", "open", "high", "low", "close", "volume")
+    return land(raw).select("symbol", "date", "open", "high", "low", "close", "volume")
 
 
 def traded_domestic(spark: SparkSession, data_dir: str, since: dt.date | None = None,
