@@ -31,8 +31,8 @@ def dedup_passages(docs: DataFrame, words: int = PASSAGE_WORDS, id_col: str = "d
     are separate documents in the order of their texts, and a null id comes last.
     """
     ship_package(docs.sparkSession)
-    buckets = w.bucket_count(docs)
-    rows = w.numbered(docs, id_col, text_col)
+    rows, size = w.numbered(docs, id_col, text_col)
+    buckets = w.bucket_count(docs, size)
 
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         items = w.Words()

@@ -75,15 +75,15 @@ def _name_sample(ids: np.ndarray, copies: np.ndarray, texts: list[bytes], width:
     place = within[at] + (copies[doc].astype(np.int64) << w.COPY_BITS)
     bucket = (names[at] % np.uint64(buckets)).astype(np.int64)
     squeeze = zstandard.ZstdCompressor(level=1).compress
-    rows = []
-    for chosen, send in ((np.flatnonzero(times[group] > 1), False), (np.sort(sent), True)):
-        chosen = chosen[np.argsort(bucket[chosen], kind="stable")]
-        for part in np.split(chosen, np.flatnonzero(np.diff(bucket[chosen])) + 1):
-            if len(part):
-                # Six bytes of a name and its bucket tell it well enough: a clash only keeps a suffix for the next step.
-                short = names[at[part]].view(np.uint8).reshape(-1, 8)[:, 2:].tobytes() if send else b""
-                rows.append((int(bucket[part[0]]), squeeze(np.diff(ids[doc[part]], prepend=0).tobytes()),
-                             squeeze(place[part].tobytes()), short))
+    rows, sent = [], np.sort(sent)
+    sent = sent[np.argsort(bucket[sent], kind="stable")]
+    parts = [(part, True) for part in np.split(sent, np.flatnonzero(np.diff(bucket[sent])) + 1)]
+    for part, send in [(np.flatnonzero(times[group] > 1), False), *parts]:
+        if len(part):
+            # Six bytes of a name and its bucket tell it well enough: a clash only keeps a suffix for the next step.
+            short = names[at[part]].view(np.uint8).reshape(-1, 8)[:, 2:].tobytes() if send else b""
+            to = int(bucket[part[0]]) if send else w.spread_bucket(ids, buckets)
+            rows.append((to, squeeze(np.diff(ids[doc[part]], prepend=0).tobytes()), squeeze(place[part].tobytes()), short))
     return pd.DataFrame(rows, columns=["bucket", "ids", "starts", "names"])
 
 
@@ -129,12 +129,12 @@ def dedup_substrings(docs: DataFrame, length: int = REPEAT_BYTES, id_col: str =
     if length < 12:
         raise ValueError("length must be at least 12 bytes")
     ship_package(docs.sparkSession)
-    buckets = w.bucket_count(docs)
     width = 3
     while width * 3 <= length // 4:
         width *= 3
     modulus, residues = difference_cover(length - width + 1)
-    rows = w.numbered(docs, id_col, text_col)
+    rows, size = w.numbered(docs, id_col, text_col)
+    buckets = w.bucket_count(docs, size)
 
     def name(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part, texts in w.in_chunks(batches, _CHUNK):

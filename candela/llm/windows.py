@@ -4,14 +4,17 @@ A window is a fixed number of consecutive items (words or bytes) of one text. It
 minimiser is the least hash among the short grams inside it, so equal windows have
 equal minimisers, and neighbouring windows mostly share theirs. Neighbours that do
 travel together, as one packed string, to the bucket of their minimiser. There the
-windows are unpacked, sorted and compared with their neighbours.
+windows are unpacked, sorted by digest and compared with their neighbours, byte by
+byte where digests agree.
 
 Strings that a task sees more than once are sent once, so a passage that is common
-everywhere costs its bucket one string per batch of documents.
+everywhere costs its bucket one string per batch of documents. Its other copies are
+known to repeat; where they lie travels apart, spread over all buckets.
 """
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,6 +28,8 @@ _BYTE_VALUES = np.random.default_rng(21).integers(1, 1 << 63, 256).astype(np.uin
 # A text's copy number stands above its positions in one integer.
 COPY_BITS = 32
 _NO_ID = (1 << 63) - 1
+# Text per bucket, which one task holds with its windows.
+BUCKET_BYTES = 16 << 20
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -104,6 +109,10 @@ class Words:
         sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(sums, dtype=np.uint64)])
         return mix((sums[ends] - sums[begins]) * inverses[begins])
 
+    def byte_of(self, packed: bytes, at: np.ndarray) -> np.ndarray:
+        """Where in ``packed`` the given items begin."""
+        return np.concatenate([[0], self._ends(packed) + 1])[at]
+
 
 class Bytes:
     """Texts as single bytes."""
@@ -117,6 +126,14 @@ class Bytes:
     def unpack(self, packed: bytes) -> np.ndarray:
         return _BYTE_VALUES[np.frombuffer(packed, np.uint8)]
 
+    def byte_of(self, packed: bytes, at: np.ndarray) -> np.ndarray:
+        return at
+
+
+def spread_bucket(ids: np.ndarray, buckets: int) -> int:
+    """A bucket that depends on the documents at hand, for rows that any task may pass on."""
+    return int(mix(ids[:1].astype(np.uint64))[0] % np.uint64(buckets))
+
 
 def window_starts(lengths: np.ndarray, width: int) -> np.ndarray:
     """Which positions of texts laid end to end begin a window inside one text."""
@@ -127,17 +144,18 @@ def window_starts(lengths: np.ndarray, width: int) -> np.ndarray:
     return valid
 
 
-def numbered(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """``docs`` as _id, _copy and _text (null as empty), where _id and _copy together name one row.
+def numbered(docs: DataFrame, id_col: str, text_col: str) -> tuple[DataFrame, int]:
+    """``docs`` as _id, _copy and _text (null as empty), and the size of all texts in bytes.
 
-    Ids are whole numbers; a null id comes after all others. Rows that repeat an
+    _id and _copy together name one row. Ids are whole numbers; a null id comes after all others. Rows that repeat an
     id are told apart by a copy number, in the order of their texts.
     """
     rows = docs.select(F.coalesce(F.col(id_col).cast("bigint"), F.lit(_NO_ID)).alias("_id"),
                        F.coalesce(text_col, F.lit("")).alias("_text"))
-    if rows.groupBy("_id").count().where("count > 1").isEmpty():
-        return rows.withColumn("_copy", F.lit(0))
-    return rows.withColumn("_copy", F.row_number().over(Window.partitionBy("_id").orderBy("_text")) - 1)
+    found = rows.groupBy("_id").agg(F.count(F.lit(1)).alias("rows"), F.sum(F.octet_length("_text")).alias("size")).agg(
+        F.max("rows").alias("rows"), F.sum("size").alias("size")).first()
+    copy = F.row_number().over(Window.partitionBy("_id").orderBy("_text")) - 1 if (found.rows or 0) > 1 else F.lit(0)
+    return rows.withColumn("_copy", copy), found.size or 0
 
 
 def real_ids(result: DataFrame) -> DataFrame:
@@ -178,30 +196,68 @@ def pack_windows(ids: np.ndarray, copies: np.ndarray, texts: list[bytes], items:
     known = times[group] > 1
     if later_only:
         known[sent] = False
+    begin, end, twin = begins[run], begins[run + counts + width - 1], sent[group]
+    repeats = np.flatnonzero(twin != np.arange(len(run)))
+    unlike = [joined[a:b] != joined[c:d] for a, b, c, d in zip(*(
+        x.tolist() for x in (begin[repeats], end[repeats], begin[twin[repeats]], end[twin[repeats]])))]
+    if any(unlike):  # strings that only share their digests are all sent
+        apart = np.isin(group, group[repeats[unlike]])
+        known &= ~apart
+        sent = np.union1d(sent, np.flatnonzero(apart))
 
     doc = np.searchsorted(np.cumsum(lengths), run, side="right")
     place = run - (np.cumsum(lengths) - lengths)[doc] + (copies[doc].astype(np.int64) << COPY_BITS)
     rows = []
-    for chosen, send in ((np.flatnonzero(known), False), (np.sort(sent), True)):
-        chosen = chosen[np.argsort(bucket[chosen], kind="stable")]
-        cuts = np.flatnonzero(np.diff(bucket[chosen])) + 1
-        for part in np.split(chosen, cuts):
-            if not len(part):
-                continue
-            ends = begins[run[part] + counts[part] + width - 1]
-            packed = b"".join([joined[a:b] for a, b in zip(begins[run[part]].tolist(), ends.tolist())]) if send else b""
+    sent = np.sort(sent)
+    sent = sent[np.argsort(bucket[sent], kind="stable")]
+    parts = [(part, int(bucket[part[0]]), True) for part in np.split(sent, np.flatnonzero(np.diff(bucket[sent])) + 1)]
+    for part, to, send in [(np.flatnonzero(known), spread_bucket(ids, buckets), False), *parts]:
+        if len(part):
+            packed = b"".join([joined[a:b] for a, b in zip(begin[part].tolist(), end[part].tolist())]) if send else b""
             squeeze = zstandard.ZstdCompressor(level=1).compress
-            rows.append((int(bucket[part[0]]), squeeze(np.diff(ids[doc[part]], prepend=0).tobytes()),
+            rows.append((to, squeeze(np.diff(ids[doc[part]], prepend=0).tobytes()),
                          squeeze(place[part].tobytes()), squeeze(counts[part].astype(np.int32).tobytes()), squeeze(packed)))
     return pd.DataFrame(rows, columns=["bucket", "ids", "starts", "counts", "packed"])
 
 
+def _any_differ(data: bytes, begin: np.ndarray, end: np.ndarray, other: np.ndarray, other_end: np.ndarray) -> bool:
+    """Whether any string from ``begin`` to ``end`` is not the one from ``other`` to ``other_end``.
+
+    Overlapping strings that lie equally far from their partners are compared as one.
+    """
+    shift = other - begin
+    if (other_end - end != shift).any():
+        return True
+    if not len(begin):
+        return False
+    order = np.lexsort((begin, shift))
+    begin, end, shift = begin[order], end[order], shift[order]
+    first = np.flatnonzero(np.concatenate([[True], (np.diff(shift) != 0) | (begin[1:] > end[:-1])]))
+    last = np.append(first[1:], len(begin)) - 1
+    return any(data[a:b] != data[a + by:b + by] for a, b, by in zip(begin[first].tolist(), end[last].tolist(), shift[first].tolist()))
+
+
+def _exact_names(names: np.ndarray, data: bytes, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Names that differ wherever the strings do, for strings of which some share a digest by chance."""
+    found: dict[bytes, int] = {}
+    _, exact, times = np.unique(names, return_inverse=True, return_counts=True)
+    for k in np.flatnonzero(times[exact] > 1).tolist():
+        exact[k] = found.setdefault(hashlib.sha256(data[begin[k]:end[k]]).digest(), len(names) + len(found))
+    return exact
+
+
+def _sorted_names(ids: np.ndarray, starts: np.ndarray, names: np.ndarray, by_place: bool) -> tuple[np.ndarray, np.ndarray]:
+    """The order of the names, and which of them equal the next one."""
+    order = np.lexsort((starts, ids, names)) if by_place else np.argsort(names, kind="stable")
+    return order, names[order][1:] == names[order][:-1]
+
+
 def repeated_in_bucket(rows: pd.DataFrame, items: Words | Bytes, width: int, later_only: bool) -> pd.DataFrame:
     """The windows of one bucket that repeat (or repeat an earlier one): runs of id, start and count."""
     if rows.empty:
         return pd.DataFrame({"id": [], "start": [], "count": []})
     open_ = zstandard.ZstdDecompressor().decompress
-    found, ids, starts, whole = [], [], [], []
+    found, ids, starts, whole, data, at, size = [], [], [], [], [], [], 0
     for row in rows.itertuples():
         own = np.cumsum(np.frombuffer(open_(row.ids), np.int64))
         place, counts = np.frombuffer(open_(row.starts), np.int64), np.frombuffer(open_(row.counts), np.int32)
@@ -211,13 +267,20 @@ def repeated_in_bucket(rows: pd.DataFrame, items: Words | Bytes, width: int, lat
             continue
         valid = window_starts(counts.astype(np.int64) + width - 1, width)
         whole.append(digests(items.unpack(packed), width)[np.flatnonzero(valid)])
+        data.append(packed)
+        at.append(np.flatnonzero(valid) + size)
+        size += len(valid)
         ids.append(np.repeat(own, counts))
         within = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
         starts.append(np.repeat(place, counts) + within)
     if whole:
-        ids, starts, whole = np.concatenate(ids), np.concatenate(starts), np.concatenate(whole)
-        order = np.lexsort((starts, ids, whole)) if later_only else np.argsort(whole)
-        same = whole[order][1:] == whole[order][:-1]
+        ids, starts, whole, at = np.concatenate(ids), np.concatenate(starts), np.concatenate(whole), np.concatenate(at)
+        data = b"".join(data)
+        order, same = _sorted_names(ids, starts, whole, later_only)
+        pair = [items.byte_of(data, x) for one in (order[:-1][same], order[1:][same]) for x in (at[one], at[one] + width)]
+        if _any_differ(data, *pair):
+            whole = _exact_names(whole, data, items.byte_of(data, at), items.byte_of(data, at + width))
+            order, same = _sorted_names(ids, starts, whole, later_only)
         hit = np.zeros(len(order), bool)
         if later_only:
             # A row sent twice is not earlier than itself.
@@ -237,9 +300,9 @@ def repeated_in_bucket(rows: pd.DataFrame, items: Words | Bytes, width: int, lat
     return pd.concat(found, ignore_index=True) if found else pd.DataFrame({"id": [], "start": [], "count": []})
 
 
-def bucket_count(docs: DataFrame) -> int:
-    """Buckets to spread windows over: a few per shuffle partition, which is sized to the data."""
-    return 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def bucket_count(docs: DataFrame, size: int = 0) -> int:
+    """Buckets to spread windows over: a few per shuffle partition, and enough for ``size`` bytes of text."""
+    return max(4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), size // BUCKET_BYTES)
 
 
 def repeated_windows(packed: DataFrame, items: type[Words] | type[Bytes], width: int, later_only: bool) -> DataFrame:

@@ -6,12 +6,15 @@ import collections
 import random
 
 import numpy as np
+import pandas as pd
 import pytest
+import zstandard
 
+from candela.llm import windows
 from candela.llm.line_dedup import dedup_lines
 from candela.llm.passage_dedup import dedup_passages
 from candela.llm.suffix_dedup import dedup_substrings, difference_cover
-from candela.llm.windows import digests, least
+from candela.llm.windows import Bytes, Words, digests, least
 
 
 def made_up_documents() -> list[tuple[int | None, str | None]]:
@@ -110,3 +113,30 @@ def test_equal_rows_keep_their_lines_and_an_empty_table_stays_empty(spark):
     assert [r.text for r in dedup_lines(frame).collect()] == ["a\nb\nc"] * 2
     for operator in (dedup_lines, dedup_passages, dedup_substrings):
         assert operator(frame.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("items, width", [(Words(), 5), (Bytes(), 12)])
+@pytest.mark.parametrize("later_only", [True, False])
+def test_windows_are_told_apart_by_their_strings_where_digests_clash(monkeypatch, items, width, later_only):
+    plain = windows.digests
+    monkeypatch.setattr(windows, "digests", lambda values, size: plain(values, size) % np.uint64(7) if size == width else plain(values, size))
+    texts = [(t or "").encode() for _, t in made_up_documents()]
+    ids = np.arange(len(texts))
+    packed = pd.concat([windows.pack_windows(ids[a:a + 9], np.zeros(9, int)[:len(ids[a:a + 9])], texts[a:a + 9], items, width, 4, later_only)
+                        for a in range(0, len(texts), 9)])
+    got = {(i, s + k) for _, rows in packed.groupby("bucket")
+           for i, s, n in windows.repeated_in_bucket(rows, items, width, later_only).itertuples(index=False) for k in range(n)}
+    parts = [t.split() if isinstance(items, Words) else t for t in texts]
+    places = collections.defaultdict(list)
+    for i, part in enumerate(parts):
+        for k in range(len(part) - width + 1):
+            places[tuple(part[k:k + width])].append((i, k))
+    assert got == {place for found in places.values() if len(found) > 1 for place in found[int(later_only):]}
+
+
+def test_copies_known_to_repeat_crowd_no_bucket():
+    passage = " ".join(f"w{k}" for k in range(60))
+    packed = pd.concat([windows.pack_windows(np.arange(a, a + 50), np.zeros(50, int), [f"{k} {passage} {k}".encode() for k in range(a, a + 50)],
+                                             Words(), 20, 64, True) for a in range(0, 10_000, 50)])
+    known = packed[packed["packed"].map(lambda p: not zstandard.ZstdDecompressor().decompress(p))]
+    assert len(known) == 200 and known["bucket"].value_counts().max() <= 12
