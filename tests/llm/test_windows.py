@@ -140,3 +140,19 @@ def test_copies_known_to_repeat_crowd_no_bucket():
                                              Words(), 20, 64, True) for a in range(0, 10_000, 50)])
     known = packed[packed["packed"].map(lambda p: not zstandard.ZstdDecompressor().decompress(p))]
     assert len(known) == 200 and known["bucket"].value_counts().max() <= 12
+
+
+def test_lines_match_their_definition(spark):
+    pick = random.Random(12)
+    docs = [(k, "\n".join(pick.choice("abcd") for _ in range(pick.randint(0, 12)))) for k in range(40)]
+    seen, want = set(), {}
+    for doc, text in docs:
+        lines = text.split("\n")
+        gone = set()
+        for k in range(len(lines) - 2):
+            if tuple(lines[k:k + 3]) in seen:
+                gone |= {k, k + 1, k + 2}
+            seen.add(tuple(lines[k:k + 3]))
+        want[doc] = ("\n".join(x for k, x in enumerate(lines) if k not in gone), len(lines), len(gone))
+    frame = spark.createDataFrame([(*d, "x", 9) for d in docs], "doc_id long, text string, n_lines string, n_removed_lines int")
+    assert {r.doc_id: (r.text, r.n_lines, r.n_removed_lines) for r in dedup_lines(frame).collect()} == want
