@@ -17,7 +17,7 @@ and keeps the best.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -29,23 +29,19 @@ from candela.session import ship_package
 
 RCOND = 1e-12
 
-Expand = Callable[[np.ndarray, pd.DataFrame], np.ndarray]
-
-
 def _stack(values) -> np.ndarray:
     if len(values) == 0:
         return np.zeros((0, 0))
     return np.stack([np.asarray(v, dtype=float) for v in values])
 
 
-def gram_partials(df: DataFrame, keys: list[str], x: str, y: str, part: str | None = None,
-                  expand: Expand | None = None) -> DataFrame:
-    """Per-task sufficient statistics of ``y ~ x`` for every key (and part).
+def statistics(x: np.ndarray, y: np.ndarray) -> tuple:
+    """Row count, feature sums, target sum, X'X, X'y and y'y: all that a fit of ``y ~ x`` needs."""
+    return len(y), x.sum(axis=0), float(y.sum()), x.T @ x, x.T @ y, float(y @ y)
 
-    ``x`` is an array<double> column of features; ``expand`` optionally maps the
-    feature matrix of a batch to new features (a random-feature map, say) with
-    NumPy before the statistics are taken.
-    """
+
+def gram_partials(df: DataFrame, keys: list[str], x: str, y: str, part: str | None = None) -> DataFrame:
+    """Per-task sufficient statistics of ``y ~ x`` for every key (and part); ``x`` is an array<double> column."""
     ship_package(df.sparkSession)
     group = keys + ([part] if part else [])
     cols = group + [x, y]
@@ -66,14 +62,9 @@ def gram_partials(df: DataFrame, keys: list[str], x: str, y: str, part: str | No
             out = []
             for gkey, idx in pdf.groupby(group, sort=False, dropna=False).indices.items():
                 sub = pdf.iloc[idx]
-                xs = _stack(sub[x].values)
-                if expand is not None:
-                    xs = expand(xs, sub)
-                ys = sub[y].to_numpy(dtype=float)
+                n, sx, sy, xtx, xty, yty = statistics(_stack(sub[x].values), sub[y].to_numpy(dtype=float))
                 gkey = gkey if isinstance(gkey, tuple) else (gkey,)
-                out.append(list(gkey) + [len(ys), xs.sum(axis=0).tolist(), float(ys.sum()),
-                                         (xs.T @ xs).ravel().tolist(), (xs.T @ ys).tolist(),
-                                         float(ys @ ys)])
+                out.append(list(gkey) + [n, sx.tolist(), sy, xtx.ravel().tolist(), xty.tolist(), yty])
             yield pd.DataFrame(out, columns=schema.fieldNames())
 
     return df.select(*cols).mapInPandas(partials, schema)

@@ -10,21 +10,24 @@ penalty, and the fit is grouped least squares, so no symbol's rows are gathered.
 The design is built JVM-side with window aggregates and array expressions, and
 is persisted once per job because both the fit and the scoring read it;
 per-symbol constants (time span, changepoint times, scales, last regressor
-values) come from windows over the symbol's training rows. Keys are a
-parameter so the same code fits one model per (symbol, cutoff) for
-rolling-origin evaluation.
+values) come from windows over the symbol's training rows. Rolling-origin
+evaluation fits many models per symbol and builds their designs in its tasks.
 """
 
 from __future__ import annotations
 
 import math
 
+import numpy as np
+import pandas as pd
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from candela.operators import lstsq
-from candela.operators.forecast import CUTOFF_SPACING_DAYS, HORIZON_DAYS, future_dates, with_cutoffs
+from candela.operators.forecast import CUTOFF_SPACING_DAYS, HORIZON_DAYS, MIN_HISTORY_DAYS, future_dates
+from candela.session import ship_package
 
 CHANGEPOINTS = 25
 CHANGEPOINT_RANGE = 0.8
@@ -234,28 +237,62 @@ def interval_forecast(series: DataFrame, periods: int = HORIZON_DAYS, z: float =
     return chart.select("symbol", "ds", "yhat", "yhat_lower", "yhat_upper")
 
 
+def _features(day: np.ndarray, waves: np.ndarray, regressors: np.ndarray, n: int) -> np.ndarray:
+    """The design of one series in date order, with constants from its first ``n`` rows; see :func:`design`.
+
+    Later rows carry the last known regressors forward. ``waves`` holds the Fourier terms of each day.
+    """
+    t = (day - day[0]) / max(day[n - 1] - day[0], 1)
+    steps = np.arange(1, CHANGEPOINTS + 1) * (math.floor(n * CHANGEPOINT_RANGE) - 1) / CHANGEPOINTS
+    bends = t[np.maximum(np.floor(steps + 0.5), 0).astype(int)]
+    known, spread = regressors[:n], regressors[:n].std(axis=0)
+    carried = np.vstack([known, np.repeat(known[-1:], len(day) - n, axis=0)])
+    scaled = (carried - known.mean(axis=0)) / np.where(spread > 0, spread, 1.0)
+    return np.column_stack([t, np.maximum(t[:, None] - bends, 0.0), waves, scaled])
+
+
+def _waves(day: np.ndarray) -> np.ndarray:
+    """Yearly and weekly Fourier terms of day numbers, in design order."""
+    angles = [day * (2.0 * math.pi * k / period) for period, order in
+              ((YEARLY_PERIOD, YEARLY_ORDER), (WEEKLY_PERIOD, WEEKLY_ORDER)) for k in range(1, order + 1)]
+    return np.column_stack([wave(angle) for angle in angles for wave in (np.sin, np.cos)])
+
+
 def rolling_origin_cv(series: DataFrame, horizon: int = HORIZON_DAYS,
                       spacing: int = CUTOFF_SPACING_DAYS) -> DataFrame:
     """Refit at every cutoff and forecast the ``horizon`` days after it.
 
-    Each row is copied to the cutoffs whose training or forecast window holds it
-    (at most one copy per 180 days of history after it), and one model is fitted
-    per (symbol, cutoff) with the same grouped least squares.
+    Cutoffs run back from ``horizon`` days before a symbol's last date, every ``spacing``
+    days, while a year of history precedes them. Only the narrow daily rows are shuffled:
+    one task holds one symbol's rows, whose number is bounded by its trading days, and
+    builds the design of each cutoff from them. Rows without a price or regressor are
+    left out. A symbol without a cutoff gives no rows.
     """
-    tagged = with_cutoffs(series, horizon=horizon, spacing=spacing)
-    latest_cut = F.date_sub("_last", horizon)
-    kcap = F.least(F.col("_kmax"), F.floor(F.datediff("_last", "ds") / spacing).cast("int"))
-    copies = tagged.where(F.col("_kmax").isNotNull()).withColumn("_kcap", kcap).where(F.col("_kcap") >= 0)
-    copies = copies.withColumn("_kk", F.explode(F.sequence(F.lit(0), F.col("_kcap"))))
-    copies = copies.withColumn("cutoff", F.date_sub(latest_cut, F.col("_kk") * spacing))
-    copies = copies.where(F.col("ds") <= F.date_add("cutoff", horizon)).withColumn(
-        "is_train", F.col("ds") <= F.col("cutoff"))
-    rows = copies.select("symbol", "cutoff", "ds", "y", "volume", "volatility", "is_train")
-    keys = ["symbol", "cutoff"]
-    designed = design(rows, keys).persist(StorageLevel.MEMORY_AND_DISK)
-    params = fit(designed, keys)
-    pred = predict(designed.where(~F.col("is_train")), params, keys)
-    return pred.select("symbol", "cutoff", "ds", "y", "yhat")
+    ship_package(series.sparkSession)
+    schema = T.StructType([series.schema["symbol"]] + [T.StructField(c, T.IntegerType()) for c in ("cutoff", "day")]
+                          + [T.StructField(c, T.DoubleType()) for c in ("y", "yhat")])
+
+    def refit(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values("day")
+        day, y = rows["day"].to_numpy(), rows["y"].to_numpy(dtype=float)
+        regressors, waves = rows[["volume", "volatility"]].to_numpy(dtype=float), _waves(day)
+        parts = []
+        for cutoff in range(day[-1] - horizon, day[0] + MIN_HISTORY_DAYS - 1, -spacing):
+            n, end = np.searchsorted(day, [cutoff, cutoff + horizon], side="right")
+            if n == end:
+                continue
+            x = _features(day[:end], waves[:end], regressors[:end], n)
+            scale = np.abs(y[:n]).max() or 1.0
+            intercept, coef, _ = lstsq.solve_centered(*lstsq.statistics(x[:n], y[:n] / scale),
+                                                      np.asarray(penalty_scale()))
+            parts.append(pd.DataFrame({"symbol": rows["symbol"].iloc[0], "cutoff": cutoff, "day": day[n:end],
+                                       "y": y[n:end], "yhat": (intercept + x[n:] @ coef) * scale}))
+        return pd.concat(parts) if parts else pd.DataFrame(columns=schema.fieldNames())
+
+    narrow = series.select("symbol", F.unix_date("ds").alias("day"), "y", "volume", "volatility").dropna()
+    fitted = narrow.groupBy("symbol").applyInPandas(refit, schema)
+    return fitted.select("symbol", F.date_from_unix_date("cutoff").alias("cutoff"),
+                         F.date_from_unix_date("day").alias("ds"), "y", "yhat")
 
 
 def trend_analysis(series: DataFrame) -> DataFrame:

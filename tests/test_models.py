@@ -109,6 +109,28 @@ def test_rolling_origin_cutoffs_and_metrics(spark):
     assert metrics["mape"] < 0.05 and metrics["accuracy"] > 95.0
 
 
+def test_each_refit_equals_a_model_of_the_rows_before_its_cutoff(spark):
+    series = _planted_series(spark, days=800).where("dayofweek(ds) between 2 and 6").persist()
+    cv = seasonal.rolling_origin_cv(series).orderBy("ds").collect()
+    assert len({r["cutoff"] for r in cv}) == 3
+    for cutoff in {r["cutoff"] for r in cv}:
+        models = seasonal.fit_models(series.where(F.col("ds") <= F.lit(cutoff)))
+        ahead = series.where((F.col("ds") > F.lit(cutoff)) & (F.col("ds") <= F.date_add(F.lit(cutoff), 30)))
+        carried = ahead.withColumns({c: F.lit(None).cast("double") for c in ("volume", "volatility")})
+        expected = [r["yhat"] for r in seasonal.score(carried, models).orderBy("ds").collect()]
+        assert [r["yhat"] for r in cv if r["cutoff"] == cutoff] == pytest.approx(expected, abs=1e-6)
+
+
+def test_refits_leave_out_incomplete_rows_and_short_symbols(spark):
+    series = _planted_series(spark, days=500)
+    gap = series.withColumn("volume", F.when(F.dayofmonth("ds") != 1, F.col("volume")))
+    short = series.where("ds < '2022-12-01'").withColumn("symbol", F.lit("S"))
+    cv = seasonal.rolling_origin_cv(gap.unionByName(short)).collect()
+    assert {r["symbol"] for r in cv} == {"P"} and all(r["ds"].day != 1 for r in cv)
+    assert all(r["yhat"] == pytest.approx(r["y"], abs=3.0) for r in cv)
+    assert seasonal.rolling_origin_cv(series.limit(0)).count() == 0
+
+
 def test_future_dates_include_weekends(spark):
     bars = make_bars(spark, {"A": [1.0, 2.0, 3.0]}, start="2025-01-01")
     days = [r["ds"] for r in forecast.future_dates(bars, periods=7).orderBy("ds").collect()]
