@@ -82,12 +82,68 @@ COEF_SCHEMA_FIELDS = [
 ]
 
 
-def solve_centered(n, sx, sy, xtx, xty, yty, penalty: np.ndarray):
+def sparse_minimum(a: np.ndarray, b: np.ndarray, weight: np.ndarray) -> np.ndarray:
+    """The x that minimises x'ax/2 - b'x + sum(weight * abs(x)), for positive definite ``a``.
+
+    Feature-sign search (Lee et al., "Efficient sparse coding algorithms", 2007): guess
+    which x are non-zero and their signs, solve for them, and stop at the first sign
+    change on the way that lowers the cost most. Most x end up exactly zero.
+    """
+    x, tolerance = np.zeros(len(b)), 1e-9 * max(float(np.abs(b).max(initial=0.0)), 1e-300)
+
+    def cost(point):
+        return point @ a @ point / 2 - b @ point + weight @ np.abs(point)
+
+    for _ in range(50 * len(b)):
+        slope, sign = a @ x - b, np.sign(x)
+        if np.all(np.abs(slope + weight * sign)[x != 0] <= tolerance):
+            excess = np.where(x == 0, np.abs(slope) - weight, 0.0)
+            worst = int(np.argmax(excess))
+            if excess[worst] <= tolerance:
+                break
+            sign[worst] = -np.sign(slope[worst])
+        active = np.flatnonzero(sign)
+        goal = np.zeros(len(b))
+        goal[active] = np.linalg.solve(a[np.ix_(active, active)], (b - weight * sign)[active])
+        stops = [goal]
+        for k in np.flatnonzero(x * goal < 0):
+            stop = x + (goal - x) * (x[k] / (x[k] - goal[k]))
+            stop[k] = 0.0
+            stops.append(stop)
+        best = min(stops, key=cost)
+        if cost(best) >= cost(x):  # only rounding is left to gain
+            break
+        x = best
+    return x
+
+
+def _solve_sparse(m: np.ndarray, v: np.ndarray, weight: np.ndarray) -> np.ndarray:
+    """Minimise b'mb/2 - v'b + sum(weight * abs(b)); features without a weight are solved for and eliminated."""
+    sparse, free = np.flatnonzero(weight), np.flatnonzero(weight == 0)
+    inverse = _pseudo_inverse(m[np.ix_(free, free)])
+    across = m[np.ix_(sparse, free)]
+    rest = m[np.ix_(sparse, sparse)] - across @ inverse @ across.T
+    rest = (rest + rest.T) / 2.0 + 1e-10 * np.eye(len(sparse))
+    out = np.zeros(len(v))
+    out[sparse] = sparse_minimum(rest, v[sparse] - across @ inverse @ v[free], weight[sparse])
+    out[free] = inverse @ (v[free] - across.T @ out[sparse])
+    return out
+
+
+def _pseudo_inverse(m: np.ndarray) -> np.ndarray:
+    w, vecs = np.linalg.eigh((m + m.T) / 2.0)
+    keep = w > RCOND * max(float(w.max(initial=0.0)), 0.0)
+    return (vecs[:, keep] / w[keep]) @ vecs[:, keep].T
+
+
+def solve_centered(n, sx, sy, xtx, xty, yty, penalty: np.ndarray, sparse: np.ndarray | None = None):
     """Ridge with an unpenalised intercept from sufficient statistics.
 
     Returns (intercept, coef, training mse). ``penalty`` holds one value per
     feature; zeros give the minimum-norm least-squares solution on features
-    standardised by their population deviation.
+    standardised by their population deviation. ``sparse`` adds a weight per
+    feature on its coefficient's absolute value, against half the squared error,
+    which sets coefficients that explain little to exactly zero.
     """
     p = len(sx)
     mu = sx / n
@@ -102,10 +158,8 @@ def solve_centered(n, sx, sy, xtx, xty, yty, penalty: np.ndarray):
         dl = d[live]
         m = sxx[np.ix_(live, live)] / np.outer(dl, dl) / n + np.diag(penalty[live] / dl ** 2 / n)
         v = sxy[live] / dl / n
-        w, vecs = np.linalg.eigh((m + m.T) / 2.0)
-        keep = w > RCOND * max(float(w.max()), 0.0) if len(w) else w
-        inv = (vecs[:, keep] / w[keep]) @ vecs[:, keep].T
-        coef[live] = (inv @ v) / dl
+        scaled = _pseudo_inverse(m) @ v if sparse is None else _solve_sparse(m, v, sparse[live] / dl / n)
+        coef[live] = scaled / dl
     intercept = ybar - mu @ coef
     rss = syy - 2.0 * coef @ sxy + coef @ sxx @ coef
     return float(intercept), coef, float(max(rss, 0.0) / n)
@@ -118,18 +172,21 @@ def _mse_from_stats(intercept, coef, n, sx, sy, xtx, xty, yty):
 
 
 def fit_ridge(partials: DataFrame, keys: list[str], penalties=(0.0,), penalty_scale=None,
-              part: str | None = None, train_part: str = "train", min_rows: int = 1) -> DataFrame:
+              part: str | None = None, train_part: str = "train", min_rows: int = 1,
+              sparse=None) -> DataFrame:
     """Solve one fit per key from ``gram_partials`` output.
 
     Each candidate penalty is fitted on the ``train_part`` statistics. With a
     ``part`` column, the candidate with the lowest validation error (the other
     part) wins; otherwise the first candidate is used. ``penalty_scale``
-    multiplies the penalty per feature (0 leaves a feature unpenalised).
+    multiplies the penalty per feature (0 leaves a feature unpenalised), and
+    ``sparse`` is handed to :func:`solve_centered`.
     """
     ship_package(partials.sparkSession)
     key_fields = [partials.schema[k] for k in keys]
     schema = T.StructType(key_fields + COEF_SCHEMA_FIELDS)
     scale_vec = None if penalty_scale is None else np.asarray(penalty_scale, dtype=float)
+    sparse_vec = None if sparse is None else np.asarray(sparse, dtype=float)
     grid = [float(p) for p in penalties]
 
     def summed(rows: pd.DataFrame):
@@ -154,7 +211,7 @@ def fit_ridge(partials: DataFrame, keys: list[str], penalties=(0.0,), penalty_sc
         try:
             for lam in grid:
                 pen = np.full(len(stats[1]), lam) if scale_vec is None else lam * scale_vec
-                a, c, mse = solve_centered(*stats, pen)
+                a, c, mse = solve_centered(*stats, pen, sparse_vec)
                 vmse = _mse_from_stats(a, c, *vstats) if vstats else None
                 score = vmse if vmse is not None else 0.0
                 if best is None or score < best[0]:

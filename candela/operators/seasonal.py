@@ -3,9 +3,9 @@
 Per symbol: a piecewise-linear trend whose slope may change at 25 changepoints
 spread over the first 80% of the training rows, yearly Fourier terms of order
 10, weekly of order 3, and the standardised volume and 20-bar volatility as
-regressors. Slope changes are shrunk toward zero with a ridge penalty standing
-in for the Laplace prior (scale 0.05), seasonal and regressor terms get a weak
-penalty, and the fit is grouped least squares, so no symbol's rows are gathered.
+regressors. Slope changes have a Laplace prior (scale 0.05), which sets most of
+them to exactly zero, seasonal and regressor terms get a weak penalty, and the
+fit is grouped least squares, so no symbol's rows are gathered.
 
 The design is built JVM-side with window aggregates and array expressions, and
 is persisted once per job because both the fit and the scoring read it;
@@ -36,19 +36,24 @@ WEEKLY_ORDER, WEEKLY_PERIOD = 3, 7.0
 CHANGEPOINT_PRIOR = 0.05
 SEASONAL_PENALTY = 1e-3
 REGRESSOR_PENALTY = 1e-3
-# Ridge weight standing in for the Laplace prior on slope changes (scale 0.05)
-# at a noise level of about 2% of the series' maximum.
-CHANGEPOINT_PENALTY = (0.02 / CHANGEPOINT_PRIOR) ** 2
+# Weight of a slope change's size against half the squared error: the Laplace
+# prior at a noise level of about 2% of the series' maximum.
+CHANGEPOINT_WEIGHT = 0.02 ** 2 / CHANGEPOINT_PRIOR
 INTERVAL_Z = 1.2815515655446004  # standard normal quantile of 0.9: an 80% interval
 N_FEATURES = 1 + CHANGEPOINTS + 2 * YEARLY_ORDER + 2 * WEEKLY_ORDER + 2
 
 
 def penalty_scale() -> list[float]:
     """Per-feature penalties in design order: slope, changepoints, yearly, weekly, regressors."""
-    return ([0.0] + [CHANGEPOINT_PENALTY] * CHANGEPOINTS
+    return ([0.0] * (1 + CHANGEPOINTS)
             + [SEASONAL_PENALTY] * (2 * (YEARLY_ORDER + WEEKLY_ORDER)) + [REGRESSOR_PENALTY] * 2)
 
 
+def slope_change_weights() -> list[float]:
+    """Per-feature weights on absolute size, in design order: only slope changes have one."""
+    return [0.0] + [CHANGEPOINT_WEIGHT] * CHANGEPOINTS + [0.0] * (N_FEATURES - 1 - CHANGEPOINTS)
+
+
 def _fourier(day_number, period: float, order: int):
     terms = []
     for k in range(1, order + 1):
@@ -134,9 +139,10 @@ def _design_vector(volume, volatility):
 
 
 def fit(designed: DataFrame, keys: list[str], train: str = "is_train") -> DataFrame:
-    """Grouped ridge fit of the scaled target on the design, training rows only."""
+    """Grouped fit of the scaled target on the design, training rows only."""
     parts = lstsq.gram_partials(designed.where(F.col(train)), keys, "x", "y_s")
-    return lstsq.fit_ridge(parts, keys, penalties=(1.0,), penalty_scale=penalty_scale())
+    return lstsq.fit_ridge(parts, keys, penalties=(1.0,), penalty_scale=penalty_scale(),
+                           sparse=slope_change_weights())
 
 
 def model_table(designed: DataFrame, params: DataFrame, keys: list[str] = ("symbol",)) -> DataFrame:
@@ -284,7 +290,8 @@ def rolling_origin_cv(series: DataFrame, horizon: int = HORIZON_DAYS,
             x = _features(day[:end], waves[:end], regressors[:end], n)
             scale = np.abs(y[:n]).max() or 1.0
             intercept, coef, _ = lstsq.solve_centered(*lstsq.statistics(x[:n], y[:n] / scale),
-                                                      np.asarray(penalty_scale()))
+                                                      np.asarray(penalty_scale()),
+                                                      np.asarray(slope_change_weights()))
             parts.append(pd.DataFrame({"symbol": rows["symbol"].iloc[0], "cutoff": cutoff, "day": day[n:end],
                                        "y": y[n:end], "yhat": (intercept + x[n:] @ coef) * scale}))
         return pd.concat(parts) if parts else pd.DataFrame(columns=schema.fieldNames())

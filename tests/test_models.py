@@ -49,6 +49,18 @@ def test_rank_deficient_design_gives_minimum_norm_solution(spark):
     assert fit["intercept"] == pytest.approx(1.0, abs=1e-9)
 
 
+@pytest.mark.parametrize("seed", range(20))
+def test_sparse_minimum_meets_its_optimality_conditions(seed):
+    rng = np.random.default_rng(seed)
+    x = rng.normal(size=(40, 12)).cumsum(axis=1)
+    a, b, weight = x.T @ x / 40, x.T @ rng.normal(size=40) / 40, np.full(12, 0.1)
+    found = lstsq.sparse_minimum(a, b, weight)
+    slope = a @ found - b
+    assert np.all(np.abs(slope) <= weight + 1e-8)
+    assert slope[found != 0] == pytest.approx(-0.1 * np.sign(found[found != 0]), abs=1e-8)
+    assert np.any(found == 0)
+
+
 def test_weights_confidence_and_blend(spark):
     metrics = spark.createDataFrame(
         [("A", "m1", 10, 0.5), ("A", "m2", 10, 0.5), ("A", "m3", 10, 0.5),
@@ -96,6 +108,22 @@ def test_seasonal_trend_recovers_planted_trend_and_week(spark):
     assert bands[-1]["yhat"] == pytest.approx(last, abs=3.0)
 
 
+def test_one_planted_bend_gives_few_slope_changes(spark):
+    start, rng = dt.date(2021, 1, 4), np.random.default_rng(3)
+    rows = [("B", start + dt.timedelta(days=k), 40.0 + 0.02 * k + 0.08 * max(k - 400, 0) + rng.normal(0.0, 0.2),
+             1000.0 + k % 7, 0.01 + 0.001 * (k % 11)) for k in range(1000)]
+    series = spark.createDataFrame(rows, "symbol string, ds date, y double, volume double, volatility double")
+    model = seasonal.fit_models(series).first()
+    changes = np.array(model["coef"][1:1 + seasonal.CHANGEPOINTS]) * model["y_scale"] / 999
+    assert 1 <= np.count_nonzero(changes) <= 8
+    near = [k for k in range(seasonal.CHANGEPOINTS) if abs(round((k + 1) * 799 / 25) - 400) <= 70]
+    assert changes[near].sum() == pytest.approx(0.08, abs=0.01)
+    found = seasonal.trend_analysis(series).first()
+    assert found["changepoints"][11] == start + dt.timedelta(days=round(12 * 799 / 25))
+    assert found["mean_slope_change"] == pytest.approx(0.08 / seasonal.CHANGEPOINTS, abs=0.0005)
+    assert len(found["yearly"]) == 20 and len(found["weekly"]) == 6
+
+
 def test_rolling_origin_cutoffs_and_metrics(spark):
     series = _planted_series(spark, days=800)
     cv = seasonal.rolling_origin_cv(series)
