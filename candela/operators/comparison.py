@@ -13,7 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from candela.operators import blend, ensemble, features, lstsq, seasonal, sequence
+from candela.operators import blend, ensemble, features, seasonal, sequence
 from candela.operators.windows import series_window
 
 # Keeps a fitted table, so that scoring does not repeat the fit; a plain job stores it.
@@ -47,12 +47,12 @@ def by_ensemble(bars: DataFrame, keep: Keep) -> DataFrame:
 
 
 def by_sequence(bars: DataFrame, keep: Keep) -> DataFrame:
-    """The autoregression on the previous 60 closes."""
+    """The sequence model on the previous 60 closes."""
     models = keep(sequence.fit_models(bars.where("not unseen").drop("unseen")), "sequence")
     scaled = sequence.scaled_closes(bars, models).withColumn("is_test", F.col("unseen"))
     windows = features.target_sequences(scaled).where("is_test")
     span = F.when(F.col("hi") == F.col("lo"), F.lit(1.0)).otherwise(F.col("hi") - F.col("lo"))
-    return lstsq.linear_predict(windows, models, ["symbol"], "x").join(models.select("symbol", "lo", "hi"), "symbol").select(
+    return sequence.predict(windows, models).join(models.select("symbol", "lo", "hi"), "symbol").select(
         "symbol", "date", (F.col("prediction") * span + F.col("lo")).alias("prediction"))
 
 

@@ -10,6 +10,8 @@ inside the symbol partitioning.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -49,18 +51,24 @@ def future_dates(series: DataFrame, periods: int = HORIZON_DAYS, include_history
     return future
 
 
-def mean_step(window: Column, size: int) -> Column:
-    """A fixed one-step model: the mean of the window."""
-    return F.aggregate(window, F.lit(0.0), lambda acc, v: acc + v) / float(size)
+def mean_path(window: Column, steps: int) -> Column:
+    """Each next value is the mean of the window, which then drops its oldest value and takes in the new one."""
+    def step(acc, _h):
+        value = F.aggregate(acc["w"], F.lit(0.0), lambda total, v: total + v) / F.size(acc["w"])
+        return F.struct(F.concat(F.slice(acc["w"], F.lit(2), F.size(acc["w"]) - 1), F.array(value)).alias("w"),
+                        F.concat(acc["out"], F.array(value)).alias("out"))
+
+    init = F.struct(window.alias("w"), F.array().cast("array<double>").alias("out"))
+    return F.aggregate(F.sequence(F.lit(1), F.lit(steps)), init, step)["out"]
 
 
 def recursive_forecast(scaled: DataFrame, steps: int = FORECAST_STEPS, lookback: int = 60,
-                       step_model=mean_step) -> DataFrame:
+                       path: Callable[[Column, int], Column] = mean_path) -> DataFrame:
     """Forecast ``steps`` values by feeding each prediction back into the window.
 
     ``scaled`` holds ``symbol, date, scaled_close, lo, hi``. The last ``lookback``
-    scaled closes start the window; each step predicts with ``step_model``, drops
-    the oldest value and appends the prediction. Prices are unscaled with the
+    scaled closes form the window, from which ``path`` gives the next ``steps``
+    values as an array. Prices are unscaled with the
     symbol's ``lo`` and ``hi``. Symbols with fewer than ``lookback`` bars give no rows.
     """
     df = with_row_number(scaled)
@@ -68,15 +76,8 @@ def recursive_forecast(scaled: DataFrame, steps: int = FORECAST_STEPS, lookback:
     df = df.withColumns({"_win": F.collect_list("scaled_close").over(w),
                          "_n": F.count(F.lit(1)).over(whole())})
     last = df.where((F.col(ROW) == F.col("_n")) & (F.size("_win") == lookback))
-    init = F.struct(F.col("_win").alias("w"), F.array().cast("array<double>").alias("out"))
-
-    def step(acc, _h):
-        p = step_model(acc["w"], lookback)
-        return F.struct(F.concat(F.slice(acc["w"], 2, lookback - 1), F.array(p)).alias("w"),
-                        F.concat(acc["out"], F.array(p)).alias("out"))
-
-    path = F.aggregate(F.sequence(F.lit(1), F.lit(steps)), init, step)["out"]
-    out = last.select("symbol", "lo", "hi", F.posexplode(path).alias("_pos", "scaled"))
+    out = last.withColumn("_path", path(F.col("_win"), steps)).select(
+        "symbol", "lo", "hi", F.posexplode("_path").alias("_pos", "scaled"))
     span = F.when(F.col("hi") == F.col("lo"), F.lit(1.0)).otherwise(F.col("hi") - F.col("lo"))
     return out.select("symbol", (F.col("_pos") + 1).cast("int").alias("step"), "scaled",
                       (F.col("scaled") * span + F.col("lo")).alias("price"))

@@ -141,7 +141,7 @@ def solve_centered(n, sx, sy, xtx, xty, yty, penalty: np.ndarray, sparse: np.nda
 
     Returns (intercept, coef, training mse). ``penalty`` holds one value per
     feature; zeros give the minimum-norm least-squares solution on features
-    standardised by their population deviation. ``sparse`` adds a weight per
+    standardised by their population deviation, infinity leaves a feature out. ``sparse`` adds a weight per
     feature on its coefficient's absolute value, against half the squared error,
     which sets coefficients that explain little to exactly zero.
     """
@@ -152,7 +152,7 @@ def solve_centered(n, sx, sy, xtx, xty, yty, penalty: np.ndarray, sparse: np.nda
     sxy = xty - n * mu * ybar
     syy = yty - n * ybar * ybar
     d = np.sqrt(np.clip(np.diag(sxx) / n, 0.0, None))
-    live = d > 1e-12 * max(1.0, float(np.max(np.abs(mu))) if p else 1.0)
+    live = (d > 1e-12 * max(1.0, float(np.max(np.abs(mu))) if p else 1.0)) & np.isfinite(penalty)
     coef = np.zeros(p)
     if live.any():
         dl = d[live]
@@ -176,7 +176,8 @@ def fit_ridge(partials: DataFrame, keys: list[str], penalties=(0.0,), penalty_sc
               sparse=None) -> DataFrame:
     """Solve one fit per key from ``gram_partials`` output.
 
-    Each candidate penalty is fitted on the ``train_part`` statistics. With a
+    Each candidate penalty, one number or one per feature, is fitted on the
+    ``train_part`` statistics; the first feature's is reported. With a
     ``part`` column, the candidate with the lowest validation error (the other
     part) wins; otherwise the first candidate is used. ``penalty_scale``
     multiplies the penalty per feature (0 leaves a feature unpenalised), and
@@ -187,7 +188,7 @@ def fit_ridge(partials: DataFrame, keys: list[str], penalties=(0.0,), penalty_sc
     schema = T.StructType(key_fields + COEF_SCHEMA_FIELDS)
     scale_vec = None if penalty_scale is None else np.asarray(penalty_scale, dtype=float)
     sparse_vec = None if sparse is None else np.asarray(sparse, dtype=float)
-    grid = [float(p) for p in penalties]
+    grid = [np.asarray(p, dtype=float) for p in penalties]
 
     def summed(rows: pd.DataFrame):
         n = int(rows["n"].sum())
@@ -210,7 +211,7 @@ def fit_ridge(partials: DataFrame, keys: list[str], penalties=(0.0,), penalty_sc
         best = None
         try:
             for lam in grid:
-                pen = np.full(len(stats[1]), lam) if scale_vec is None else lam * scale_vec
+                pen = lam * (np.ones(len(stats[1])) if scale_vec is None else scale_vec)
                 a, c, mse = solve_centered(*stats, pen, sparse_vec)
                 vmse = _mse_from_stats(a, c, *vstats) if vstats else None
                 score = vmse if vmse is not None else 0.0
@@ -221,7 +222,7 @@ def fit_ridge(partials: DataFrame, keys: list[str], penalties=(0.0,), penalty_sc
                                 columns=schema.fieldNames())
         _, lam, a, c, mse, vmse = best
         n_val = vstats[0] if vstats else 0
-        return pd.DataFrame([key_vals + [a, c.tolist(), lam, stats[0], mse, n_val, vmse, "ok"]],
+        return pd.DataFrame([key_vals + [a, c.tolist(), float(lam.flat[0]), stats[0], mse, n_val, vmse, "ok"]],
                             columns=schema.fieldNames())
 
     return partials.groupBy(*keys).applyInPandas(solve, schema)

@@ -1,24 +1,70 @@
 """Sequence forecaster: the next scaled close from the previous 60.
 
-The model is linear autoregressive (ridge on the 60 lagged scaled closes),
-fitted per symbol by grouped least squares on training windows. The penalty is
-chosen from a grid by validation error, which the sufficient statistics of the
-validation windows give exactly without another pass over the data; validation
-windows never enter the fitted coefficients.
+Per symbol a ridge regression on the 60 lagged scaled closes, alone or together
+with the last state of a small recurrent network that reads the window from its
+oldest value to its newest (an echo state network, after Jaeger, 2001). The
+network's weights are fixed, so only a least-squares problem is left to solve,
+grouped over all symbols. Whether the network takes part, and the penalty, are
+chosen by validation error, which the sufficient statistics of the validation
+windows give exactly without another pass over the data; validation windows never
+enter the fitted coefficients.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import lru_cache
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from candela.operators import blend, lstsq
-from candela.operators.features import TEST_FRACTION, minmax_scale, target_sequences
+from candela.operators.features import TARGET_LOOKBACK, TEST_FRACTION, minmax_scale, target_sequences
 from candela.operators.forecast import FORECAST_STEPS, recursive_forecast
 from candela.operators.windows import ROW, series_window, whole
+from candela.session import ship_package
 
 PENALTIES = (1e-6, 1e-4, 1e-3, 1e-2, 1e-1, 1.0)
 MIN_VALIDATION_WINDOWS = 2
+UNITS = 32
+MEMORY = 0.8  # how much of a state is left one step later, at most
+DOUBLES = T.ArrayType(T.DoubleType())
+
+
+@lru_cache
+def _network() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Input weights, recurrent weights and offsets; this generator's stream never changes, so stored models stay valid."""
+    draws = np.random.RandomState(7)
+    inner = draws.normal(size=(UNITS, UNITS))
+    return draws.normal(size=UNITS), inner * MEMORY / np.abs(np.linalg.eigvals(inner)).max(), draws.normal(size=UNITS)
+
+
+def inputs(windows: np.ndarray) -> np.ndarray:
+    """Each window followed by the network's last state, which has the window's spread as its unit.
+
+    The network reads the window's shape alone (mean 0, deviation 1), so a series at another
+    level or scale has the same states.
+    """
+    weights, inner, offsets = _network()
+    spread = windows.std(axis=1, keepdims=True)
+    shape = (windows - windows.mean(axis=1, keepdims=True)) / np.where(spread > 0, spread, 1.0)
+    state = np.zeros((len(windows), UNITS))
+    for value in shape.T:
+        state = np.tanh(value[:, None] * weights + state @ inner + offsets)
+    return np.hstack([windows, spread * state])
+
+
+def with_states(windows: DataFrame) -> DataFrame:
+    """``windows`` with the network's states appended to ``x``."""
+    ship_package(windows.sparkSession)
+
+    @F.pandas_udf(DOUBLES)
+    def extend(x: pd.Series) -> pd.Series:
+        return pd.Series(list(inputs(np.stack(x))))
+
+    return windows.withColumn("x", extend("x"))
 
 
 def with_validation(windows: DataFrame, fraction: float = TEST_FRACTION) -> DataFrame:
@@ -29,15 +75,26 @@ def with_validation(windows: DataFrame, fraction: float = TEST_FRACTION) -> Data
     return df.withColumn("_part", F.when(is_val, F.lit("validation")).otherwise(F.lit("train")))
 
 
-def fit_sequence_model(windows: DataFrame, penalties=PENALTIES) -> DataFrame:
-    """Per-symbol ridge coefficients, the chosen penalty and its errors on scaled values."""
-    parts = lstsq.gram_partials(with_validation(windows), ["symbol"], "x", "y", part="_part")
-    return lstsq.fit_ridge(parts, ["symbol"], penalties=penalties, part="_part", train_part="train")
+def fit_sequence_model(windows: DataFrame, penalties=PENALTIES, network=(False, True)) -> DataFrame:
+    """Per-symbol ridge coefficients, the chosen penalty and its errors on scaled values.
+
+    Candidates are all ``penalties``, without and with the network as ``network`` says;
+    without it, the coefficients of its states are zero.
+    """
+    parts = lstsq.gram_partials(with_states(with_validation(windows)), ["symbol"], "x", "y", part="_part")
+    sizes = [TARGET_LOOKBACK, UNITS]
+    candidates = [np.repeat([p, p if states else np.inf], sizes) for states in network for p in penalties]
+    return lstsq.fit_ridge(parts, ["symbol"], penalties=candidates, part="_part", train_part="train")
+
+
+def predict(windows: DataFrame, params: DataFrame) -> DataFrame:
+    """``windows`` with the one-step ``prediction`` of their symbol's model."""
+    return lstsq.linear_predict(with_states(windows), params, ["symbol"], "x")
 
 
 def predict_windows(windows: DataFrame, params: DataFrame) -> DataFrame:
     """One-step predictions of every window with its symbol's coefficients."""
-    return lstsq.linear_predict(with_validation(windows), params, ["symbol"], "x")
+    return predict(with_validation(windows), params)
 
 
 def sequence_errors(windows: DataFrame, params: DataFrame) -> DataFrame:
@@ -73,10 +130,18 @@ def evaluate_sequence_model(windows: DataFrame, params: DataFrame, scaler: DataF
     return priced.groupBy("symbol", "split").agg(*blend.metric_columns(F.col("prediction"), F.col("actual")))
 
 
-def _fitted_step(window, size: int):
-    """One step of the fitted autoregression: intercept + window . coef (oldest value first)."""
-    return F.col("intercept") + F.aggregate(F.zip_with(window, F.col("coef"), lambda a, b: a * b),
-                                            F.lit(0.0), lambda s, v: s + v)
+def _fitted_path(window: Column, steps: int) -> Column:
+    """The next ``steps`` values by the row's ``intercept`` and ``coef``, each one read as the next window's newest."""
+    @F.pandas_udf(DOUBLES)
+    def path(values: pd.Series, intercept: pd.Series, coef: pd.Series) -> pd.Series:
+        known, weights, start = np.stack(values), np.stack(coef), intercept.to_numpy()
+        size = known.shape[1]
+        for _ in range(steps):
+            following = start + (inputs(known[:, -size:]) * weights).sum(axis=1)
+            known = np.column_stack([known, following])
+        return pd.Series(list(known[:, size:]))
+
+    return path(window, F.col("intercept"), F.col("coef"))
 
 
 def fit_models(bars: DataFrame) -> DataFrame:
@@ -102,9 +167,10 @@ def sequence_forecast(scaled: DataFrame, params: DataFrame, steps: int = FORECAS
     """Recursive multi-step forecast with each symbol's fitted sequence model.
 
     Starts from the symbol's last 60 scaled closes; every step predicts with the
-    symbol's coefficients, slides the window and appends the prediction, and
+    symbol's model, slides the window and appends the prediction, and
     prices are unscaled with the training-range scaler. Symbols without a
     fitted model or with fewer than 60 bars give no rows.
     """
+    ship_package(scaled.sparkSession)
     coefs = params.where(F.col("status") == "ok").select("symbol", "intercept", "coef")
-    return recursive_forecast(scaled.join(coefs, "symbol"), steps, step_model=_fitted_step)
+    return recursive_forecast(scaled.join(coefs, "symbol"), steps, path=_fitted_path)

@@ -182,6 +182,32 @@ def test_sequence_forecast_continues_a_linear_series(spark):
         assert r["price"] == pytest.approx(100.0 + 0.5 * (299 + r["step"]), abs=0.05)
 
 
+def test_sequence_model_learns_a_non_linear_series(spark):
+    """The logistic map has no linear correlation with its past, but follows from its last value."""
+    from candela.operators import features, sequence
+
+    closes = [0.3]
+    while len(closes) < 900:
+        closes.append(3.9 * closes[-1] * (1.0 - closes[-1]))
+    bars = make_bars(spark, {"N": [10.0 + c for c in closes], "L": [50.0 + 0.1 * k for k in range(900)]})
+    scaled = features.minmax_scale(bars).persist()
+    windows = features.target_sequences(scaled).persist()
+    models = sequence.fit_sequence_model(windows).persist()
+    found = {r["symbol"]: r for r in models.collect()}
+    linear = lstsq.fit_ridge(lstsq.gram_partials(sequence.with_validation(windows), ["symbol"], "x", "y", part="_part"),
+                             ["symbol"], penalties=sequence.PENALTIES, part="_part")
+    plain = {r["symbol"]: r["val_mse"] for r in linear.collect()}
+    assert found["N"]["val_mse"] < 0.1 * plain["N"]
+    assert found["L"]["val_mse"] <= plain["L"] * (1 + 1e-6)
+    following = sequence.sequence_forecast(scaled, models, steps=1).where("symbol = 'N'").first()["price"]
+    assert following == pytest.approx(10.0 + 3.9 * closes[-1] * (1.0 - closes[-1]), abs=0.2)
+    metrics = sequence.evaluate_sequence_model(windows, models, scaled.select("symbol", "lo", "hi").distinct())
+    of_n = {r["split"]: r for r in metrics.where("symbol = 'N'").collect()}
+    assert of_n["train"]["rows"] == 672 and of_n["validation"]["rows"] == 168
+    lo, hi = scaled.where("symbol = 'N'").select("lo", "hi").first()
+    assert of_n["validation"]["mse"] == pytest.approx(found["N"]["val_mse"] * (hi - lo) ** 2, rel=1e-6)
+
+
 class _FailsOnLevel:
     """A per-symbol member that cannot fit series above a price level (made up for the test)."""
 
@@ -213,7 +239,8 @@ def test_failing_custom_member_is_isolated(spark):
     assert report[("SHORT", "linear")]["status"] == "too_short"
 
 
-def test_validation_windows_do_not_move_the_fit(spark):
+@pytest.mark.parametrize("network", [False, True])
+def test_validation_windows_do_not_move_the_fit(spark, network):
     from candela.operators import features, sequence
 
     rng = np.random.default_rng(8)
@@ -222,8 +249,8 @@ def test_validation_windows_do_not_move_the_fit(spark):
     flagged = sequence.with_validation(windows)
     disturbed = flagged.withColumn("y", F.when(F.col("_part") == "validation", F.col("y") + 5.0)
                                    .otherwise(F.col("y"))).drop("_part", "_rn", "_nw")
-    fit_a = sequence.fit_sequence_model(windows, penalties=(1e-3,)).collect()[0]
-    fit_b = sequence.fit_sequence_model(disturbed, penalties=(1e-3,)).collect()[0]
+    fit_a = sequence.fit_sequence_model(windows, penalties=(1e-3,), network=(network,)).collect()[0]
+    fit_b = sequence.fit_sequence_model(disturbed, penalties=(1e-3,), network=(network,)).collect()[0]
     assert fit_a["coef"] == pytest.approx(fit_b["coef"], abs=1e-12)
     assert fit_a["intercept"] == pytest.approx(fit_b["intercept"], abs=1e-12)
     assert fit_b["val_mse"] > fit_a["val_mse"]
