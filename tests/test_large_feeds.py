@@ -7,8 +7,11 @@ import datetime as dt
 import numpy as np
 import pytest
 from pyspark.ml.regression import RandomForestRegressor
+from pyspark.sql import functions as F
 
 from candela.operators import ensemble, features
+from candela.plans import jobs
+from candela.sources.feeds import SCHEMAS
 from tests.conftest import make_bars
 
 
@@ -18,6 +21,20 @@ def prepared(spark):
     return ensemble.prepare(features.select_features(bars)).repartition(40, "symbol").cache()
 
 
+@pytest.fixture(scope="module")
+def feed(spark, tmp_path_factory) -> str:
+    """A data folder with made-up fetches of four symbols and the small tables beside them."""
+    folder = str(tmp_path_factory.mktemp("feed"))
+    bars = make_bars(spark, {s: [50 + k % 7 + 3 * np.sin(k / i) for k in range(190)] for i, s in enumerate("ABCD", 2)})
+    texts = [F.col(c).cast("string").alias(c) for c in ("open", "high", "low", "close", "volume")]
+    bars.select(F.lit(1).cast("bigint").alias("fetch_id"), "symbol", F.col("date").cast("timestamp").alias("time"), *texts,
+                F.lit("primary").alias("source"), F.lit(dt.datetime(2025, 1, 1)).alias("fetched_at")).write.parquet(
+        f"{folder}/domestic_quotes.parquet")
+    for name in ("global_quotes", "index_quotes", "markets"):
+        spark.createDataFrame([], SCHEMAS[name]).write.parquet(f"{folder}/{name}.parquet")
+    return folder
+
+
 def test_the_forest_learns_in_one_task_per_core(spark, prepared, monkeypatch):
     monkeypatch.setattr(RandomForestRegressor, "fit", lambda self, rows: rows)
     rows = ensemble.fit_forest(prepared)
@@ -36,3 +53,16 @@ def test_the_next_price_scores_held_out_rows_and_last_bars_once(spark, prepared)
     rows = ensemble.fitted_next_price(bars, prepared, fitted, keep).collect()
     assert len(rows) == 4 and {k: len(v) for k, v in kept.items()} == {"weights": 12, "ahead": 12}
     assert {r.date for r in kept["ahead"]} == {dt.date(2024, 1, 1) + dt.timedelta(days=149)}
+
+
+@pytest.mark.parametrize("job", [jobs.fit_kernel])
+def test_members_score_held_out_rows_only(spark, feed, monkeypatch, job):
+    seen, predict = [], ensemble.predict_kernel
+
+    def spy(rows, coefs):
+        seen.append(rows.groupBy("is_test").count().collect())
+        return predict(rows, coefs)
+
+    monkeypatch.setattr(ensemble, "predict_kernel", spy)
+    assert job(spark, feed).count() > 0
+    assert seen and all(flag for rows in seen for flag, _ in rows)
