@@ -10,7 +10,7 @@ from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import functions as F
 
 from candela.operators import ensemble, features
-from candela.plans import jobs
+from candela.plans import forecasts, jobs
 from candela.sources.feeds import SCHEMAS
 from tests.conftest import make_bars
 
@@ -55,7 +55,7 @@ def test_the_next_price_scores_held_out_rows_and_last_bars_once(spark, prepared)
     assert {r.date for r in kept["ahead"]} == {dt.date(2024, 1, 1) + dt.timedelta(days=149)}
 
 
-@pytest.mark.parametrize("job", [jobs.fit_kernel, jobs.train_ensemble, jobs.model_store])
+@pytest.mark.parametrize("job", [jobs.fit_kernel, jobs.train_ensemble, jobs.model_store, forecasts.forecaster_comparison])
 def test_members_score_held_out_rows_only(spark, feed, monkeypatch, job):
     seen, predict = [], ensemble.predict_kernel
 
