@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 import numpy as np
 import pytest
@@ -10,7 +11,7 @@ from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import functions as F
 
 from candela.operators import ensemble, features
-from candela.plans import forecasts, jobs
+from candela.plans import common, forecasts, jobs
 from candela.sources.feeds import SCHEMAS
 from tests.conftest import make_bars
 
@@ -66,3 +67,12 @@ def test_members_score_held_out_rows_only(spark, feed, monkeypatch, job):
     monkeypatch.setattr(ensemble, "predict_kernel", spy)
     assert job(spark, feed).count() > 0
     assert seen and all(flag for rows in seen for flag, _ in rows)
+
+
+@pytest.mark.parametrize("job", [
+    jobs.basic_indicators])
+def test_tasks_follow_the_size_of_the_feed(spark, feed, monkeypatch, job):
+    monkeypatch.setattr(common, "SERIES_TASK_BYTES", 500)
+    tasks = common.stored_bytes(common.read_table(spark, feed, "domestic_quotes")) // 500
+    dealt = re.findall(r"symbol#\d+, (\d+)\), REPARTITION_BY_NUM", job(spark, feed)._jdf.queryExecution().executedPlan().toString())
+    assert dealt and all(int(n) >= tasks > spark.sparkContext.defaultParallelism for n in dealt)
