@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from candela.operators.missing import missing_ranges
 from candela.operators.portfolio import list_portfolios
 from candela.operators.universe import DOMESTIC, INTERNATIONAL
-from candela.plans.common import AS_OF, domestic_bars, global_bars, member_bars
+from candela.plans.common import AS_OF, dealt, domestic_bars, global_bars, member_bars
 from candela.sources.feeds import read_table
 
 
@@ -18,7 +18,8 @@ def backfill_requests(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF
     """Date ranges to fetch again per symbol and feed: the market traded, but there is no final bar."""
     bars = [land(spark, data_dir).select(F.lit(market).alias("market"), "symbol", "date", "fetched_at")
             for market, land in ((DOMESTIC, domestic_bars), (INTERNATIONAL, global_bars))]
-    return missing_ranges(bars[0].unionByName(bars[1]), read_table(spark, data_dir, "index_quotes"),
+    both = dealt(bars[0].unionByName(bars[1]), data_dir, ["domestic_quotes", "global_quotes"], "market", "symbol")
+    return missing_ranges(both, read_table(spark, data_dir, "index_quotes"),
                           read_table(spark, data_dir, "markets"), as_of)
 
 
