@@ -11,7 +11,7 @@ from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import functions as F
 
 from candela.operators import ensemble, features
-from candela.plans import common, forecasts, jobs, upkeep
+from candela.plans import common, forecasts, jobs, signals, upkeep
 from candela.sources.feeds import SCHEMAS
 from tests.conftest import make_bars
 
@@ -71,7 +71,8 @@ def test_members_score_held_out_rows_only(spark, feed, monkeypatch, job):
 
 @pytest.mark.parametrize("job", [
     jobs.basic_indicators, jobs.feature_sequences, jobs.full_indicators, upkeep.backfill_requests,
-    jobs.select_features, jobs.stock_analysis, jobs.prediction_features, jobs.standard_scale, jobs.time_split])
+    jobs.select_features, jobs.stock_analysis, jobs.prediction_features, jobs.standard_scale, jobs.time_split,
+    signals.signal_backtest])
 def test_tasks_follow_the_size_of_the_feed(spark, feed, monkeypatch, job):
     monkeypatch.setattr(common, "SERIES_TASK_BYTES", 500)
     tasks = common.stored_bytes(common.read_table(spark, feed, "domestic_quotes")) // 500
