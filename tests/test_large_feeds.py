@@ -72,7 +72,7 @@ def test_members_score_held_out_rows_only(spark, feed, monkeypatch, job):
 @pytest.mark.parametrize("job", [
     jobs.basic_indicators, jobs.feature_sequences, jobs.full_indicators, upkeep.backfill_requests,
     jobs.select_features, jobs.stock_analysis, jobs.prediction_features, jobs.standard_scale, jobs.time_split,
-    signals.signal_backtest, jobs.target_correlation, jobs.top_features, jobs.macd])
+    signals.signal_backtest, jobs.target_correlation, jobs.top_features, jobs.macd, jobs.ema])
 def test_tasks_follow_the_size_of_the_feed(spark, feed, monkeypatch, job):
     monkeypatch.setattr(common, "SERIES_TASK_BYTES", 500)
     tasks = common.stored_bytes(common.read_table(spark, feed, "domestic_quotes")) // 500
