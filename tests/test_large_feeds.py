@@ -36,10 +36,10 @@ def feed(spark, tmp_path_factory) -> str:
     return folder
 
 
-def test_the_forest_learns_in_one_task_per_core(spark, prepared, monkeypatch):
+def test_the_forest_learns_in_tasks_of_many_rows(prepared, monkeypatch):
     monkeypatch.setattr(RandomForestRegressor, "fit", lambda self, rows: rows)
     rows = ensemble.fit_forest(prepared)
-    assert rows.rdd.getNumPartitions() <= spark.sparkContext.defaultParallelism
+    assert rows.rdd.getNumPartitions() == 1
     assert rows.count() == ensemble.forest_training_rows(prepared).count() > 0
 
 
