@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from candela.operators import ensemble, features
 from candela.plans import common, forecasts, jobs, signals, upkeep
+from candela.sources import export
 from candela.sources.feeds import SCHEMAS
 from tests.conftest import make_bars
 
@@ -78,3 +79,11 @@ def test_tasks_follow_the_size_of_the_feed(spark, feed, monkeypatch, job):
     tasks = common.stored_bytes(common.read_table(spark, feed, "domestic_quotes")) // 500
     dealt = re.findall(r"symbol#\d+, (\d+)\), REPARTITION_BY_NUM", job(spark, feed)._jdf.queryExecution().executedPlan().toString())
     assert dealt and all(int(n) >= tasks > spark.sparkContext.defaultParallelism for n in dealt)
+
+
+def test_rows_dealt_by_symbol_are_exported_as_they_lie(spark, tmp_path):
+    bars = make_bars(spark, {s: [10.0 + k for k in range(5)] for s in "ABCDEFGH"}).repartition(3, "symbol")
+    rows = export.export_csv(bars, str(tmp_path), dt.date(2025, 12, 31), dealt=True).collect()
+    assert {(r.symbol, r.rows) for r in rows} == {(s, 5) for s in "ABCDEFGH"}
+    files = list(tmp_path.glob("*/symbol=*/*.csv"))
+    assert len(files) == 8 and len({f.name.split("-")[1] for f in files}) <= 3
