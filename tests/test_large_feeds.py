@@ -10,7 +10,7 @@ import pytest
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import functions as F
 
-from candela.operators import ensemble, features
+from candela.operators import ensemble, features, seasonal, sequence
 from candela.plans import common, forecasts, jobs, signals, upkeep
 from candela.sources import export
 from candela.sources.feeds import SCHEMAS
@@ -87,3 +87,19 @@ def test_rows_dealt_by_symbol_are_exported_as_they_lie(spark, tmp_path):
     assert {(r.symbol, r.rows) for r in rows} == {(s, 5) for s in "ABCDEFGH"}
     files = list(tmp_path.glob("*/symbol=*/*.csv"))
     assert len(files) == 8 and len({f.name.split("-")[1] for f in files}) <= 3
+
+
+def exchanges(rows) -> int:
+    return len(re.findall(r"\bExchange ", rows._jdf.queryExecution().executedPlan().toString()))
+
+
+@pytest.fixture(scope="module")
+def dealt_bars(spark):
+    return make_bars(spark, {s: [50 + k % 7 + 3 * np.sin(k / i) for k in range(190)] for i, s in enumerate("ABCD", 2)}).repartition(3, "symbol")
+
+
+def test_a_sequence_model_is_fitted_and_applied_where_its_windows_lie(dealt_bars):
+    windows = features.target_sequences(features.minmax_scale(dealt_bars))
+    models = sequence.fit_sequence_model(windows)
+    assert exchanges(models) == 1
+    assert exchanges(sequence.predict_windows(windows, models.localCheckpoint())) == 2  # the windows' and the models'
