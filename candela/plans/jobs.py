@@ -598,9 +598,9 @@ def custom_members(spark, data_dir):
 # --- sequence forecaster -----------------------------------------------------
 
 def _windows(spark, data_dir):
-    """Scaled closes and their 60-value windows, persisted for fitting and scoring."""
+    """Scaled closes, persisted for fitting and scoring, and their 60-value windows, which are 60 times as large and so not kept."""
     scaled = features.minmax_scale(ohlcv(spark, data_dir)).persist(StorageLevel.MEMORY_AND_DISK)
-    return scaled, features.target_sequences(scaled).persist(StorageLevel.MEMORY_AND_DISK)
+    return scaled, features.target_sequences(scaled)
 
 
 def fit_sequence_model(spark, data_dir, store: str | None = None):

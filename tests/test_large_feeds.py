@@ -103,3 +103,9 @@ def test_a_sequence_model_is_fitted_and_applied_where_its_windows_lie(dealt_bars
     models = sequence.fit_sequence_model(windows)
     assert exchanges(models) == 1
     assert exchanges(sequence.predict_windows(windows, models.localCheckpoint())) == 2  # the windows' and the models'
+
+
+def test_windows_are_not_kept_beside_the_closes(spark, feed):
+    scaled, windows = jobs._windows(spark, feed)
+    assert scaled.is_cached and not windows.is_cached
+    scaled.unpersist()
