@@ -642,10 +642,9 @@ def fit_seasonal_trend(spark, data_dir, store: str | None = None):
 
     Each symbol's coefficients and design constants are stored in ``store``.
     """
-    designed, params = seasonal.fit_seasonal_trend(_regressors(spark, data_dir))
-    params = save_table(seasonal.model_table(designed, params),
-                        f"{store_folder(spark, 'seasonal-model', store)}/params")
-    return finish(seasonal.predict(designed, params, ["symbol"]).select("symbol", "ds", "y", "yhat"))
+    series = _regressors(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    models = save_table(seasonal.fit_models(series), f"{store_folder(spark, 'seasonal-model', store)}/params")
+    return finish(seasonal.fitted_history(series, models))
 
 
 def interval_forecast(spark, data_dir):

@@ -109,3 +109,15 @@ def test_windows_are_not_kept_beside_the_closes(spark, feed):
     scaled, windows = jobs._windows(spark, feed)
     assert scaled.is_cached and not windows.is_cached
     scaled.unpersist()
+
+
+def test_a_seasonal_model_is_fitted_where_its_series_lies(dealt_bars):
+    assert exchanges(seasonal.fit_models(features.forecast_regressors(dealt_bars))) == 1
+
+
+def test_an_interval_forecast_reads_its_series_only_to_fit(dealt_bars, monkeypatch):
+    seen, chart = [], seasonal.forecast_chart
+    monkeypatch.setattr(seasonal, "forecast_chart", lambda series, models, *a, **b: (
+        seen.append((series.columns, models.is_cached)), chart(series, models, *a, **b))[1])
+    assert seasonal.interval_forecast(features.forecast_regressors(dealt_bars)).count() == 4 * 30
+    assert seen == [(["symbol", "ds"], True)]
