@@ -121,3 +121,10 @@ def test_an_interval_forecast_reads_its_series_only_to_fit(dealt_bars, monkeypat
         seen.append((series.columns, models.is_cached)), chart(series, models, *a, **b))[1])
     assert seasonal.interval_forecast(features.forecast_regressors(dealt_bars)).count() == 4 * 30
     assert seen == [(["symbol", "ds"], True)]
+
+
+def test_the_seven_day_report_lands_its_bars_once(spark, feed, monkeypatch):
+    seen, store = [], forecasts.store_forecasters
+    monkeypatch.setattr(forecasts, "store_forecasters", lambda bars, folder: (seen.append(bars.is_cached), store(bars, folder)))
+    assert forecasts.seven_day_report(spark, feed).count() == 4 * 14
+    assert seen == [True]
