@@ -23,6 +23,7 @@ from candela.streaming.landing import feed_stream
 RSI_BARS = 14
 # Per exponential mean: how much of the running sums the next bar keeps.
 FAST, SLOW, SIGNAL = (1.0 - 2.0 / (span + 1.0) for span in (12, 26, 9))
+INDICATORS = ("close", "macd", "macd_signal", "rsi")
 ROW = ("symbol string, date date, close double, macd double, macd_signal double, rsi double, "
        "sums array<double>, changes array<double>")
 
@@ -50,11 +51,11 @@ def _continue_symbol(bars: pd.DataFrame, before: pd.DataFrame) -> pd.DataFrame:
         ["symbol", "date", "close", "macd", "macd_signal", "rsi", "sums", "changes"]]
 
 
-def current_indicators(spark: SparkSession, folder: str) -> DataFrame:
-    """The stored indicators as they stand: for each bar, the row of the latest batch."""
+def current_indicators(spark: SparkSession, folder: str, columns: tuple[str, ...] | None = None) -> DataFrame:
+    """The stored indicators as they stand: for each bar, ``columns`` (default: all) of the latest batch's row."""
     rows = spark.read.schema(ROW + ", batch bigint").option("basePath", f"{folder}/indicators").parquet(f"{folder}/indicators")
-    newest = F.max_by(F.struct(*[c for c in rows.columns if c not in ("symbol", "date")]), "batch").alias("_row")
-    return rows.groupBy("symbol", "date").agg(newest).select("symbol", "date", "_row.*")
+    columns = columns or tuple(c for c in rows.columns if c not in ("symbol", "date"))
+    return rows.groupBy("symbol", "date").agg(*[F.max_by(c, "batch").alias(c) for c in columns])
 
 
 def update_indicators(fetches: DataFrame, folder: str, batch: int) -> None:
@@ -77,7 +78,7 @@ def update_indicators(fetches: DataFrame, folder: str, batch: int) -> None:
 
 def follow_feed(spark: SparkSession, files: str, folder: str, base_path: str | None = None,
                 files_per_batch: int | None = None) -> DataFrame:
-    """Bring the indicators in ``folder`` up to date with every fetch file not seen yet; return them.
+    """Bring the indicators in ``folder`` up to date with every fetch file not seen yet; return close, MACD and RSI.
 
     ``folder`` holds the bars, the indicators and the stream's progress, so a run that was
     stopped is carried on by the next. A batch that is repeated after a stop adds the same rows.
@@ -86,4 +87,4 @@ def follow_feed(spark: SparkSession, files: str, folder: str, base_path: str | N
     query = stream.writeStream.foreachBatch(lambda fetches, batch: update_indicators(fetches, folder, batch)).option(
         "checkpointLocation", f"{folder}/progress").trigger(availableNow=True).start()
     query.awaitTermination()
-    return current_indicators(spark, folder)
+    return current_indicators(spark, folder, INDICATORS)

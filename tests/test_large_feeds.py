@@ -128,3 +128,8 @@ def test_the_seven_day_report_lands_its_bars_once(spark, feed, monkeypatch):
     monkeypatch.setattr(forecasts, "store_forecasters", lambda bars, folder: (seen.append(bars.is_cached), store(bars, folder)))
     assert forecasts.seven_day_report(spark, feed).count() == 4 * 14
     assert seen == [True]
+
+
+def test_alerts_leave_what_only_the_next_bar_needs_unread(spark, feed):
+    plan = signals.signal_alerts(spark, feed)._jdf.queryExecution().executedPlan().toString()
+    assert "macd_signal" in plan and "sums" not in plan and "changes" not in plan
